@@ -26,11 +26,22 @@ def bounded_broadcast(df: DataFrame, dimension: str | None = None,
     overwhelming executors.
     """
     limit = max_rows if max_rows is not None else DIMENSION_ROW_BOUNDS.get(dimension or "", 0)
-    if limit and df.count() <= limit:
+    if limit and _row_count(df) <= limit:
         return F.broadcast(df)
     return df
 
 
+_COUNTS: dict[tuple[int, int], int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of a plan, remembered per session and plan so a dimension is counted once."""
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
 def live_rows(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("state") == LIVE)
 

@@ -118,3 +118,71 @@ class Inputs:
     @cached_property
     def cookies(self) -> DataFrame:
         return loaders.load_cookies(self.table("wlan_cookies"))
+
+
+class Reports(Inputs):
+    """Inputs plus the derived report stages shared by several jobs."""
+
+    @cached_property
+    def carrier_prefixes(self) -> DataFrame:
+        return self.table("carrier_prefixes")
+
+    @cached_property
+    def challenge_by_controller(self) -> DataFrame:
+        from ..operators import diagnosis as D
+        return D.challenge_errors_by_controller(self.normal, self.controllers)
+
+    @cached_property
+    def challenge(self) -> DataFrame:
+        from ..operators import diagnosis as D
+        return D.challenge_errors(self.challenge_by_controller)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        from ..operators import diagnosis as D
+        return D.challenge_error_events(self.normal, self.radius, self.controllers)
+
+    @cached_property
+    def auth_errors(self) -> DataFrame:
+        from ..operators import diagnosis as D
+        return D.auth_errors(self.normal, self.radius, self.controllers)
+
+    @cached_property
+    def radius_errors(self) -> DataFrame:
+        from ..operators import diagnosis as D
+        return D.radius_errors(self.normal, self.radius, self.segments)
+
+    @cached_property
+    def located(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.locate_access_hits(self.access_hits, self.segments)
+
+    @cached_property
+    def online(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.online_ips(self.portal, self.segments)
+
+    @cached_property
+    def visitors(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.visitor_rows(self.located, self.online)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.visitor_flags(self.visitors)
+
+    @cached_property
+    def traffic(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.portal_traffic_day(self.visitors)
+
+    @cached_property
+    def intro_day(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.intro_visits_day(self.located)
+
+    @cached_property
+    def intro_month(self) -> DataFrame:
+        from ..operators import traffic as W
+        return W.intro_visits_month(self.intro_day, self.online)
