@@ -23,3 +23,12 @@ def strip_chars(col: Column, chars: str) -> Column:
 
 def empty_to_null(col: Column) -> Column:
     return F.when(col != F.lit(""), col)
+
+
+FILE_DATE_PATTERN = r"_(\d{8})"
+
+
+def file_day(src_file: Column, pattern: str = FILE_DATE_PATTERN) -> Column:
+    """The yyyyMMdd date carried in a log file name (null when absent or invalid)."""
+    digits = F.regexp_extract(src_file, pattern, 1)
+    return F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")).cast("date")

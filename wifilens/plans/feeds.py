@@ -3,19 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources import feeds, loaders
 from .inputs import Reports
 
-FILE_DATE_PATTERN = r"_(\d{8})"
-
-
-def file_day(src_file: F.Column) -> F.Column:
-    """The yyyyMMdd date carried in a log file name (null when absent or invalid)."""
-    digits = F.regexp_extract(src_file, FILE_DATE_PATTERN, 1)
-    return F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")).cast("date")
-
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted raw line split into the feed's fields."""

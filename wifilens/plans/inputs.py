@@ -25,20 +25,26 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def use(self, **stages: DataFrame) -> "Inputs":
+        """Replace stages (for example with tables read back from storage)."""
+        for name, df in stages.items():
+            self.__dict__[name] = df
+        return self
+
     # dimensions
-    @property
+    @cached_property
     def controllers(self) -> DataFrame:
         return self.table("controllers")
 
-    @property
+    @cached_property
     def segments(self) -> DataFrame:
         return self.table("ip_segments")
 
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
         return self.table("portal_pages")
 
-    @property
+    @cached_property
     def provinces(self) -> DataFrame:
         return self.table("provinces")
 

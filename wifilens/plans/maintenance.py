@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import maintenance as M
 from ..session import new_run_dir
 from ..sources import loaders, sinks
-from .feeds import file_day
+from ..functions.text import file_day
 from .inputs import Reports
 
 
@@ -108,7 +108,7 @@ def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_portal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day, portal rows that belong to an earlier day."""
     raw = Reports(spark, data_dir).table("portal_log")
-    arrival = file_day(F.regexp_extract(F.col("src_file"), r"monitor_(\d{8})", 0))
+    arrival = file_day(F.col("src_file"), r"monitor_(\d{8})")
     rows = (raw.filter(F.col("date_time").isNotNull() & F.col("ac_ip").isNotNull())
             .select(arrival.alias("arrival_day"), F.to_date("date_time").alias("odate"))
             .filter(F.col("arrival_day").isNotNull() & (F.col("odate") < F.col("arrival_day"))))

@@ -75,8 +75,8 @@ def load_radius_log(radius_fields: DataFrame, keep_source: bool = False) -> Data
     return out.select(*lead, F.to_date("date_time").alias("odate"), *RADIUS_COLUMNS[1:])
 
 
-def access_requests(access_fields: DataFrame) -> DataFrame:
-    """One row per accepted access line: ``odate, user_ip, status_code, request``."""
+def access_requests(access_fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per accepted access line: ``odate, user_ip, status_code, request`` (plus ``keep``)."""
     f1, f2 = field(1), field(2)
     sep = " - - ["
     pos = F.instr(f1, sep)
@@ -84,13 +84,13 @@ def access_requests(access_fields: DataFrame) -> DataFrame:
     after = F.when(pos > 0, F.expr("substring(try_element_at(fields, 1), instr(try_element_at(fields, 1), ' - - [') + 6, 11)"))
     odate = parse_ntz(after, "dd/MMM/yyyy").cast("date")
     return (access_fields
-            .select(odate.alias("odate"), user_ip.alias("user_ip"),
+            .select(*keep, odate.alias("odate"), user_ip.alias("user_ip"),
                     F.when(f2.contains(" 200 "), F.lit(200)).otherwise(F.lit(-1)).alias("status_code"),
                     f2.alias("request"))
             .filter(F.col("odate").isNotNull()))
 
 
-def load_access_log(access_fields: DataFrame, pages: DataFrame) -> DataFrame:
+def load_access_log(access_fields: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Page-hit counts per ``odate, user_ip, page_type, status_code``.
 
     Every portal page whose path occurs in the request counts, so a line that
@@ -98,10 +98,10 @@ def load_access_log(access_fields: DataFrame, pages: DataFrame) -> DataFrame:
     page list is a fixed-size dimension joined by broadcast.
     """
     from ..operators.dims import bounded_broadcast
-    reqs = access_requests(access_fields)
+    reqs = access_requests(access_fields, keep)
     page_dim = bounded_broadcast(pages.select("page_id", "page_url"), "portal_pages")
     hits = reqs.join(page_dim, F.col("request").contains(F.col("page_url")), "left")
-    return (hits.groupBy("odate", "user_ip",
+    return (hits.groupBy(*keep, "odate", "user_ip",
                          F.coalesce(F.col("page_id"), F.lit(-1)).alias("page_type"), "status_code")
             .agg(F.count("*").alias("p_count")))
 
