@@ -22,10 +22,12 @@ def clean_ipv4(col: Column) -> Column:
 
 
 def ipv4_to_long(col: Column) -> Column:
-    """The address as a 32-bit number held in a long; null unless valid."""
-    parts = F.split(col, r"\.")
-    value = F.lit(0).cast("long")
-    for i, shift in enumerate((24, 16, 8, 0)):
-        octet = F.try_element_at(parts, F.lit(i + 1)).cast("long")
-        value = value + F.shiftleft(octet, shift)
-    return F.when(is_ipv4(col), value)
+    """The address as a 32-bit number held in a long; null unless valid.
+
+    One regular-expression check and one split per value keep the generated
+    code small, so stages that also join and aggregate stay in whole-stage
+    code generation.
+    """
+    octets = F.split(col, r"\.")
+    number = F.aggregate(octets, F.lit(0).cast("long"), lambda acc, x: acc * 256 + x.cast("long"))
+    return F.when(is_ipv4(col), number)

@@ -47,7 +47,8 @@ def classify_attempts(attempts: DataFrame, fixed_param_threshold: int = FIXED_PA
     'none' (no tier takes them).  Everything else is 'normal'.
     """
     pair_counts = (attempts.filter(F.col("user_ip").isNotNull())
-                   .groupBy("odate", "user_ip", "ac_ip").agg(F.count("*").alias("n")))
+                   .groupBy("odate", "user_ip", "ac_ip").agg(F.count("*").alias("n"))
+                   .checkpoint(eager=True))
     tier1 = broadcast_key_set(pair_counts.filter(F.col("n") > fixed_param_threshold)
                               .select("odate", "user_ip", "ac_ip", F.lit(1).alias("_t1")))
     tier2_keys = (pair_counts.filter(F.col("n") <= fixed_param_threshold)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,26 @@ from ..sources import feeds, loaders
 from ..sources.tables import read_table
 
 
+# Fact tables whose parsing and classification is CPU-heavy per row, with the
+# columns used to spread a scan that arrives in too few splits.
+FACT_TABLES = {"portal_log": ("src_file", "date_time", "user_name"),
+               "raw_lines": ("src_file", "line_no"),
+               "usage_records": ("time_stamp", "user_name", "start_time")}
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    input stored as one row group would otherwise be parsed by one task.  Hash
+    partitioning on a few columns avoids the sort a round-robin split needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 class Inputs:
     """Typed stages derived from the input tables of one folder.
 
@@ -23,7 +44,8 @@ class Inputs:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
 
     def use(self, **stages: DataFrame) -> "Inputs":
         """Replace stages (for example with tables read back from storage)."""
@@ -55,7 +77,15 @@ class Inputs:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return A.classify_attempts(A.login_attempts(self.portal))
+        # The cascade reads the attempts several times (counts, then tagging), so
+        # they are held while it runs; the tagged result is then stored once, so
+        # every report of the job reads it and a lost executor does not repeat
+        # the cascade.
+        attempts = A.login_attempts(self.portal).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return A.classify_attempts(attempts).checkpoint(eager=True)
+        finally:
+            attempts.unpersist()
 
     @cached_property
     def normal(self) -> DataFrame:
@@ -93,11 +123,15 @@ class Inputs:
 
     @cached_property
     def radius(self) -> DataFrame:
-        return loaders.load_radius_log(self.feed_fields("radius"))
+        # Stored once: the parse is the expensive part, and a stored table stops
+        # the optimizer from pushing later filters (inferred join-key checks)
+        # back into the parsing expressions, which would repeat them per row.
+        return loaders.load_radius_log(self.feed_fields("radius")).checkpoint(eager=True)
 
     @cached_property
     def access_hits(self) -> DataFrame:
-        return loaders.load_access_log(self.feed_fields("access"), self.pages)
+        # Stored once for the same reason as the RADIUS table.
+        return loaders.load_access_log(self.feed_fields("access"), self.pages).checkpoint(eager=True)
 
     @cached_property
     def provisioning_lines(self) -> DataFrame:
@@ -129,6 +163,12 @@ class Inputs:
 class Reports(Inputs):
     """Inputs plus the derived report stages shared by several jobs."""
 
+    def store_shared(self, *names: str) -> "Reports":
+        """Checkpoint stages that one job reads several times, cutting their lineage."""
+        for name in names:
+            self.use(**{name: getattr(self, name).checkpoint(eager=True)})
+        return self
+
     @cached_property
     def carrier_prefixes(self) -> DataFrame:
         return self.table("carrier_prefixes")
