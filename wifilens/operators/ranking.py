@@ -29,3 +29,44 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num",
     numbered = located.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, F.col("_offset") + F.col("_pos") + 1).drop(
         "_part", "_pos", "_mid", "_offset")
+
+
+# Keys with more rows than this are numbered without a per-key window.
+HOT_KEY_ROWS = 1_000_000
+_KEY_SET_ROWS = 2_000_000
+
+
+def _ranked_hot_rows(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+    """Per-key numbering that splits each hot key across range partitions."""
+    from .dims import bounded_broadcast
+    n = df.sparkSession.sparkContext.defaultParallelism
+    sort = [F.col(k) for k in keys] + order
+    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    located = (ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    stats = located.groupBy("_part", *keys).agg(F.count("*").alias("_size"), F.min("_pos").alias("_first"))
+    offsets = stats.withColumn(
+        "_offset", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_size"))
+    offsets = bounded_broadcast(offsets.drop("_size"), max_rows=_KEY_SET_ROWS)
+    numbered = located.join(offsets, ["_part", *keys], "inner")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1).drop(
+        "_part", "_pos", "_mid", "_offset", "_first")
+
+
+def row_number_by_key(df: DataFrame, keys: list[str], order: list[Column], name: str = "_n",
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``row_number()`` per key, safe for hot keys.
+
+    Ordinary keys use a window.  Keys with more than ``hot_rows`` rows (found
+    with a partial aggregate and joined back by broadcast) are range
+    partitioned on key and order, so one key can span many tasks; local
+    positions plus per-partition offsets give the same numbers a window would.
+    """
+    from .dims import bounded_broadcast
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_cnt"))
+    hot = bounded_broadcast(counts.filter(F.col("_cnt") > hot_rows).select(*keys), max_rows=_KEY_SET_ROWS)
+    cold = df.join(hot, keys, "left_anti")
+    numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    heavy = df.join(hot, keys, "left_semi")
+    return numbered.unionByName(_ranked_hot_rows(heavy, keys, order, name))

@@ -8,11 +8,12 @@ far fewer rows than the raw sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
 from .dims import bounded_broadcast
+from .ranking import HOT_KEY_ROWS, row_number_by_key
 from .traffic import month_of
 
 # Upper bound on the number of report days or months broadcast as a calendar.
@@ -73,12 +74,14 @@ def active_users(usage: DataFrame, period: str = "day") -> DataFrame:
                     F.when(is_volume, F.col("_uses")).cast("long").alias("use_num")))
 
 
-def pair_sessions_with_logins(usage: DataFrame, logins: DataFrame, period: str = "day") -> DataFrame:
+def pair_sessions_with_logins(usage: DataFrame, logins: DataFrame, period: str = "day",
+                              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Ordinal join: a user's n-th session of the period pairs with their n-th successful login.
 
     Sessions order by start_time, then domain, visited province, time and
     volume; logins by time then agent; nulls last.  Leftovers are dropped and
-    null names never pair.
+    null names never pair.  Accounts with more than ``hot_rows`` rows in a
+    period are numbered across several tasks instead of one window partition.
     """
     sessions = usage.filter(F.col("user_name").isNotNull()).withColumn(
         "octets", F.col("input_octets") + F.col("output_octets"))
@@ -86,13 +89,13 @@ def pair_sessions_with_logins(usage: DataFrame, logins: DataFrame, period: str =
     if period == "month":
         sessions = sessions.withColumn("odate", month_of())
         logins = logins.withColumn("odate", month_of())
-    s_order = Window.partitionBy("odate", "user_name").orderBy(
-        *[F.col(c).asc_nulls_last() for c in ("start_time", "user_domain", "node_id", "wlan_time", "octets")])
-    l_order = Window.partitionBy("odate", "user_name").orderBy(
-        F.col("date_time").asc_nulls_last(), F.col("user_agent").asc_nulls_last())
-    s = sessions.select("odate", "user_name", "user_domain", "node_id", "wlan_time", "octets",
-                        F.row_number().over(s_order).alias("_n"))
-    lg = logins.select("odate", "user_name", "user_agent", F.row_number().over(l_order).alias("_n"))
+    s_order = [F.col(c).asc_nulls_last() for c in ("start_time", "user_domain", "node_id", "wlan_time", "octets")]
+    l_order = [F.col("date_time").asc_nulls_last(), F.col("user_agent").asc_nulls_last()]
+    s = row_number_by_key(sessions.select("odate", "user_name", "start_time", "user_domain", "node_id",
+                                          "wlan_time", "octets"), ["odate", "user_name"], s_order,
+                          hot_rows=hot_rows).drop("start_time")
+    lg = row_number_by_key(logins.select("odate", "user_name", "date_time", "user_agent"),
+                           ["odate", "user_name"], l_order, hot_rows=hot_rows).drop("date_time")
     pairs = s.join(lg, ["odate", "user_name", "_n"], "inner").drop("_n")
     return pairs.withColumn("ua_type", C.terminal_type(F.col("user_domain"), F.col("user_agent"), PC_AGENT))
 
