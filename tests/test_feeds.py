@@ -24,7 +24,7 @@ def test_split_rules(spark):
         ("radius", ""),
         ("access", "1.2.3.4 - - [01/Feb/2024:00:00:00 +0800]@"),
         ("access", "a@]b] c"),
-        ("access", "a]b�"),
+        ("access", "a]b\ufffd"),
     ]
     split = {r["line_no"]: r for r in feeds.read_feed_lines(_lines(spark, rows)).collect()}
     rejects = {r["line_no"]: r["reason"] for r in feeds.quarantine_feed_rejects(_lines(spark, rows)).collect()}

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import classify as C
 from ..operators import attacks as A
 from ..sources import feeds, loaders
 from ..sources.tables import read_table
@@ -75,13 +76,25 @@ class Inputs:
     def portal(self) -> DataFrame:
         return loaders.load_portal_log(self.table("portal_log"))
 
+    def portal_prefiltered(self, op_type: str) -> DataFrame:
+        """Loaded portal rows of one operation type, with a raw-text filter the scan can push.
+
+        A cleaned value equal to ``op_type`` implies the raw value contains it,
+        so the containment test on the stored column drops other rows before
+        they are cleaned; the exact test still follows.
+        """
+        if "portal" in self.__dict__:
+            return self.portal
+        raw = self.table("portal_log").filter(F.col("op_type").contains(op_type))
+        return loaders.load_portal_log(raw)
+
     @cached_property
     def classified(self) -> DataFrame:
         # The cascade reads the attempts several times (counts, then tagging), so
         # they are held while it runs; the tagged result is then stored once, so
         # every report of the job reads it and a lost executor does not repeat
         # the cascade.
-        attempts = A.login_attempts(self.portal).persist(StorageLevel.MEMORY_AND_DISK)
+        attempts = A.login_attempts(self.portal_prefiltered(C.LOGIN_ATTEMPT_OP)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return A.classify_attempts(attempts).checkpoint(eager=True)
         finally:
@@ -108,7 +121,7 @@ class Inputs:
 
     @cached_property
     def successful(self) -> DataFrame:
-        return A.successful_logins(self.portal)
+        return A.successful_logins(self.portal_prefiltered(C.LOGIN_ATTEMPT_OP))
 
     # raw feeds
     @cached_property
