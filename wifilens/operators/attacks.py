@@ -45,10 +45,12 @@ def classify_attempts(attempts: DataFrame, fixed_param_threshold: int = FIXED_PA
     ``account_threshold`` wrong passwords among what is left.  Null names form
     one group; if that group passes the account threshold its rows are class
     'none' (no tier takes them).  Everything else is 'normal'.
+
+    The attempts are read several times (pair counts, the account count, the
+    tagging), so callers should pass a persisted or stored DataFrame.
     """
     pair_counts = (attempts.filter(F.col("user_ip").isNotNull())
-                   .groupBy("odate", "user_ip", "ac_ip").agg(F.count("*").alias("n"))
-                   .checkpoint(eager=True))
+                   .groupBy("odate", "user_ip", "ac_ip").agg(F.count("*").alias("n")))
     tier1 = broadcast_key_set(pair_counts.filter(F.col("n") > fixed_param_threshold)
                               .select("odate", "user_ip", "ac_ip", F.lit(1).alias("_t1")))
     tier2_keys = (pair_counts.filter(F.col("n") <= fixed_param_threshold)
