@@ -63,10 +63,14 @@ def row_number_by_key(df: DataFrame, keys: list[str], order: list[Column], name:
     partitioned on key and order, so one key can span many tasks; local
     positions plus per-partition offsets give the same numbers a window would.
     """
-    from .dims import bounded_broadcast
+    from .dims import _row_count, bounded_broadcast
     counts = df.groupBy(*keys).agg(F.count("*").alias("_cnt"))
-    hot = bounded_broadcast(counts.filter(F.col("_cnt") > hot_rows).select(*keys), max_rows=_KEY_SET_ROWS)
+    hot_keys = counts.filter(F.col("_cnt") > hot_rows).select(*keys)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    if _row_count(hot_keys) == 0:
+        return df.withColumn(name, F.row_number().over(window))
+    hot = bounded_broadcast(hot_keys, max_rows=_KEY_SET_ROWS)
     cold = df.join(hot, keys, "left_anti")
-    numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = cold.withColumn(name, F.row_number().over(window))
     heavy = df.join(hot, keys, "left_semi")
     return numbered.unionByName(_ranked_hot_rows(heavy, keys, order, name))

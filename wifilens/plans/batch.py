@@ -23,7 +23,7 @@ from ..operators import reports as R
 from ..operators import traffic as W
 from ..operators import usage as U
 from ..session import new_run_dir
-from ..sources import feeds, sinks
+from ..sources import feeds, loaders, sinks
 from .inputs import Reports
 from .usage import report_days
 
@@ -90,6 +90,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     # Load every feed; each table keeps the rows of its own day.
     rejects = feeds.quarantine_feed_rejects(r.raw_lines)
     feeds.check_reject_limits(rejects)
+    rejects = rejects.unionByName(loaders.provisioning_rejects(r.provisioning_lines))
     st.day("quarantine_feed_rejects", rejects.withColumn("odate", file_day(F.col("src_file"))), day)
     r.use(portal=st.day("load_portal_log", r.portal, day),
           radius=st.day("load_radius_log", r.radius, day),

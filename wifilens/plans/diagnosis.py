@@ -61,13 +61,13 @@ def radius_errors_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_status_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-step login funnel per day and province."""
-    r = Reports(spark, data_dir).store_shared("radius", "normal_outcomes", "attack_outcomes", "traffic")
+    r = Reports(spark, data_dir).store_shared("radius")
     return FN.step_status(r.traffic, FN.pushed_portals(r.portal, r.controllers), r.normal_outcomes,
                           r.attack_outcomes, r.challenge, r.auth_errors, r.radius_errors)
 
 
 def auth_funnel_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide authentication funnel per day and province."""
-    r = Reports(spark, data_dir).store_shared("radius", "normal_outcomes", "attack_outcomes", "traffic")
+    r = Reports(spark, data_dir).store_shared("radius")
     return FN.auth_funnel(r.traffic, r.normal_outcomes, r.attack_outcomes, r.challenge_by_controller,
                           r.auth_errors, r.radius_errors)

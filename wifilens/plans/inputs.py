@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify as C
 from ..operators import attacks as A
+from ..session import ensure_checkpoint_dir
 from ..sources import feeds, loaders
 from ..sources.tables import read_table
 
@@ -43,6 +44,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        ensure_checkpoint_dir(spark)
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.data_dir, name)

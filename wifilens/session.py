@@ -48,6 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; configure a shared folder for job outputs")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` use the session's shared folder and return it."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/wifilens/{purpose}/{uuid.uuid4().hex}"
