@@ -46,3 +46,17 @@ def test_classes_add_up(spark):
     total = A.login_attempts(inputs.portal).count()
     summed = A.class_summary(inputs.classified).agg(F.sum("attempts")).first()[0]
     assert summed == total
+
+
+def test_attack_sources_match_brute_force(spark):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    got = A.attack_sources(inputs.classified, k=3).toPandas()
+    rows = inputs.classified.filter(F.col("login_class").isin("fixed_param", "ip", "account")
+                                    & F.col("user_ip").isNotNull()).toPandas()
+    per_ip = rows.groupby(["odate", "user_ip"]).size().reset_index(name="attempts")
+    for day, grp in per_ip.groupby("odate"):
+        top = grp.sort_values(["attempts", "user_ip"], ascending=[False, True]).head(3)
+        mine = got[got.odate == day].sort_values("rank")
+        assert list(mine["user_ip"]) == list(top["user_ip"])
+        assert list(mine["attempts"]) == list(top["attempts"])
+        assert list(mine["rank"]) == list(range(1, len(top) + 1))

@@ -56,3 +56,8 @@ def attack_outcomes_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_outcomes_long_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack outcome report unpivoted to one row per outcome id."""
     return A.attack_outcomes_long(Inputs(spark, data_dir).attack_outcomes)
+
+
+def attack_sources_day(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The day's top attacking client addresses with their volume, reach and tiers."""
+    return A.attack_sources(Inputs(spark, data_dir).classified, k)
