@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify as C
 from .dims import broadcast_key_set, controller_lookup
+from .ranking import top_k_per_group
 
 FIXED_PARAM_THRESHOLD = 1000
 IP_THRESHOLD = 100
@@ -27,8 +28,6 @@ LOGIN_COLUMNS = ("odate", "date_time", "user_name", "user_ip", "ac_ip", "stype",
 CLASS_FIXED_PARAM, CLASS_IP, CLASS_ACCOUNT = "fixed_param", "ip", "account"
 CLASS_NORMAL, CLASS_NONE = "normal", "none"
 SCAN_TYPES = {CLASS_FIXED_PARAM: 1, CLASS_IP: 2, CLASS_ACCOUNT: 3}
-# Buckets for the first step of per-day top-k address rankings.
-TOP_K_BUCKETS = 64
 
 
 def login_attempts(portal: DataFrame) -> DataFrame:
@@ -165,7 +164,6 @@ def attack_sources(classified: DataFrame, k: int = 50) -> DataFrame:
     controllers, the tiers that took it, and its first and last attempt time.
     Addresses are ranked by attempts, then address; rank is unique.
     """
-    from pyspark.sql import Window
     attacks = classified.filter(F.col("login_class").isin(*SCAN_TYPES) & F.col("user_ip").isNotNull())
     per_ip = attacks.groupBy("odate", "user_ip").agg(
         F.count("*").alias("attempts"),
@@ -175,12 +173,6 @@ def attack_sources(classified: DataFrame, k: int = 50) -> DataFrame:
         F.min("date_time").alias("first_seen"),
         F.max("date_time").alias("last_seen"))
     order = [F.col("attempts").desc(), F.col("user_ip").asc()]
-    # Top-k in two steps: first within hash buckets of addresses, so no task
-    # sorts a whole day's addresses, then over the few survivors per day.
-    bucket = F.abs(F.hash("user_ip")) % TOP_K_BUCKETS
-    local = per_ip.withColumn("_b", bucket).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("odate", "_b").orderBy(*order))).filter(F.col("_r") <= k)
-    w = Window.partitionBy("odate").orderBy(*order)
-    return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (top_k_per_group(per_ip, ["odate"], order, k, "user_ip")
             .select("odate", "rank", "user_ip", "attempts", "names", "controllers", "tiers", "first_seen",
                     "last_seen"))

@@ -74,3 +74,21 @@ def row_number_by_key(df: DataFrame, keys: list[str], order: list[Column], name:
     numbered = cold.withColumn(name, F.row_number().over(window))
     heavy = df.join(hot, keys, "left_semi")
     return numbered.unionByName(_ranked_hot_rows(heavy, keys, order, name))
+
+
+TOP_K_BUCKETS = 64
+
+
+def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int, spread_col: str,
+                    name: str = "rank") -> DataFrame:
+    """Rows ranked 1..k per group (unique ranks), without one task sorting a whole group.
+
+    Ranks are first taken within hash buckets of ``spread_col``; only the best
+    ``k`` of each bucket take part in the final per-group ranking.
+    """
+    bucket = F.abs(F.hash(spread_col)) % TOP_K_BUCKETS
+    local = (df.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy(*groups, "_b").orderBy(*order)))
+             .filter(F.col("_r") <= k).drop("_b", "_r"))
+    ranked = local.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.filter(F.col(name) <= k)

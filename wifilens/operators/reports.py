@@ -11,7 +11,7 @@ from ..functions import classify as C
 from ..functions.ip import ipv4_to_long
 from .diagnosis import RADIUS_CAUSE_COLUMNS
 from .dims import bounded_broadcast
-from .ranking import global_row_number
+from .ranking import global_row_number, top_k_per_group
 
 
 def top_error_controllers(by_controller: DataFrame, radius_err: DataFrame, k: int = 20) -> DataFrame:
@@ -22,9 +22,9 @@ def top_error_controllers(by_controller: DataFrame, radius_err: DataFrame, k: in
           for c in RADIUS_CAUSE_COLUMNS])).alias("_c")).select(
         "odate", "_c.reason", "prov_id", "nas_ip", "_c.err_num").filter(F.col("err_num") != 0)
     cands = cha.unionByName(rad)
-    w = Window.partitionBy("odate", "reason").orderBy(
-        F.col("err_num").desc(), ipv4_to_long(F.col("nas_ip")).asc_nulls_last(), F.col("prov_id").asc())
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    order = [F.col("err_num").desc(), F.col("_ip_num").asc_nulls_last(), F.col("prov_id").asc()]
+    ranked = top_k_per_group(cands.withColumn("_ip_num", ipv4_to_long(F.col("nas_ip"))), ["odate", "reason"],
+                             order, k, "nas_ip")
     return ranked.select("odate", "reason", "rank", "prov_id", "nas_ip", "err_num")
 
 
