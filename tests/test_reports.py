@@ -92,3 +92,24 @@ def test_attack_model_held_out(spark):
     scored = MD.score_addresses(model, test)
     acc = scored.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_top_error_controllers_brute_force(spark):
+    import ipaddress
+    folder = data_dir("sf0.01")
+    r = Reports(spark, folder)
+    cha = r.challenge_by_controller.toPandas().rename(columns={"err_reason": "reason"})
+    rad = r.radius_errors.toPandas()
+    parts = [cha[["odate", "reason", "prov_id", "nas_ip", "err_num"]]]
+    for c in ("limit3", "wrong_pwd", "dns_not_found", "eap_timeout"):
+        part = rad[["odate", "prov_id", "ac_ip", c]].rename(columns={"ac_ip": "nas_ip", c: "err_num"})
+        part["reason"] = c
+        parts.append(part[part.err_num != 0])
+    cands = pd.concat(parts)
+    cands["ipn"] = cands["nas_ip"].map(lambda x: int(ipaddress.IPv4Address(x)))
+    cands = cands.sort_values(["odate", "reason", "err_num", "ipn", "prov_id"], ascending=[True, True, False, True, True])
+    cands["rank"] = cands.groupby(["odate", "reason"]).cumcount() + 1
+    want = {tuple(x) for x in cands[cands["rank"] <= 4][["odate", "reason", "rank", "prov_id", "nas_ip", "err_num"]]
+            .itertuples(index=False)}
+    got = {tuple(x) for x in reports.top_error_controllers(spark, folder, k=4).collect()}
+    assert got == want
