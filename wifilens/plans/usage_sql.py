@@ -188,7 +188,8 @@ SELECT p AS odate, 1 AS stat_type, CAST(NULL AS INTEGER) AS prov_id, CAST(NULL A
 UNION ALL
 SELECT p, 2, node_id, NULL, ua_type, a, NULL, NULL, NULL FROM term2
 UNION ALL
-SELECT p, 99, node_id, {USER_TYPE.format(c='user_name')}, ua_type, NULL, sum(wlan_time), sum(octets), count(*)
+SELECT p, 99, node_id, {USER_TYPE.format(c='user_name')}, ua_type, NULL, CAST(sum(wlan_time) AS BIGINT),
+       CAST(sum(octets) AS BIGINT), count(*)
 FROM pairs GROUP BY p, node_id, {USER_TYPE.format(c='user_name')}, ua_type"""
 
 TERMINAL_USAGE_MONTH = _TERMINAL_BASE.replace("__PERIOD__", "CAST(date_trunc('month', odate) AS DATE)").replace(
