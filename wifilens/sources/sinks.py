@@ -42,9 +42,11 @@ def write_batches(df: DataFrame, path: str, batch_col: str = "src_file") -> None
     """Store intraday batches, overwriting each (odate, batch) slice the data covers.
 
     Reloading a batch therefore replaces its rows, and a day's partition is
-    created when its first batch arrives.
+    created when its first batch arrives.  Rows are first grouped by slice (a
+    slice is at most one source file's rows of one day), so each slice is
+    written as one file instead of one file per task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition("odate", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("odate", batch_col).parquet(path))
 
 
