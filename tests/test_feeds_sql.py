@@ -14,6 +14,7 @@ from .oracle import assert_matches_sql
 CASES = [
     (feeds.quarantine_feed_rejects, feeds_sql.QUARANTINE_FEED_REJECTS),
     (feeds.load_provisioning_day, feeds_sql.LOAD_PROVISIONING_DAY),
+    (feeds.provisioning_outcomes_day, feeds_sql.PROVISIONING_OUTCOMES_DAY),
 ]
 
 

@@ -17,7 +17,9 @@ CASES = [
     (usage.active_users_month, usage_sql.ACTIVE_USERS_MONTH),
     (usage.new_active_users_month, usage_sql.NEW_ACTIVE_USERS_MONTH),
     (usage.hotspot_usage_month, usage_sql.HOTSPOT_USAGE_MONTH),
+    (usage.hotspot_usage_day, usage_sql.HOTSPOT_USAGE_DAY),
     (usage.roaming_flows, usage_sql.ROAMING_FLOWS),
+    (usage.roaming_flows_month, usage_sql.ROAMING_FLOWS_MONTH),
     (usage.usage_summary, usage_sql.USAGE_SUMMARY),
     (usage.usage_bands, usage_sql.USAGE_BANDS),
     (usage.terminal_usage_day, usage_sql.TERMINAL_USAGE_DAY),

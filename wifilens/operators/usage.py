@@ -158,9 +158,14 @@ def periods_by_province(periods: DataFrame, provinces: DataFrame, period_col: st
                             "prov_id")
 
 
-def hotspot_usage(usage: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Monthly controllers and hotspots by public and campus accounts, and hotspots by user band."""
-    facts = usage.select(month_of().alias("odate"), F.col("node_id").alias("prov_id"), "nas_ip",
+def hotspot_usage(usage: DataFrame, provinces: DataFrame, period: str = "month") -> DataFrame:
+    """Controllers and hotspots by public and campus accounts, and hotspots by user band.
+
+    ``period`` is ``"month"`` (the monthly report) or ``"day"`` (the same figures per day, to
+    watch new hotspots between monthly runs); distinct counts are taken at that grain.
+    """
+    period_col = month_of() if period == "month" else F.col("odate")
+    facts = usage.select(period_col.alias("odate"), F.col("node_id").alias("prov_id"), "nas_ip",
                          "nas_identifier", "user_name", C.user_type(F.col("user_name")).alias("ut"))
     by_type = facts.groupBy("odate", "prov_id").agg(
         F.count_distinct(F.when(F.col("ut") == 1, F.col("nas_ip"))).alias("pub_ac_num"),
@@ -339,3 +344,18 @@ def subscriptions_by_plan(subs: DataFrame, packages: DataFrame, provinces: DataF
     return out.select("odate", F.col("prov_id").alias("bms_node_id"), F.col("plan").alias("user_suite_type"),
                       F.coalesce(F.col("user_num"), F.lit(0)).cast("long").alias("user_num"),
                       F.coalesce(F.col("new_user_num"), F.lit(0)).cast("long").alias("new_user_num"))
+
+
+def provisioning_outcomes(provisioning: DataFrame) -> DataFrame:
+    """Per day, business code, operation code and user status: transactions, accounts and deal time.
+
+    One distinct count per group; Spark first reduces to one row per group and
+    account on the map side, so a busy business code never gathers its raw
+    transactions in one task.
+    """
+    return (provisioning.groupBy("odate", "bip_code", "opr_code", "user_status")
+            .agg(F.count("*").alias("transactions"),
+                 F.count_distinct("user_name").alias("accounts"),
+                 F.count("deal_time").alias("timed_transactions"),
+                 F.avg(F.col("deal_time").cast("double")).alias("mean_deal_time"),
+                 F.max("deal_time").cast("double").alias("max_deal_time")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import usage as U
 from ..sources import feeds, loaders
 from .inputs import Reports
 
@@ -28,3 +29,8 @@ def load_provisioning_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def provisioning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisioning lines whose values do not parse."""
     return loaders.provisioning_rejects(Reports(spark, data_dir).provisioning_lines)
+
+
+def provisioning_outcomes_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provisioning transactions per day, business code, operation code and status, with deal times."""
+    return U.provisioning_outcomes(Reports(spark, data_dir).provisioning)

@@ -67,3 +67,9 @@ FROM typed
 WHERE log_time IS NOT NULL AND (p_raw IS NULL OR process_time IS NOT NULL) AND (o_raw IS NULL OR opr_time IS NOT NULL)
   AND (e_raw IS NULL OR efft_time IS NOT NULL) AND (prov_raw IS NULL OR home_prov IS NOT NULL)
   AND (deal_raw IS NULL OR deal_time IS NOT NULL)"""
+
+PROVISIONING_OUTCOMES_DAY = f"""WITH p AS ({LOAD_PROVISIONING_DAY})
+SELECT odate, bip_code, opr_code, user_status, count(*) AS transactions, count(DISTINCT user_name) AS accounts,
+       count(deal_time) AS timed_transactions, avg(CAST(deal_time AS DOUBLE)) AS mean_deal_time,
+       CAST(max(deal_time) AS DOUBLE) AS max_deal_time
+FROM p GROUP BY ALL"""

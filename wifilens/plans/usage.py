@@ -52,6 +52,12 @@ def hotspot_usage_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.hotspot_usage(r.usage, r.provinces)
 
 
+def hotspot_usage_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspot report at day grain, with users per hotspot counted within the day."""
+    r = Reports(spark, data_dir)
+    return U.hotspot_usage(r.usage, r.provinces, "day")
+
+
 def report_days(portal_log: DataFrame) -> DataFrame:
     """Days that have portal activity: the days the daily reports are run for."""
     return (portal_log.filter(F.col("date_time").isNotNull())
@@ -68,6 +74,11 @@ def roaming_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.roaming_flows(active_users_day(spark, data_dir))
 
 
+def roaming_flows_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly home-to-visited province flows; accounts are distinct over the whole month."""
+    return U.roaming_flows(active_users_month(spark, data_dir))
+
+
 def usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.usage_summary(active_users_day(spark, data_dir))
 

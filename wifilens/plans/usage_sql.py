@@ -68,9 +68,11 @@ WHERE NOT EXISTS (SELECT 1 FROM pairs q WHERE q.node_id = p.node_id AND q.user_n
                   AND q.month = CAST(p.month - INTERVAL 1 MONTH AS DATE))
 GROUP BY ALL"""
 
-HOTSPOT_USAGE_MONTH = f"""WITH {USAGE_CTES},
+
+def _hotspot_usage(period: str) -> str:
+    return f"""WITH {USAGE_CTES},
 g AS (
-  SELECT CAST(date_trunc('month', odate) AS DATE) AS month, node_id, nas_ip, nas_identifier, user_name,
+  SELECT {period} AS month, node_id, nas_ip, nas_identifier, user_name,
          {USER_TYPE.format(c='user_name')} AS ut
   FROM u
 ),
@@ -98,7 +100,13 @@ SELECT grid.month AS odate, grid.prov_id,
 FROM grid LEFT JOIN t ON t.month = grid.month AND t.node_id = grid.prov_id
 LEFT JOIN b ON b.month = grid.month AND b.node_id = grid.prov_id"""
 
-ROAMING_FLOWS = f"""WITH {USAGE_CTES}, {ACTIVE_CTE}
+
+HOTSPOT_USAGE_MONTH = _hotspot_usage("CAST(date_trunc('month', odate) AS DATE)")
+HOTSPOT_USAGE_DAY = _hotspot_usage("odate")
+
+
+def _roaming_flows(period: str) -> str:
+    return f"""WITH {USAGE_CTES}, active AS ({_active_users(period)})
 SELECT a.odate, a.bms_node_id AS home_prov, a.node_id AS visit_prov, a.active_user,
        CAST(v.wlan_time AS BIGINT) AS wlan_time, CAST(v.in_out_octets AS BIGINT) AS in_out_octets,
        CAST(v.use_num AS BIGINT) AS use_num
@@ -109,6 +117,10 @@ LEFT JOIN (SELECT odate, node_id, bms_node_id, sum(wlan_time) AS wlan_time, sum(
   ON v.odate = a.odate AND v.node_id = a.node_id AND v.bms_node_id = a.bms_node_id
 WHERE a.stat_type = 9 AND a.node_id IS NOT NULL AND a.bms_node_id IS NOT NULL AND a.node_id <> a.bms_node_id"""
 
+
+ROAMING_FLOWS = _roaming_flows("odate")
+ROAMING_FLOWS_MONTH = _roaming_flows("month")
+
 USAGE_SUMMARY = f"""WITH {USAGE_CTES}, {ACTIVE_CTE},
 s AS (
   SELECT a.odate, a.node_id, a.active_user, v.wlan_time, v.in_out_octets, v.use_num
