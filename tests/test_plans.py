@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from wifilens.operators.dims import ip_range_lookup
@@ -50,3 +51,37 @@ def test_monthly_counts_between_daily_max_and_sum(spark):
     bad = au_month.join(au_day, ["odate", "node_id"]).filter(
         (F.col("active_user") < F.col("mx")) | (F.col("active_user") > F.col("sm")))
     assert bad.count() == 0
+
+
+def test_monthly_flows_and_hotspots_between_daily_max_and_sum(spark):
+    folder = data_dir("sf0.01")
+    keys = ["odate", "home_prov", "visit_prov"]
+    day = usage.roaming_flows(spark, folder).groupBy(
+        F.trunc("odate", "month").alias("odate"), "home_prov", "visit_prov").agg(
+        F.max("active_user").alias("mx"), F.sum("active_user").alias("sm"),
+        F.sum("wlan_time").alias("t"), F.sum("in_out_octets").alias("o"))
+    month = usage.roaming_flows_month(spark, folder)
+    joined = month.join(day, keys)
+    assert joined.count() == month.count() == day.count()
+    assert joined.filter((F.col("active_user") < F.col("mx")) | (F.col("active_user") > F.col("sm"))).count() == 0
+    # Volumes are additive, so the month is exactly the sum of its days.
+    assert joined.filter((F.col("wlan_time") != F.col("t")) | (F.col("in_out_octets") != F.col("o"))).count() == 0
+    hs_day = usage.hotspot_usage_day(spark, folder).groupBy(
+        F.trunc("odate", "month").alias("odate"), "prov_id").agg(
+        F.max("pub_hotspot_num").alias("mx"), F.sum("pub_hotspot_num").alias("sm"))
+    hs_month = usage.hotspot_usage_month(spark, folder)
+    bad = hs_month.join(hs_day, ["odate", "prov_id"]).filter(
+        (F.col("pub_hotspot_num") < F.col("mx")) | (F.col("pub_hotspot_num") > F.col("sm")))
+    assert bad.count() == 0
+
+
+def test_calendar_grid_is_bounded(spark, monkeypatch):
+    from wifilens.operators import usage as U
+    provinces = spark.createDataFrame([(1,), (2,)], "prov_id int")
+    days = spark.createDataFrame([("2024-01-01",), ("2024-01-02",), ("2024-01-02",), ("2024-01-03",)],
+                                 "d string").select(F.to_date("d").alias("odate"))
+    monkeypatch.setattr(U, "CALENDAR_ROW_BOUND", 3)
+    assert U.periods_by_province(days, provinces).count() == 6
+    monkeypatch.setattr(U, "CALENDAR_ROW_BOUND", 2)
+    with pytest.raises(ValueError):
+        U.periods_by_province(days, provinces)

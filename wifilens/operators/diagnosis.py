@@ -69,7 +69,10 @@ def carrier_class(logins: DataFrame, prefixes: DataFrame, name_col: str = "user_
     is_number = number.rlike(rf"^[0-9]{{{CARRIER_NUMBER_LENGTH}}}\z")
     flags = (prefixes.groupBy("msisdn_header")
              .agg(F.max(F.col("provider_id") == HOME_PROVIDER_ID).alias("_home")))
-    lengths = [r[0] for r in flags.select(F.length("msisdn_header")).distinct().collect()]
+    # A prefix longer than the number never matches, so at most
+    # CARRIER_NUMBER_LENGTH distinct lengths are gathered.
+    lengths = [r[0] for r in flags.filter(F.length("msisdn_header") <= CARRIER_NUMBER_LENGTH)
+               .select(F.length("msisdn_header")).distinct().collect()]
     df = logins.withColumn("_number", F.when(is_number, number))
     home_any = F.lit(False)
     other_any = F.lit(False)

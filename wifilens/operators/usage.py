@@ -150,9 +150,14 @@ def periods_by_province(periods: DataFrame, provinces: DataFrame, period_col: st
     """Every province for every period: each province row carries the list of periods.
 
     The period list is a calendar (days or months present in the data) and is
-    small; it is gathered once and attached as a literal array.
+    small; it is gathered once and attached as a literal array.  At most
+    ``CALENDAR_ROW_BOUND + 1`` rows ever reach the driver: a longer calendar is
+    refused rather than gathered.
     """
-    values = sorted(r[0] for r in periods.select(period_col).distinct().collect())
+    rows = periods.select(period_col).distinct().limit(CALENDAR_ROW_BOUND + 1).collect()
+    if len(rows) > CALENDAR_ROW_BOUND:
+        raise ValueError(f"more than {CALENDAR_ROW_BOUND} report periods; run the report per period range")
+    values = sorted(r[0] for r in rows)
     return provinces.select(F.explode(F.array(*[F.lit(v) for v in values]) if values
                                       else F.array().cast("array<date>")).alias(period_col),
                             "prov_id")
