@@ -8,9 +8,10 @@ result is read back once both runs are done.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import global_row_number
 from ..session import new_run_dir
 from ..sources import loaders, sinks
 from ..streaming import ingest as S
@@ -23,12 +24,17 @@ FILES_PER_TRIGGER = 32
 
 
 def _waves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into the earlier and later half of their source files (by file name)."""
+    """Split rows into the earlier and later half of their source files (by file name).
+
+    File names are numbered across range partitions rather than with a global
+    window, so no single task sorts the whole file list.
+    """
     files = rows.select("src_file").distinct()
-    ranked = files.withColumn("_k", F.percent_rank().over(Window.orderBy("src_file")))
-    first = ranked.filter(F.col("_k") < 0.5).select("src_file")
-    return (rows.join(F.broadcast(first), "src_file", "left_semi"),
-            rows.join(F.broadcast(first), "src_file", "left_anti"))
+    numbered = global_row_number(files, [F.col("src_file")], "_k")
+    n = numbered.count()
+    first = numbered.filter((F.col("_k") - 1) * 2 < max(n - 1, 1)).select("src_file")
+    return (rows.join(first, "src_file", "left_semi"),
+            rows.join(first, "src_file", "left_anti"))
 
 
 def _run_in_waves(spark: SparkSession, rows: DataFrame, schema, writer, run_dir: str,
