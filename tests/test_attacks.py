@@ -60,3 +60,36 @@ def test_attack_sources_match_brute_force(spark):
         assert list(mine["user_ip"]) == list(top["user_ip"])
         assert list(mine["attempts"]) == list(top["attempts"])
         assert list(mine["rank"]) == list(range(1, len(top) + 1))
+
+
+def test_attack_targets_match_brute_force(spark):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    got = A.attack_targets(inputs.classified, k=3).toPandas()
+    rows = inputs.classified.filter(F.col("login_class").isin("fixed_param", "ip", "account")
+                                    & F.col("user_name").isNotNull()).toPandas()
+    assert len(rows) > 0
+    rows["wrong"] = rows["detail_info"] == WRONG
+    rows["ok"] = rows["detail_info"] == OK
+    per_name = rows.groupby(["odate", "user_name"]).agg(
+        attempts=("user_name", "size"), wrong_pwd=("wrong", "sum"), successes=("ok", "sum"),
+        sources=("user_ip", "nunique")).reset_index()
+    assert set(got.odate) == set(per_name.odate)
+    for day, grp in per_name.groupby("odate"):
+        top = grp.sort_values(["attempts", "user_name"], ascending=[False, True]).head(3)
+        mine = got[got.odate == day].sort_values("rank")
+        assert list(mine["user_name"]) == list(top["user_name"])
+        for col in ("attempts", "wrong_pwd", "successes", "sources"):
+            assert list(mine[col]) == [int(v) for v in top[col]], col
+        assert list(mine["rank"]) == list(range(1, len(top) + 1))
+
+
+def test_attack_targets_on_hand_built_attempts(spark):
+    # Account names and addresses are made up for the test: one account past the
+    # wrong-password threshold from two addresses, with one success; one ordinary account.
+    rows = [("victim", "10.0.0.1", "172.16.0.1", WRONG), ("victim", "10.0.0.2", "172.16.0.1", WRONG),
+            ("victim", "10.0.0.1", "172.16.0.2", WRONG), ("victim", "10.0.0.2", "172.16.0.1", OK),
+            ("someone", "10.0.0.7", "172.16.0.1", OK)]
+    classified = A.classify_attempts(_attempts(spark, rows), 100, 100, 2)
+    got = A.attack_targets(classified, k=5).collect()
+    assert [(r["rank"], r["user_name"], r["attempts"], r["wrong_pwd"], r["successes"], r["sources"],
+             r["controllers"], r["tiers"]) for r in got] == [(1, "victim", 4, 3, 1, 2, 2, ["account"])]

@@ -176,3 +176,31 @@ def attack_sources(classified: DataFrame, k: int = 50) -> DataFrame:
     return (top_k_per_group(per_ip, ["odate"], order, k, "user_ip")
             .select("odate", "rank", "user_ip", "attempts", "names", "controllers", "tiers", "first_seen",
                     "last_seen"))
+
+
+def attack_targets(classified: DataFrame, k: int = 50) -> DataFrame:
+    """Per day, the ``k`` account names with the most attack attempts (tiers 1-3).
+
+    Each account row carries its attack attempts, how many were wrong passwords
+    and how many succeeded (a success inside attack traffic suggests a guessed
+    password), the distinct source addresses and controllers, the tiers that
+    took its attempts, and its first and last attempt time.  Accounts are
+    ranked by attempts, then name; rank is unique.  Distinct counts are
+    pre-aggregated per (account, address) before the per-account merge, so an
+    account attacked from many addresses is not gathered raw in one task.
+    """
+    attacks = classified.filter(F.col("login_class").isin(*SCAN_TYPES) & F.col("user_name").isNotNull())
+    detail = F.col("detail_info")
+    per_name = attacks.groupBy("odate", "user_name").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(detail == F.lit(C.MSG_WRONG_PASSWORD)).alias("wrong_pwd"),
+        F.count_if(detail == F.lit(C.MSG_SUCCESS)).alias("successes"),
+        F.count_distinct("user_ip").alias("sources"),
+        F.count_distinct("ac_ip").alias("controllers"),
+        F.array_sort(F.collect_set(F.col("login_class"))).alias("tiers"),
+        F.min("date_time").alias("first_seen"),
+        F.max("date_time").alias("last_seen"))
+    order = [F.col("attempts").desc(), F.col("user_name").asc()]
+    return (top_k_per_group(per_name, ["odate"], order, k, "user_name")
+            .select("odate", "rank", "user_name", "attempts", "wrong_pwd", "successes", "sources",
+                    "controllers", "tiers", "first_seen", "last_seen"))

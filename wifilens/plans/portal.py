@@ -61,3 +61,8 @@ def attack_outcomes_long_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_sources_day(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The day's top attacking client addresses with their volume, reach and tiers."""
     return A.attack_sources(Inputs(spark, data_dir).classified, k)
+
+
+def attack_targets_day(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The day's most attacked accounts, with wrong-password and successful attack attempts."""
+    return A.attack_targets(Inputs(spark, data_dir).classified, k)
