@@ -14,7 +14,8 @@ def test_daily_run_stores_day_reports(spark):
     summary = batch.daily_batch_run(spark, folder)
     tables = {r["table_name"] for r in summary.collect()}
     assert {"load_portal_log", "normal_logins_day", "normal_outcomes_day", "portal_traffic_day",
-            "step_status_day", "auth_funnel_day", "active_users_day"} <= tables
+            "step_status_day", "auth_funnel_day", "active_users_day", "provisioning_outcomes_day",
+            "hotspot_usage_day"} <= tables
     day = summary.filter(F.col("table_name") == "load_portal_log").select("odate").first()[0]
     want = portal.load_portal_log(spark, folder).filter(F.col("odate") == day).count()
     got = summary.filter((F.col("table_name") == "load_portal_log") & (F.col("odate") == day)).first()["rows"]
@@ -25,4 +26,4 @@ def test_monthly_run_builds_month_reports(spark):
     summary = batch.monthly_batch_run(spark, data_dir("sf0.001"))
     tables = {r["table_name"] for r in summary.collect()}
     assert {"portal_traffic_month", "active_users_month", "terminal_usage_month", "hotspot_usage_month",
-            "new_active_users_month", "page_stats_month", "online_ip_count_month"} <= tables
+            "new_active_users_month", "page_stats_month", "online_ip_count_month", "roaming_flows_month"} <= tables

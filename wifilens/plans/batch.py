@@ -101,6 +101,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
           packages=st.whole("load_packages", r.packages),
           cookies=st.whole("load_cookies", r.cookies))
 
+    st.day("provisioning_outcomes_day", U.provisioning_outcomes(r.provisioning), day)
+
     # Dimensions as of the day.
     segs = st.whole("ip_segments", M.promote_dimension_rows(r.segments, day))
     acs = st.whole("controllers", M.promote_dimension_rows(r.controllers, day))
@@ -114,6 +116,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
           successful=st.day("successful_logins_day", r.successful, day),
           attacks=A.attack_rows(tiers))
     st.day("split_portal_logins_day", A.class_summary(classified), day)
+    st.day("attack_sources_day", A.attack_sources(classified), day)
+    st.day("attack_targets_day", A.attack_targets(classified), day)
 
     # Outcome and diagnosis reports.
     r.use(normal_outcomes=st.day("normal_outcomes_day", r.normal_outcomes, day),
@@ -153,6 +157,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     st.day("terminal_usage_day", U.terminal_usage(U.pair_sessions_with_logins(r.usage, r.successful)), day)
     st.day("roaming_flows", U.roaming_flows(active), day)
     st.day("usage_summary", U.usage_summary(active), day)
+    st.day("hotspot_usage_day", U.hotspot_usage(r.usage, r.provinces, "day"), day)
     days = report_days(r.table("portal_log")).filter(F.col("odate") == F.lit(day))
     st.day("subscriptions_by_plan_day",
            U.subscriptions_by_plan(r.subscriptions, r.packages, r.provinces, days), day)
@@ -192,7 +197,8 @@ def monthly_batch_run(spark: SparkSession, data_dir: str, month: dt.date | None
     intro_month = st.days("intro_visits_month", W.intro_visits_month(intro, online))
     st.days("page_stats_month", W.page_stats_month(intro_month))
     st.days("online_ip_count_month", W.online_ip_count_month(online))
-    st.days("active_users_month", U.active_users(month_usage, "month"))
+    active = st.days("active_users_month", U.active_users(month_usage, "month"))
+    st.days("roaming_flows_month", U.roaming_flows(active))
     st.days("terminal_usage_month",
             U.terminal_usage(U.pair_sessions_with_logins(month_usage, logins, "month"), with_volume=False))
     st.days("new_active_users_month", U.new_active_users(usage).filter(in_month))
