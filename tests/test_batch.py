@@ -15,7 +15,7 @@ def test_daily_run_stores_day_reports(spark):
     tables = {r["table_name"] for r in summary.collect()}
     assert {"load_portal_log", "normal_logins_day", "normal_outcomes_day", "portal_traffic_day",
             "step_status_day", "auth_funnel_day", "active_users_day", "provisioning_outcomes_day",
-            "hotspot_usage_day"} <= tables
+            "hotspot_usage_day", "controller_health_day"} <= tables
     day = summary.filter(F.col("table_name") == "load_portal_log").select("odate").first()[0]
     want = portal.load_portal_log(spark, folder).filter(F.col("odate") == day).count()
     got = summary.filter((F.col("table_name") == "load_portal_log") & (F.col("odate") == day)).first()["rows"]

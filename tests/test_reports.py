@@ -113,3 +113,38 @@ def test_top_error_controllers_brute_force(spark):
             .itertuples(index=False)}
     got = {tuple(x) for x in reports.top_error_controllers(spark, folder, k=4).collect()}
     assert got == want
+
+
+def test_controller_health_matches_brute_force(spark):
+    from wifilens.plans import diagnosis
+    folder = data_dir("sf0.01")
+    r = Reports(spark, folder)
+    got = diagnosis.controller_health_day(spark, folder).toPandas()
+    assert not got.duplicated(["odate", "ac_ip"]).any()
+    got = got.set_index(["odate", "ac_ip"])
+
+    att = r.classified.filter(F.col("ac_ip").isNotNull()).toPandas()
+    att["attack"] = att["login_class"].isin(["fixed_param", "ip", "account"])
+    att["normal"] = att["login_class"] == "normal"
+    att["normal_ok"] = att["normal"] & (att["detail_info"] == "认证成功")
+    want = att.groupby(["odate", "ac_ip"]).agg(
+        attempts=("ac_ip", "size"), attack_attempts=("attack", "sum"),
+        normal_attempts=("normal", "sum"), normal_successes=("normal_ok", "sum"))
+    for col in want.columns:
+        assert (got.loc[want.index, col] == want[col].astype(int)).all(), col
+
+    ses = r.usage.toPandas().rename(columns={"nas_ip": "ac_ip"})
+    want_s = ses.groupby(["odate", "ac_ip"]).agg(
+        sessions=("ac_ip", "size"), session_users=("user_name", "nunique"), online_time=("wlan_time", "sum"))
+    for col in want_s.columns:
+        assert (got.loc[want_s.index, col] == want_s[col].astype(int)).all(), col
+
+    # Rows come only from controllers seen in some log, and every log's total is kept.
+    seen = set(want.index) | set(want_s.index)
+    cha = r.challenge_by_controller.toPandas()
+    seen |= set(zip(cha["odate"], cha["nas_ip"]))
+    assert set(got.index) >= seen
+    assert got["challenge_errors"].sum() == cha["err_num"].sum()
+    assert got["attempts"].sum() == len(att)
+    rate = got["normal_failure_rate"].dropna()
+    assert ((rate >= 0) & (rate <= 1)).all()

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
-from .dims import bounded_broadcast, controller_lookup, ip_range_lookup
+from .attacks import CLASS_NORMAL, SCAN_TYPES
+from .dims import bounded_broadcast, controller_lookup, ip_range_lookup, live_controllers
 
 # Challenge-stage messages, in the column order of the challenge report, with
 # the report column each one feeds.
@@ -209,8 +210,8 @@ def auth_errors(normal: DataFrame, radius: DataFrame, controllers: DataFrame,
         F.count_if(detail == F.lit(bas_message)).alias("bas_err_num"))
 
 
-def radius_errors(normal: DataFrame, radius: DataFrame, segments: DataFrame) -> DataFrame:
-    """RADIUS rejection causes behind rejected normal logins, per day, province and controller."""
+def radius_causes_by_controller(normal: DataFrame, radius: DataFrame) -> DataFrame:
+    """RADIUS rejection causes behind rejected normal logins, per day and controller address."""
     logins = (normal.filter(F.col("detail_info") == F.lit(C.MSG_AUTH_REJECTED))
               .select("odate", "date_time", "user_name", "ac_ip").distinct())
     result = F.col("result")
@@ -220,8 +221,54 @@ def radius_errors(normal: DataFrame, radius: DataFrame, segments: DataFrame) ->
         cause = F.when(cond, F.lit(name)) if cause is None else cause.when(cond, F.lit(name))
     matched = (logins.join(_radius_keys(radius), ["odate", "date_time", "user_name", "ac_ip"], "inner")
                .withColumn("cause", cause).filter(F.col("cause").isNotNull()))
-    per_ac = matched.groupBy("odate", "ac_ip").agg(
+    return matched.groupBy("odate", "ac_ip").agg(
         *[F.count_if(F.col("cause") == F.lit(c)).alias(c) for c in RADIUS_CAUSE_COLUMNS])
+
+
+def radius_errors(normal: DataFrame, radius: DataFrame, segments: DataFrame) -> DataFrame:
+    """RADIUS rejection causes behind rejected normal logins, per day, province and controller."""
+    per_ac = radius_causes_by_controller(normal, radius)
     located = ip_range_lookup(per_ac, "ac_ip", segments, "inner")
     return located.groupBy("odate", "prov_id", "ac_ip").agg(
         *[F.sum(c).cast("long").alias(c) for c in RADIUS_CAUSE_COLUMNS])
+
+
+def controller_health(classified: DataFrame, challenge_by_controller: DataFrame, radius_causes: DataFrame,
+                      usage: DataFrame, controllers: DataFrame) -> DataFrame:
+    """Per day and controller address: load, failures at each stage, and sessions carried.
+
+    Login attempts of every class, the normal logins and their successes,
+    challenge-stage failures, RADIUS rejections and accounting sessions are
+    each reduced to one row per (day, controller) before a full outer join,
+    so a controller seen in only some logs still gets a row and busy
+    controllers are pre-aggregated on the map side.  ``prov_id`` is the
+    controller's live province (the lowest one if it is listed twice),
+    null for controllers not in the dimension.
+    """
+    keys = ["odate", "ac_ip"]
+    cls = F.col("login_class")
+    logins = classified.filter(F.col("ac_ip").isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(cls.isin(*SCAN_TYPES)).alias("attack_attempts"),
+        F.count_if(cls == F.lit(CLASS_NORMAL)).alias("normal_attempts"),
+        F.count_if((cls == F.lit(CLASS_NORMAL)) & (F.col("detail_info") == F.lit(C.MSG_SUCCESS)))
+        .alias("normal_successes"))
+    challenge = (challenge_by_controller.groupBy("odate", F.col("nas_ip").alias("ac_ip"))
+                 .agg(F.sum("err_num").alias("challenge_errors")))
+    rejects = radius_causes.select(*keys, sum((F.col(c) for c in RADIUS_CAUSE_COLUMNS), F.lit(0))
+                                   .alias("radius_rejects"))
+    sessions = (usage.groupBy("odate", F.col("nas_ip").alias("ac_ip"))
+                .agg(F.count("*").alias("sessions"), F.count_distinct("user_name").alias("session_users"),
+                     F.sum("wlan_time").alias("online_time")))
+    joined = logins
+    for part in (challenge, rejects, sessions):
+        joined = joined.join(part, keys, "full")
+    home = live_controllers(controllers).groupBy("ac_ip").agg(F.min("prov_id").alias("prov_id"))
+    joined = joined.join(bounded_broadcast(home, "controllers"), "ac_ip", "left")
+    counts = ("attempts", "attack_attempts", "normal_attempts", "normal_successes", "challenge_errors",
+              "radius_rejects", "sessions", "session_users", "online_time")
+    out = joined.select("odate", "prov_id", "ac_ip",
+                        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    failed = F.col("normal_attempts") - F.col("normal_successes")
+    return out.withColumn("normal_failure_rate",
+                          F.when(F.col("normal_attempts") > 0, failed / F.col("normal_attempts")))

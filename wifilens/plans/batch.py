@@ -134,6 +134,9 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     r.use(auth_errors=st.day("auth_errors_day", r.auth_errors, day),
           radius_errors=st.day("radius_errors_day", r.radius_errors, day))
     st.day("top_error_controllers", R.top_error_controllers(r.challenge_by_controller, r.radius_errors), day)
+    st.day("controller_health_day", D.controller_health(
+        classified, r.challenge_by_controller, D.radius_causes_by_controller(r.normal, r.radius), r.usage,
+        r.controllers), day)
 
     # Web traffic and conversion.
     r.use(located=st.day("locate_access_hits", r.located, day),

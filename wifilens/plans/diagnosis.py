@@ -71,3 +71,10 @@ def auth_funnel_day(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Reports(spark, data_dir)
     return FN.auth_funnel(r.traffic, r.normal_outcomes, r.attack_outcomes, r.challenge_by_controller,
                           r.auth_errors, r.radius_errors)
+
+
+def controller_health_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and controller: login load, attack share, failures by stage and sessions carried."""
+    r = Reports(spark, data_dir)
+    return D.controller_health(r.classified, r.challenge_by_controller,
+                               D.radius_causes_by_controller(r.normal, r.radius), r.usage, r.controllers)
