@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from wifilens.operators import attacks as A
@@ -93,3 +94,23 @@ def test_attack_targets_on_hand_built_attempts(spark):
     got = A.attack_targets(classified, k=5).collect()
     assert [(r["rank"], r["user_name"], r["attempts"], r["wrong_pwd"], r["successes"], r["sources"],
              r["controllers"], r["tiers"]) for r in got] == [(1, "victim", 4, 3, 1, 2, 2, ["account"])]
+
+
+def test_attack_trend_matches_brute_force(spark):
+    from wifilens.operators.dims import live_controllers
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    got = A.attack_trend(inputs.classified, inputs.controllers).toPandas().set_index(["odate", "prov_id"])
+    rows = inputs.classified.select("odate", "ac_ip", "user_ip", "login_class").toPandas()
+    dim = live_controllers(inputs.controllers).toPandas()
+    rows = rows.merge(dim, on="ac_ip", how="inner")
+    rows["odate"] = pd.to_datetime(rows["odate"]).dt.to_period("M").dt.to_timestamp().dt.date
+    rows["attack"] = rows["login_class"].isin(["fixed_param", "ip", "account"])
+    rows["attack_ip"] = rows["user_ip"].where(rows["attack"])
+    want = rows.groupby(["odate", "prov_id"]).agg(
+        attempts=("login_class", "size"), attack_attempts=("attack", "sum"),
+        attack_addresses=("attack_ip", "nunique"))
+    assert len(got) == len(want)
+    for col in want.columns:
+        assert (got.loc[want.index, col] == want[col].astype(int)).all(), col
+    tiers = got["fixed_param_attempts"] + got["ip_attempts"] + got["account_attempts"]
+    assert (tiers == got["attack_attempts"]).all()

@@ -26,4 +26,5 @@ def test_monthly_run_builds_month_reports(spark):
     summary = batch.monthly_batch_run(spark, data_dir("sf0.001"))
     tables = {r["table_name"] for r in summary.collect()}
     assert {"portal_traffic_month", "active_users_month", "terminal_usage_month", "hotspot_usage_month",
-            "new_active_users_month", "page_stats_month", "online_ip_count_month", "roaming_flows_month"} <= tables
+            "new_active_users_month", "page_stats_month", "online_ip_count_month", "roaming_flows_month",
+            "attack_trend_month"} <= tables

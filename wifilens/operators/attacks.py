@@ -204,3 +204,25 @@ def attack_targets(classified: DataFrame, k: int = 50) -> DataFrame:
     return (top_k_per_group(per_name, ["odate"], order, k, "user_name")
             .select("odate", "rank", "user_name", "attempts", "wrong_pwd", "successes", "sources",
                     "controllers", "tiers", "first_seen", "last_seen"))
+
+
+def attack_trend(classified: DataFrame, controllers: DataFrame) -> DataFrame:
+    """Per month and controller province: attempts, attack attempts by tier and attacking addresses.
+
+    Tiers are decided per day; the month adds up the days' attempts and
+    counts distinct attacking addresses over the whole month (never summed
+    from days).  ``attack_share`` is the attack attempts' share of all
+    attempts.  The distinct count is two-phase (per address first), so a hot
+    address does not gather raw rows in one task.
+    """
+    cls = F.col("login_class")
+    rows = controller_lookup(classified.select(F.trunc("odate", "month").alias("odate"), "ac_ip", "user_ip",
+                                               "login_class"), controllers)
+    is_attack = cls.isin(*SCAN_TYPES)
+    out = rows.groupBy("odate", "prov_id").agg(
+        F.count("*").alias("attempts"),
+        *[F.count_if(cls == F.lit(c)).alias(f"{c}_attempts") for c in SCAN_TYPES],
+        F.count_distinct(F.when(is_attack, F.col("user_ip"))).alias("attack_addresses"))
+    attack = sum((F.col(f"{c}_attempts") for c in SCAN_TYPES), F.lit(0).cast("long"))
+    return out.withColumn("attack_attempts", attack).withColumn(
+        "attack_share", F.when(F.col("attempts") > 0, attack / F.col("attempts")))

@@ -207,6 +207,7 @@ def monthly_batch_run(spark: SparkSession, data_dir: str, month: dt.date | None
     st.days("new_active_users_month", U.new_active_users(usage).filter(in_month))
     st.days("hotspot_usage_month", U.hotspot_usage(month_usage, r.provinces))
     st.days("usage_bands", U.usage_bands(month_usage))
+    st.days("attack_trend_month", A.attack_trend(r.classified.filter(in_month), r.controllers))
     return st.summary()
 
 

@@ -66,3 +66,9 @@ def attack_sources_day(spark: SparkSession, data_dir: str, k: int = 50) -> DataF
 def attack_targets_day(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The day's most attacked accounts, with wrong-password and successful attack attempts."""
     return A.attack_targets(Inputs(spark, data_dir).classified, k)
+
+
+def attack_trend_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly attack pressure per controller province, with addresses counted over the month."""
+    r = Inputs(spark, data_dir)
+    return A.attack_trend(r.classified, r.controllers)
