@@ -3,7 +3,7 @@
 Documents with equal sets form one class, and only classes are compared.  In each
 band bucket every class is first compared with the smallest one, which links most
 copies without listing pairs.  What is still apart then but shares a bucket is compared
-pair by pair, if enough of the signature agrees.
+block by block, and only links that join something new leave a block.
 """
 
 from __future__ import annotations
@@ -73,24 +73,52 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFr
             .groupBy("leader", "part").applyInArrow(_confirm, "a long, b long"))
 
 
-def _close_pairs(group: pa.Table) -> pa.Table:
-    """Pairs of different components whose signatures agree well, each in the first band that they share."""
-    group = group.combine_chunks()
-    nodes = group.column("node").to_numpy()
-    roots = group.column("root").to_numpy()
+def _link_rest(group: pa.Table) -> pa.Table:
+    """Links between different components among one bucket's classes.
+
+    Each pair is looked at in the first band that it shares, if its signatures agree well.  Pairs that earlier links
+    already join are skipped, so there are fewer links than classes however large the bucket is.
+    """
+    nodes, roots = group.column("node").to_pylist(), group.column("root").to_pylist()
     band = group.column("band")[0].as_py()
     left, right, block = (group.column(c).to_numpy() for c in ("left", "right", "block"))
     signs = np.frombuffer(b"".join(group.column("coords").to_pylist()), np.uint16).reshape(len(nodes), BANDS * ROWS)
-    ours, theirs = np.flatnonzero(block == left), np.flatnonzero(block == right)
-    a, b = [], []
-    for i in ours:
-        others = theirs[(nodes[theirs] > nodes[i]) | (left[0] != right[0])]
-        others = others[roots[others] != roots[i]]
+    labels = np.unique(np.array(roots), return_inverse=True)[1]
+    joined = list(range(len(nodes)))
+
+    def root(label: int) -> int:
+        while joined[label] != label:
+            joined[label] = label = joined[joined[label]]
+        return label
+
+    sets: list[frozenset[int]] = []
+    theirs, a, b = np.flatnonzero(block == right), [], []
+    for i in np.flatnonzero(block == left):
+        others = theirs[theirs > i] if left[0] == right[0] else theirs
+        others = others[labels[others] != labels[i]]
         same = signs[others] == signs[i]
-        good = (same.mean(axis=1) >= _AGREE) & (band_matches(same).argmax(axis=1) == band)
-        b += nodes[others[good]].tolist()
-        a += [int(nodes[i])] * int(good.sum())
-    return pa.table({"leader": pa.array(a, pa.int64()), "node": pa.array(b, pa.int64())})
+        for j in others[(same.mean(axis=1) >= _AGREE) & (band_matches(same).argmax(axis=1) == band)]:
+            x, y = root(int(labels[i])), root(int(labels[j]))
+            if x == y:
+                continue
+            sets = sets or [frozenset(s.tolist()) for s in shingle_sets(group.column("text").combine_chunks())]
+            shared = len(sets[i] & sets[j])
+            if 100 * shared >= SIMILAR * (len(sets[i]) + len(sets[j]) - shared):
+                joined[y] = x
+                a.append(nodes[i])
+                b.append(nodes[j])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _rest_links(members: DataFrame, links: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between classes that share a bucket but that ``links`` leave apart."""
+    labelled = store(members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
+    apart = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    dealt = block_pairs(labelled.join(apart, "bucket", "left_semi"), "bucket", "node", _BLOCK)
+    roles = (dealt.groupBy("node", "root").agg(F.collect_list(F.struct("bucket", "band", "block", "left", "right")).alias("roles"))
+             .join(classes.select("node", "row_id", "digest", "coords"), "node"))
+    return (texts.join(roles, ["row_id", "digest"]).select("node", "root", "coords", "text", F.inline("roles"))
+            .groupBy("bucket", "left", "right").applyInArrow(_link_rest, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -119,15 +147,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     stars = store(members.where("node <> leader").select("leader", "node").distinct(), "stars")
     links = store(_confirmed(stars, classes, texts), "links")
-    roots = components(links)
-    labelled = store(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
-    apart = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = labelled.join(apart, "bucket", "left_semi").join(classes.select("node", "coords"), "node")
-    dealt = block_pairs(rest.select("bucket", "band", "node", "root", "coords"), "bucket", "node", _BLOCK)
-    pairs = dealt.groupBy("bucket", "left", "right").applyInArrow(_close_pairs, "leader long, node long")
-    tested = stars.unionByName(stars.select(F.col("node").alias("leader"), F.col("leader").alias("node")))
-    more = _confirmed(store(pairs.join(tested, ["leader", "node"], "left_anti"), "pairs"), classes, texts)
-    roots = components(links.unionByName(store(more, "links")))
+    more = store(_rest_links(members, links, classes, texts), "links")
+    roots = components(links.unionByName(more))
 
     named = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "row_id")
     names = named.groupBy("root").agg(F.min("row_id").alias("component_id"))
