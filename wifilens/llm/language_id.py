@@ -96,9 +96,12 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     ids = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.xxhash64(id_col).alias("_order"))
-    turn = Window.partitionBy("_lang").orderBy("_order", "_id")
-    chosen = ids.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_language)
-    texts = (labelled.join(chosen.select("_id").distinct(), F.col(id_col) == F.col("_id"), "left_semi")
+    # First within shares of a language, so that no task ranks all its rows.
+    for keys in (["_lang", F.pmod("_order", F.lit(64))], ["_lang"]):
+        turn = Window.partitionBy(*keys).orderBy("_order", "_id")
+        ids = ids.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_language).drop("_turn")
+    chosen = F.broadcast(ids.select("_id").distinct())      # per_language ids for each language at most
+    texts = (labelled.join(chosen, F.col(id_col) == F.col("_id"), "left_semi")
              .where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), text_col))
     sums: dict[str, np.ndarray] = {}
     # One short vector for each language and task.
