@@ -23,7 +23,7 @@ from wifilens.llm.shingles import NO_WORD, word_hashes
 ITEMS = 1000            # items searched for at once; more are taken in further turns
 RANK = 96               # dimensions of the latent space, and again of the projection
 PASSAGE, STEP = 64, 32  # known words of a passage, and from one to the next
-COMMON = 0.2            # words in a larger share of documents carry no weight
+COMMON = 0.1            # words in a larger share of documents carry no weight
 LATENT, WHOLE = 0.8, 0.4        # cosines from which a passage is a candidate; less for a piece that others outweigh
 COPIED, REWORDED, ANSWER = 0.9, 0.7, 0.6        # shares of words in common order
 _WORDS_AT_ONCE = 1 << 15
@@ -197,15 +197,20 @@ def _search(queries: Queries, weights: np.ndarray, counts: np.ndarray, space: np
                 if not len(numbers):
                     continue
                 first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-                ends = np.repeat([*first[1:], len(rows)], np.diff([*first, len(rows)]))
-                begins = np.repeat(first, np.diff([*first, len(rows)]))
+                sizes = np.diff([*first, len(rows)])
+                begins, ends = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
+                # A passage is a block of STEP words and the next one of its document.
                 starts = np.flatnonzero((np.arange(len(rows)) - begins) % STEP == 0)
-                stops = np.minimum(starts + PASSAGE, ends[starts])
                 told = np.flatnonzero(weights[numbers])
-                sums = np.concatenate((np.zeros((1, space.shape[1])), np.cumsum(weighted[numbers[told]], axis=0, dtype=np.float64)))
-                a, b = np.searchsorted(told, starts), np.searchsorted(told, stops)
-                keep = b > a
-                starts, stops, passages = starts[keep], stops[keep], (sums[b[keep]] - sums[a[keep]]).astype(np.float32)
+                cuts = np.searchsorted(told, starts)
+                full = np.flatnonzero(np.diff([*cuts, len(told)]))
+                blocks = np.zeros((len(starts) + 1, space.shape[1]), np.float32)
+                if len(full):
+                    blocks[full] = np.add.reduceat(weighted[numbers[told]], cuts[full], axis=0)
+                blocks[:-1] += np.where((starts + STEP < ends[starts])[:, None], blocks[1:], 0)
+                keep = blocks[:-1].any(axis=1)
+                starts, passages = starts[keep], blocks[:-1][keep]
+                stops = np.minimum(starts + PASSAGE, ends[starts])
                 for at in range(0, len(passages), 4096):
                     some = passages[at:at + 4096]
                     cosines = _unit(some) @ whole
