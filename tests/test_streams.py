@@ -11,6 +11,7 @@ from wifilens.operators.attacks import login_attempts
 from wifilens.operators.dims import controller_lookup
 from wifilens.plans import diagnosis, portal, streams, traffic
 from wifilens.plans.inputs import Inputs
+from wifilens.streaming import ingest, live
 
 from .conftest import data_dir
 
@@ -62,3 +63,26 @@ def test_tier1_stream_equals_batch(spark):
         "odate", "user_ip", "ac_ip", "attempts", F.col("date_time").alias("crossed_at"))
     assert got.count() > 0
     assert _bag(got) == _bag(want, got.columns)
+
+
+def test_order_parts_and_replays_do_not_matter(spark, tmp_path):
+    """Files come in reverse, each in two parts, and one batch is replayed."""
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    rows = inputs.table("portal_log")
+    half = F.pmod(F.hash("date_time", "user_name", "user_ip"), F.lit(2))
+    late_first = F.when(F.col("src_file") > "monitor_20240207", 0).otherwise(2)
+    threshold = 3
+    hours = live.hourly_writer(f"{tmp_path}/hours", inputs.controllers)
+    pairs = live.pair_writer(f"{tmp_path}/pairs", f"{tmp_path}/emitted", threshold)
+    portal_rows = ingest.portal_batch_writer(f"{tmp_path}/store", f"{tmp_path}/late")
+    for batch_id in (0, 1, 2, 2, 3):
+        batch = rows.filter(late_first + half == batch_id)
+        for write in (hours, pairs, portal_rows):
+            write(batch, batch_id)
+    whole_hours = live.hourly_outcomes(rows, inputs.controllers)
+    whole_pairs = live.crossed_pairs(live.pair_times(rows), threshold)
+    assert _bag(live.current_hours(spark, f"{tmp_path}/hours")) == _bag(whole_hours)
+    assert _bag(live.current_pairs(spark, f"{tmp_path}/emitted")) == _bag(whole_pairs)
+    stored = spark.read.parquet(f"{tmp_path}/store")
+    batch_rows = portal.load_portal_log(spark, data_dir("sf0.001"))
+    assert _bag(stored, batch_rows.columns) == _bag(batch_rows)

@@ -38,15 +38,12 @@ def _waves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _run_in_waves(spark: SparkSession, rows: DataFrame, schema, writer, run_dir: str,
-                  output_mode: str = "append", transform=None,
                   files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     landing, checkpoint = f"{run_dir}/landing", f"{run_dir}/checkpoint"
     for wave in _waves(rows):
         S.land_files(wave, landing)
         stream = S.file_stream(spark, landing, schema, files_per_trigger)
-        if transform is not None:
-            stream = transform(stream)
-        S.run_available(stream, writer, checkpoint, output_mode)
+        S.run_available(stream, writer, checkpoint)
 
 
 def stream_portal_ingest(spark: SparkSession, data_dir: str,
@@ -94,12 +91,10 @@ def stream_login_outcomes_hourly(spark: SparkSession, data_dir: str,
     """Hourly attempts, successes and wrong passwords per province, kept current as files arrive."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_hourly")
-    updates = f"{run_dir}/updates"
-    _run_in_waves(spark, r.table("portal_log"), S.PORTAL_STREAM_SCHEMA, L.update_log_writer(updates),
-                  run_dir, "update", lambda s: L.hourly_outcomes(s, r.controllers),
-                  files_per_trigger=files_per_trigger)
-    return L.latest_per_key(spark, updates, ["window_start", "prov_id"],
-                            L.HOURLY_SCHEMA)
+    parts = f"{run_dir}/parts"
+    _run_in_waves(spark, r.table("portal_log"), S.PORTAL_STREAM_SCHEMA, L.hourly_writer(parts, r.controllers),
+                  run_dir, files_per_trigger=files_per_trigger)
+    return L.current_hours(spark, parts)
 
 
 def stream_tier1_pairs(spark: SparkSession, data_dir: str, threshold: int = L.FIXED_PARAM_THRESHOLD,
@@ -107,9 +102,7 @@ def stream_tier1_pairs(spark: SparkSession, data_dir: str, threshold: int = L.FI
     """Tier-1 attack pairs flagged as portal files arrive."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_tier1")
-    updates = f"{run_dir}/updates"
-    _run_in_waves(spark, r.table("portal_log"), S.PORTAL_STREAM_SCHEMA, L.update_log_writer(updates),
-                  run_dir, "update", lambda s: L.tier1_pairs(s, threshold),
-                  files_per_trigger=files_per_trigger)
-    return L.latest_per_key(spark, updates, ["odate", "user_ip", "ac_ip"],
-                            L.PAIR_OUTPUT_SCHEMA)
+    parts, emitted = f"{run_dir}/parts", f"{run_dir}/emitted"
+    _run_in_waves(spark, r.table("portal_log"), S.PORTAL_STREAM_SCHEMA, L.pair_writer(parts, emitted, threshold),
+                  run_dir, files_per_trigger=files_per_trigger)
+    return L.current_pairs(spark, emitted)

@@ -50,6 +50,17 @@ def write_batches(df: DataFrame, path: str, batch_col: str = "src_file") -> None
      .partitionBy("odate", batch_col).parquet(path))
 
 
+def write_part(df: DataFrame, path: str, batch_id: int, *also_by: str) -> None:
+    """Store what one micro-batch adds under its id; replaying the batch replaces exactly that part.
+
+    A part without rows is an empty folder, so that a replay leaves nothing behind.  Large parts are written by
+    several tasks, small ones by one.
+    """
+    out = df.hint("rebalance", *also_by) if also_by else df.hint("rebalance")
+    writer = out.write.mode("overwrite")
+    (writer.partitionBy(*also_by) if also_by else writer).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
 def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df

@@ -2,9 +2,9 @@
 
 Each stream reads a landing folder of files with a file source, so the
 checkpoint records which files were committed and a restart resumes after the
-last committed one.  Sinks are ``foreachBatch`` writers that overwrite the
-slices a batch owns (its day and file), so replaying a batch after a failure
-rewrites the same rows instead of duplicating them.  Days that receive rows
+last committed one.  Sinks are ``foreachBatch`` writers that store each batch
+under its own id, so replaying a batch after a failure rewrites the same rows instead
+of duplicating them, and a source file may arrive in several parts.  Days that receive rows
 from a later file are recorded so their reports can be rerun.
 """
 
@@ -23,12 +23,11 @@ from ..sources.tables import SCHEMAS
 
 
 def land_files(rows: DataFrame, landing: str, file_col: str = "src_file") -> None:
-    """Write rows as one file per source file under ``landing/<file_col>=<name>/``.
+    """Write rows under ``landing/<file_col>=<name>/``, as files that the stream source can pick up.
 
-    This stands in for files arriving in a drop folder: each source file
-    becomes one file the stream source can pick up.
+    This stands in for files arriving in a drop folder; a large source file becomes several.
     """
-    (rows.repartition(file_col).write.mode("append").partitionBy(file_col).parquet(landing))
+    (rows.hint("rebalance", file_col).write.mode("append").partitionBy(file_col).parquet(landing))
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType,
@@ -46,38 +45,36 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def record_late_days(rows: DataFrame, late_path: str) -> None:
+def record_late_days(rows: DataFrame, late_path: str, batch_id: int) -> None:
     """Store (src_file, odate) for rows that arrived in a file of a later day."""
     late = (rows.select("src_file", "odate").filter(F.col("odate") < file_day(F.col("src_file")))
             .distinct())
-    late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("src_file").parquet(late_path)
+    sinks.write_part(late, late_path, batch_id)
 
 
 def portal_batch_writer(store: str, late_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink storing typed portal rows by (day, file)."""
+    """foreachBatch sink storing typed portal rows by batch and day."""
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = loaders.load_portal_log(batch, keep_source=True).persist()
-        sinks.write_batches(typed, store)
-        record_late_days(typed, late_path)
+        sinks.write_part(typed, store, batch_id, "odate")
+        record_late_days(typed, late_path, batch_id)
         typed.unpersist()
     return write
 
 
 def radius_batch_writer(store: str, quarantine: str, late_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink storing parsed RADIUS rows by (day, file) and the file's rejects."""
+    """foreachBatch sink storing parsed RADIUS rows by batch and day, and the rejects."""
     spec = feeds.FEEDS["radius"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         split = feeds.split_feed(batch.withColumn("feed", F.lit("radius")), spec).persist()
         accepted = split.filter(F.col("reason").isNull())
         typed = loaders.load_radius_log(accepted, keep_source=True)
-        sinks.write_batches(typed, store)
-        record_late_days(typed, late_path)
+        sinks.write_part(typed, store, batch_id, "odate")
+        record_late_days(typed, late_path, batch_id)
         rejects = split.filter(F.col("reason").isNotNull()).select(
             "feed", "src_file", "line_no", F.col("line").alias("raw"), "reason")
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("src_file").parquet(quarantine)
+        sinks.write_part(rejects, quarantine, batch_id)
         split.unpersist()
     return write
 
@@ -91,13 +88,11 @@ def access_batch_writer(pages: DataFrame, partials: str, quarantine: str,
         split = feeds.split_feed(batch.withColumn("feed", F.lit("access")), spec).persist()
         accepted = split.filter(F.col("reason").isNull())
         per_file = loaders.load_access_log(accepted, pages, keep=("src_file",)).persist()
-        per_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("src_file").parquet(partials)
-        record_late_days(per_file, late_path)
+        sinks.write_part(per_file, partials, batch_id)
+        record_late_days(per_file, late_path, batch_id)
         rejects = split.filter(F.col("reason").isNotNull()).select(
             "feed", "src_file", "line_no", F.col("line").alias("raw"), "reason")
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("src_file").parquet(quarantine)
+        sinks.write_part(rejects, quarantine, batch_id)
         per_file.unpersist()
         split.unpersist()
     return write

@@ -1,106 +1,90 @@
-"""Live aggregations over the portal stream: hourly outcomes and tier-1 attack pairs.
+"""Live tables over the portal stream: hourly outcomes and tier-1 attack pairs.
 
-Both keep bounded state: windows and pairs are evicted once the watermark has
-passed the end of their period plus the allowed lateness.  Sinks record each
-micro-batch's updated rows under their batch id (overwritten on replay), and
-the current table is the latest row per key.
+Every micro-batch stores what it adds, under its own id: counts per hour and province, or counts
+per pair and second.  A replayed batch overwrites its part, so nothing counts twice, and the current tables sum all
+parts, so rows count whenever and in whatever order they arrive.  No state is held between batches and nothing expires.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import classify as C
 from ..operators.attacks import FIXED_PARAM_THRESHOLD, login_attempts
 from ..operators.dims import controller_lookup
-from ..sources import loaders
-
-# Late rows arrive up to about a day after their hour; state is kept this long.
-DEFAULT_LATENESS = "2 days"
-
-
-def hourly_outcomes(portal_stream: DataFrame, controllers: DataFrame,
-                    lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Attempts, successes and wrong passwords per clock hour and controller province."""
-    rows = controller_lookup(login_attempts(loaders.load_portal_log(portal_stream)), controllers)
-    rows = rows.withColumn("event_time", F.col("date_time").cast("timestamp"))
-    agg = (rows.withWatermark("event_time", lateness)
-           .groupBy(F.window("event_time", "1 hour").alias("w"), "prov_id")
-           .agg(F.count("*").alias("attempts"),
-                F.count_if(F.col("detail_info") == F.lit(C.MSG_SUCCESS)).alias("successes"),
-                F.count_if(F.col("detail_info") == F.lit(C.MSG_WRONG_PASSWORD)).alias("wrong_passwords")))
-    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "prov_id",
-                      "attempts", "successes", "wrong_passwords")
-
+from ..sources import loaders, sinks
 
+HOUR_KEYS = ["window_start", "prov_id"]
+PAIR_KEYS = ["odate", "user_ip", "ac_ip"]
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("prov_id", T.IntegerType()),
     T.StructField("attempts", T.LongType()), T.StructField("successes", T.LongType()),
     T.StructField("wrong_passwords", T.LongType())])
+PAIR_TIME_SCHEMA = T.StructType([
+    T.StructField("user_ip", T.StringType()), T.StructField("ac_ip", T.StringType()),
+    T.StructField("date_time", T.TimestampNTZType()), T.StructField("n", T.LongType())])
 PAIR_OUTPUT_SCHEMA = T.StructType([
     T.StructField("odate", T.DateType()), T.StructField("user_ip", T.StringType()),
     T.StructField("ac_ip", T.StringType()), T.StructField("attempts", T.LongType()),
     T.StructField("crossed_at", T.TimestampNTZType())])
-PAIR_STATE_SCHEMA = T.StructType([
-    T.StructField("count", T.LongType()), T.StructField("earliest", T.ArrayType(T.LongType()))])
-_DAY_MS = 86_400_000
-
-
-def _pair_state_fn(threshold: int, lateness_ms: int):
-    """Per (odate, user_ip, ac_ip): attempt count and the threshold+1 earliest times (bounded state)."""
-    keep = threshold + 1
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        count, earliest = (state.get if state.exists else (0, []))
-        earliest = list(earliest or [])
-        for pdf in batches:
-            count += len(pdf)
-            times = pd.to_datetime(pdf["date_time"]).astype("int64") // 1000
-            earliest = sorted(earliest + times.tolist())[:keep]
-        state.update((count, earliest))
-        day_end_ms = int(pd.Timestamp(key[0]).value // 1_000_000) + _DAY_MS
-        state.setTimeoutTimestamp(day_end_ms + lateness_ms)
-        if count > threshold:
-            crossed = pd.Timestamp(earliest[threshold], unit="us")
-            yield pd.DataFrame({"odate": [key[0]], "user_ip": [key[1]], "ac_ip": [key[2]],
-                                "attempts": [count], "crossed_at": [crossed]})
-
-    return fn
-
-
-def tier1_pairs(portal_stream: DataFrame, threshold: int = FIXED_PARAM_THRESHOLD,
-                lateness: str = DEFAULT_LATENESS, lateness_ms: int = 2 * _DAY_MS) -> DataFrame:
-    """Pairs passing the tier-1 threshold, emitted when they pass and updated as rows arrive."""
-    attempts = (login_attempts(loaders.load_portal_log(portal_stream))
-                .filter(F.col("user_ip").isNotNull())
-                .withColumn("event_time", F.col("date_time").cast("timestamp"))
-                .withWatermark("event_time", lateness)
-                .select("odate", "user_ip", "ac_ip", "date_time", "event_time"))
-    return attempts.groupBy("odate", "user_ip", "ac_ip").applyInPandasWithState(
-        _pair_state_fn(threshold, lateness_ms), PAIR_OUTPUT_SCHEMA, PAIR_STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: a batch's updated rows stored under its batch id (replaced on replay)."""
+_BATCH = T.StructField("batch_id", T.LongType())
+
+
+def hourly_outcomes(portal_rows: DataFrame, controllers: DataFrame) -> DataFrame:
+    """Attempts, successes and wrong passwords per clock hour and controller province."""
+    rows = controller_lookup(login_attempts(loaders.load_portal_log(portal_rows)), controllers)
+    return (rows.groupBy(F.date_trunc("hour", "date_time").cast("timestamp_ntz").alias("window_start"), "prov_id")
+            .agg(F.count("*").alias("attempts"),
+                 F.count_if(F.col("detail_info") == F.lit(C.MSG_SUCCESS)).alias("successes"),
+                 F.count_if(F.col("detail_info") == F.lit(C.MSG_WRONG_PASSWORD)).alias("wrong_passwords")))
+
+
+def hourly_writer(path: str, controllers: DataFrame) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: the counts that a batch adds."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_part(hourly_outcomes(batch, controllers), path, batch_id)
+    return write
+
+
+def current_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly table as of the last batch."""
+    parts = spark.read.schema(T.StructType([*HOURLY_SCHEMA.fields, _BATCH])).parquet(path)
+    return parts.groupBy(*HOUR_KEYS).agg(*[F.sum(c).alias(c) for c in ("attempts", "successes", "wrong_passwords")])
+
+
+def pair_times(portal_rows: DataFrame) -> DataFrame:
+    """Attempts per pair and second: a pair has at most one row for each second of its day."""
+    attempts = login_attempts(loaders.load_portal_log(portal_rows)).filter(F.col("user_ip").isNotNull())
+    return attempts.groupBy(*PAIR_KEYS, "date_time").agg(F.count("*").alias("n"))
+
+
+def crossed_pairs(times: DataFrame, threshold: int = FIXED_PARAM_THRESHOLD) -> DataFrame:
+    """Pairs with more than ``threshold`` attempts, and when the first attempt beyond it came."""
+    seconds = times.groupBy(*PAIR_KEYS, "date_time").agg(F.sum("n").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy(*PAIR_KEYS).orderBy("date_time"))
+    return (seconds.withColumn("so_far", so_far).groupBy(*PAIR_KEYS)
+            .agg(F.sum("n").alias("attempts"), F.min(F.when(F.col("so_far") > threshold, F.col("date_time"))).alias("crossed_at"))
+            .filter(F.col("attempts") > threshold))
+
+
+def pair_writer(parts: str, emitted: str, threshold: int = FIXED_PARAM_THRESHOLD) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: stores what a batch adds, then emits its pairs that are past the threshold as they stand now."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        spark = batch.sparkSession
+        sinks.write_part(pair_times(batch), parts, batch_id, "odate")
+        fields = [*PAIR_TIME_SCHEMA.fields, _BATCH, PAIR_OUTPUT_SCHEMA["odate"]]
+        stored = spark.read.schema(T.StructType(fields)).parquet(parts)
+        touched = stored.filter(F.col("batch_id") == batch_id).select(*PAIR_KEYS).distinct()
+        sinks.write_part(crossed_pairs(stored.join(touched, PAIR_KEYS, "left_semi"), threshold), emitted, batch_id)
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current table behind an update log: each key's row from its latest batch."""
-    columns = schema.fieldNames()
-    log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*columns))
+def current_pairs(spark: SparkSession, emitted: str) -> DataFrame:
+    """The latest row emitted for each pair."""
+    log = spark.read.schema(T.StructType([*PAIR_OUTPUT_SCHEMA.fields, _BATCH])).parquet(emitted)
+    latest = F.max_by(F.struct("attempts", "crossed_at"), "batch_id").alias("latest")
+    return log.groupBy(*PAIR_KEYS).agg(latest).select(*PAIR_KEYS, "latest.*")
