@@ -75,13 +75,10 @@ def test_monthly_flows_and_hotspots_between_daily_max_and_sum(spark):
     assert bad.count() == 0
 
 
-def test_calendar_grid_is_bounded(spark, monkeypatch):
+def test_every_period_has_every_province(spark):
     from wifilens.operators import usage as U
     provinces = spark.createDataFrame([(1,), (2,)], "prov_id int")
     days = spark.createDataFrame([("2024-01-01",), ("2024-01-02",), ("2024-01-02",), ("2024-01-03",)],
                                  "d string").select(F.to_date("d").alias("odate"))
-    monkeypatch.setattr(U, "CALENDAR_ROW_BOUND", 3)
     assert U.periods_by_province(days, provinces).count() == 6
-    monkeypatch.setattr(U, "CALENDAR_ROW_BOUND", 2)
-    with pytest.raises(ValueError):
-        U.periods_by_province(days, provinces)
+    assert U.periods_by_province(days.limit(0), provinces).count() == 0

@@ -131,13 +131,19 @@ _CHALLENGE_MESSAGES = (C.MSG_CHA_CONNECTED, C.MSG_CHA_REJECTED, C.MSG_CHA_BLOCKE
                        C.MSG_AC_TIMEOUT, C.MSG_ACNAME, C.MSG_DUP_IP_USER)
 
 
+def _no_controller_found() -> F.Column:
+    return (F.col("detail_info") == F.lit(C.MSG_OTHER)) & (F.col("err_type") == F.lit("AC_ERROR"))
+
+
+def _challenge_failed() -> F.Column:
+    return F.col("detail_info").isin(*_CHALLENGE_MESSAGES) | _no_controller_found()
+
+
 def challenge_errors_by_controller(normal: DataFrame, controllers: DataFrame) -> DataFrame:
     """Challenge-stage failures per day, province, reason text and controller."""
-    detail = F.col("detail_info")
-    is_other = (detail == F.lit(C.MSG_OTHER)) & (F.col("err_type") == F.lit("AC_ERROR"))
-    rows = normal.filter(detail.isin(*_CHALLENGE_MESSAGES) | is_other).select(
+    rows = normal.filter(_challenge_failed()).select(
         "odate", "ac_ip",
-        F.when(is_other, F.lit(C.MSG_NO_ACIP_FOUND)).otherwise(detail).alias("err_reason"))
+        F.when(_no_controller_found(), F.lit(C.MSG_NO_ACIP_FOUND)).otherwise(F.col("detail_info")).alias("err_reason"))
     rows = controller_lookup(rows, controllers)
     return (rows.groupBy("odate", "prov_id", "err_reason", F.col("ac_ip").alias("nas_ip"))
             .agg(F.count("*").alias("err_num")))
@@ -233,7 +239,7 @@ def radius_errors(normal: DataFrame, radius: DataFrame, segments: DataFrame) ->
         *[F.sum(c).cast("long").alias(c) for c in RADIUS_CAUSE_COLUMNS])
 
 
-def controller_health(classified: DataFrame, challenge_by_controller: DataFrame, radius_causes: DataFrame,
+def controller_health(classified: DataFrame, radius_causes: DataFrame,
                       usage: DataFrame, controllers: DataFrame) -> DataFrame:
     """Per day and controller address: load, failures at each stage, and sessions carried.
 
@@ -252,19 +258,20 @@ def controller_health(classified: DataFrame, challenge_by_controller: DataFrame,
         F.count_if(cls.isin(*SCAN_TYPES)).alias("attack_attempts"),
         F.count_if(cls == F.lit(CLASS_NORMAL)).alias("normal_attempts"),
         F.count_if((cls == F.lit(CLASS_NORMAL)) & (F.col("detail_info") == F.lit(C.MSG_SUCCESS)))
-        .alias("normal_successes"))
-    challenge = (challenge_by_controller.groupBy("odate", F.col("nas_ip").alias("ac_ip"))
-                 .agg(F.sum("err_num").alias("challenge_errors")))
+        .alias("normal_successes"),
+        F.count_if((cls == F.lit(CLASS_NORMAL)) & _challenge_failed()).alias("_challenge_errors"))
     rejects = radius_causes.select(*keys, sum((F.col(c) for c in RADIUS_CAUSE_COLUMNS), F.lit(0))
                                    .alias("radius_rejects"))
     sessions = (usage.groupBy("odate", F.col("nas_ip").alias("ac_ip"))
                 .agg(F.count("*").alias("sessions"), F.count_distinct("user_name").alias("session_users"),
                      F.sum("wlan_time").alias("online_time")))
     joined = logins
-    for part in (challenge, rejects, sessions):
+    for part in (rejects, sessions):
         joined = joined.join(part, keys, "full")
     home = live_controllers(controllers).groupBy("ac_ip").agg(F.min("prov_id").alias("prov_id"))
     joined = joined.join(bounded_broadcast(home, "controllers"), "ac_ip", "left")
+    # Counted before the controller lookup, so that one listed twice doesn't count its errors twice.
+    joined = joined.withColumn("challenge_errors", F.when(F.col("prov_id").isNotNull(), F.col("_challenge_errors")))
     counts = ("attempts", "attack_attempts", "normal_attempts", "normal_successes", "challenge_errors",
               "radius_rejects", "sessions", "session_users", "online_time")
     out = joined.select("odate", "prov_id", "ac_ip",

@@ -31,15 +31,9 @@ def bounded_broadcast(df: DataFrame, dimension: str | None = None,
     return df
 
 
-_COUNTS: dict[tuple[int, int], int] = {}
-
-
 def _row_count(df: DataFrame) -> int:
-    """Row count of a plan, remembered per session and plan so a dimension is counted once."""
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = df.count()
-    return _COUNTS[key]
+    """The current row count: a table may have grown since it was last joined."""
+    return df.count()
 
 
 def live_rows(dim: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     Ranks are first taken within hash buckets of ``spread_col``; only the best
     ``k`` of each bucket take part in the final per-group ranking.
     """
-    bucket = F.abs(F.hash(spread_col)) % TOP_K_BUCKETS
+    bucket = F.pmod(F.hash(spread_col), F.lit(TOP_K_BUCKETS))
     local = (df.withColumn("_b", bucket)
              .withColumn("_r", F.row_number().over(Window.partitionBy(*groups, "_b").orderBy(*order)))
              .filter(F.col("_r") <= k).drop("_b", "_r"))

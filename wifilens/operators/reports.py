@@ -32,14 +32,19 @@ SEARCH_COLUMNS = ("odate", "date_time", "user_name", "user_ip", "ac_ip", "op_typ
                   "detail_info", "user_agent")
 
 
+def _wall_clock(at: dt.datetime) -> Column:
+    """The time as written, whatever zone the driver or the session is in."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def search_logs(portal: DataFrame, account: str, start: dt.datetime | None = None,
                 end: dt.datetime | None = None, page: int = 1, page_size: int = 50) -> DataFrame:
     """One page of an account's portal events in ``[start, end)``, in time order."""
     rows = portal.filter(F.col("user_name") == F.lit(account))
     if start is not None:
-        rows = rows.filter(F.col("date_time") >= F.lit(start))
+        rows = rows.filter(F.col("date_time") >= _wall_clock(start))
     if end is not None:
-        rows = rows.filter(F.col("date_time") < F.lit(end))
+        rows = rows.filter(F.col("date_time") < _wall_clock(end))
     order = [F.col("date_time").asc_nulls_last()] + [F.col(c).asc_nulls_last()
                                                     for c in SEARCH_COLUMNS if c != "date_time"]
     first = (page - 1) * page_size

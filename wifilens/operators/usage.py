@@ -16,8 +16,8 @@ from .dims import bounded_broadcast
 from .ranking import HOT_KEY_ROWS, row_number_by_key
 from .traffic import month_of
 
-# Upper bound on the number of report days or months broadcast as a calendar.
-CALENDAR_ROW_BOUND = 100_000
+# Months that are broadcast; a longer history is joined by shuffling.
+MONTH_BROADCAST_ROWS = 100_000
 
 U1_KEYS = ("node_id", "bms_node_id", "acip", "user_type", "login_type")
 # stat_type -> grouping keys of the active-user report; 99 carries the volumes.
@@ -147,20 +147,13 @@ HOTSPOT_COLUMNS = ("pub_ac_num", "pub_hotspot_num", "edu_ac_num", "edu_hotspot_n
 
 
 def periods_by_province(periods: DataFrame, provinces: DataFrame, period_col: str = "odate") -> DataFrame:
-    """Every province for every period: each province row carries the list of periods.
+    """Every province for every period: each period carries the list of provinces.
 
-    The period list is a calendar (days or months present in the data) and is
-    small; it is gathered once and attached as a literal array.  At most
-    ``CALENDAR_ROW_BOUND + 1`` rows ever reach the driver: a longer calendar is
-    refused rather than gathered.
+    Periods stay a DataFrame, however many there are.  The provinces are a dimension of a few dozen rows.
     """
-    rows = periods.select(period_col).distinct().limit(CALENDAR_ROW_BOUND + 1).collect()
-    if len(rows) > CALENDAR_ROW_BOUND:
-        raise ValueError(f"more than {CALENDAR_ROW_BOUND} report periods; run the report per period range")
-    values = sorted(r[0] for r in rows)
-    return provinces.select(F.explode(F.array(*[F.lit(v) for v in values]) if values
-                                      else F.array().cast("array<date>")).alias(period_col),
-                            "prov_id")
+    codes = [row.prov_id for row in provinces.select("prov_id").toLocalIterator()]
+    listed = F.array(*[F.lit(c) for c in codes]).cast("array<int>")
+    return periods.select(period_col).distinct().select(period_col, F.explode(listed).alias("prov_id"))
 
 
 def hotspot_usage(usage: DataFrame, provinces: DataFrame, period: str = "month") -> DataFrame:
@@ -254,7 +247,8 @@ def usage_bands(usage: DataFrame, edges: dict[str, tuple[int, ...]] | None = Non
     band_rows = [F.struct(F.lit(m).alias("measure"), F.lit(lo).cast("long").alias("band_low"),
                           F.lit(b[i + 1] if i + 1 < len(b) else None).cast("long").alias("band_high"))
                  for m, b in edges.items() for i, lo in enumerate(b)]
-    grid = (per_user.select("odate").distinct().select("odate", F.explode(F.array(*band_rows)).alias("_b"))
+    months = usage.select(month_of().alias("odate")).distinct()      # a month of unnamed sessions has bands too
+    grid = (months.select("odate", F.explode(F.array(*band_rows)).alias("_b"))
             .select("odate", "_b.measure", "_b.band_low", "_b.band_high"))
     return (grid.join(counts, ["odate", "measure", "band_low"], "left")
             .select("odate", "measure", "band_low", "band_high",
@@ -305,7 +299,7 @@ def subscriptions_by_plan(subs: DataFrame, packages: DataFrame, provinces: DataF
     name first so a name with many rows multiplies counts, not rows.
     """
     days = report_days.select("odate", month_of().alias("month")).distinct()
-    months = bounded_broadcast(days.select("month").distinct(), max_rows=CALENDAR_ROW_BOUND)
+    months = bounded_broadcast(days.select("month").distinct(), max_rows=MONTH_BROADCAST_ROWS)
     created = F.to_date("bms_create_time")
     status_ok = F.col("bms_subscription_status") == ACTIVE_STATUS
     time_rows = (subs.filter((F.col("bms_node_id") != 0) & F.col("bms_create_time").isNotNull())

@@ -92,6 +92,9 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     feeds.check_reject_limits(rejects)
     rejects = rejects.unionByName(loaders.provisioning_rejects(r.provisioning_lines))
     st.day("quarantine_feed_rejects", rejects.withColumn("odate", file_day(F.col("src_file"))), day)
+    midnight = F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    until_midnight = r.portal.filter((F.col("date_time") >= F.lit(day.isoformat()).cast("timestamp_ntz"))
+                                     & (F.col("date_time") <= midnight))       # a day ends with the next one's first second
     r.use(portal=st.day("load_portal_log", r.portal, day),
           radius=st.day("load_radius_log", r.radius, day),
           access_hits=st.day("load_access_log", r.access_hits, day),
@@ -135,7 +138,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
           radius_errors=st.day("radius_errors_day", r.radius_errors, day))
     st.day("top_error_controllers", R.top_error_controllers(r.challenge_by_controller, r.radius_errors), day)
     st.day("controller_health_day", D.controller_health(
-        classified, r.challenge_by_controller, D.radius_causes_by_controller(r.normal, r.radius), r.usage,
+        classified, D.radius_causes_by_controller(r.normal, r.radius), r.usage,
         r.controllers), day)
 
     # Web traffic and conversion.
@@ -149,7 +152,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     st.day("online_ip_count_day", W.online_ip_count_day(r.online), day)
 
     # Funnels.
-    st.day("step_status_day", FN.step_status(r.traffic, FN.pushed_portals(r.portal, r.controllers),
+    st.day("step_status_day", FN.step_status(r.traffic, FN.pushed_portals(until_midnight, r.controllers),
                                              r.normal_outcomes, r.attack_outcomes, r.challenge,
                                              r.auth_errors, r.radius_errors), day)
     st.day("auth_funnel_day", FN.auth_funnel(r.traffic, r.normal_outcomes, r.attack_outcomes,

@@ -76,5 +76,4 @@ def auth_funnel_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def controller_health_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and controller: login load, attack share, failures by stage and sessions carried."""
     r = Reports(spark, data_dir)
-    return D.controller_health(r.classified, r.challenge_by_controller,
-                               D.radius_causes_by_controller(r.normal, r.radius), r.usage, r.controllers)
+    return D.controller_health(r.classified, D.radius_causes_by_controller(r.normal, r.radius), r.usage, r.controllers)

@@ -160,7 +160,7 @@ vals AS (
 SELECT m.month AS odate, b.measure, CAST(b.band_low AS BIGINT) AS band_low, CAST(b.band_high AS BIGINT) AS band_high,
   CAST((SELECT count(*) FROM vals x WHERE x.month = m.month AND x.measure = b.measure AND x.v >= b.band_low
         AND (b.band_high IS NULL OR x.v < b.band_high)) AS BIGINT) AS users
-FROM (SELECT DISTINCT month FROM pu) m, bands b"""
+FROM (SELECT DISTINCT month FROM uk) m, bands b"""
 
 _TERMINAL_BASE = f"""WITH {PORTAL_CTES}, {USAGE_CTES},
 succ AS (

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # "an escaped delimiter" while a line is split.
 _ESC_MARK = "\ue000"
 _DELIM_MARK = "\ue001"
+# Such characters in the line itself are spelled out with a third one meanwhile.
+_SPELLED = [("\ue002", "\ue0022"), (_ESC_MARK, "\ue0020"), (_DELIM_MARK, "\ue0021")]
 REPLACEMENT_CHAR = "\ufffd"
 
 
@@ -50,6 +52,8 @@ def _marked(text: str, escape: str) -> str:
 
 
 def _raw_parts(line: Column, spec: FeedSpec) -> Column:
+    for own, spelled in _SPELLED:
+        line = F.replace(line, F.lit(own), F.lit(spelled))
     tagged = F.regexp_replace(line, re.escape(spec.escape) + r"([\s\S])", _ESC_MARK + "$1")
     protected = F.replace(tagged, F.lit(_ESC_MARK + spec.delimiter), F.lit(_DELIM_MARK))
     return F.split(protected, re.escape(spec.delimiter), -1)
@@ -61,6 +65,8 @@ def _unescape_fields(parts: Column, spec: FeedSpec) -> Column:
     def one(x: Column) -> Column:
         text = F.replace(F.replace(x, F.lit(_DELIM_MARK), F.lit(spec.delimiter)),
                          F.lit(_ESC_MARK), F.lit(""))
+        for own, spelled in reversed(_SPELLED):
+            text = F.replace(text, F.lit(spelled), F.lit(own))
         return F.when(x == F.lit(null_form), F.lit(None).cast("string")).otherwise(text)
 
     return F.transform(parts, one)
