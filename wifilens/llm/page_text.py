@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifilens.llm.common import table
+from wifilens.llm.common import store, table
 from wifilens.llm.page_tree import Node, align, content_slot, leaves, parse_page
 
 
@@ -55,8 +55,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host.alias("host"), F.xxhash64(html_col).alias("mark"))
     pick = F.struct("mark", "html")
-    samples = (rows.where("host <> '' and html is not null").groupBy("host")
-               .agg(F.min(pick).alias("low"), F.max(pick).alias("high")))
+    # Stored, so that the join below has a shuffle of its own, in which Spark can split a host with many pages.
+    samples = store(rows.where("host <> '' and html is not null").groupBy("host")
+                    .agg(F.min(pick).alias("low"), F.max(pick).alias("high")), "page-samples")
     other = F.when(F.col("mark") != F.col("low.mark"), F.col("low.html")).when(
         F.col("mark") != F.col("high.mark"), F.col("high.html"))
     kinds = ", ".join(f"{name} {pages.schema[c].dataType.simpleString()}" for name, c in (("page_id", id_col), ("url", url_col)))
