@@ -22,6 +22,7 @@ DIMENSIONS = 1024
 LETTERS = 4093          # rows of the table of letter vectors; 0 stands for what parts words
 PER_LANGUAGE = 1500     # training texts of one language at most, chosen by a hash of their id
 UNKNOWN = "und"
+_PAIRS = 1024           # letter pairs worked on at once
 _PIECE = 1 << 20        # characters worked on at once
 
 
@@ -65,11 +66,18 @@ class Profiler:
         codes, counts = self.groups(text or "")
         if not len(codes):
             return None
+        # Groups that share their first two letters share those letters' product: their third letters are summed first.
+        pairs, starts = np.unique(codes >> 12, return_index=True)
+        letters, third = np.unique(codes & 4095, return_inverse=True)
         total = np.zeros(DIMENSIONS, np.float32)
-        for at in range(0, len(codes), 4096):
-            c = codes[at:at + 4096]
-            bound = self.first[c >> 24] * self.second[(c >> 12) & 4095] * self.third[c & 4095]
-            total += counts[at:at + 4096].astype(np.float32) @ bound.astype(np.float32)
+        for at in range(0, len(pairs), _PAIRS):
+            some, first = pairs[at:at + _PAIRS], starts[at]
+            last = starts[at + _PAIRS] if at + _PAIRS < len(pairs) else len(codes)
+            row = np.repeat(np.arange(len(some)), np.diff([*starts[at:at + len(some)], last]))
+            table = np.zeros((len(some), len(letters)), np.float32)
+            table[row, third[first:last]] = counts[first:last]
+            bound = self.first[some >> 12] * self.second[some & 4095]
+            total += np.einsum("pd,pd->d", table @ self.third[letters].astype(np.float32), bound.astype(np.float32))
         length = np.linalg.norm(total)
         return total / length if length else None
 
