@@ -8,8 +8,9 @@ import time
 from pyspark.sql import functions as F
 
 from wifilens.operators import dims, ranking, usage
-from wifilens.operators.reports import SEARCH_COLUMNS, search_logs
+from wifilens.operators.reports import search_logs
 from wifilens.sources import feeds
+from wifilens.sources.loaders import PORTAL_COLUMNS
 
 
 def test_a_month_without_named_accounts_has_bands(spark):
@@ -20,7 +21,7 @@ def test_a_month_without_named_accounts_has_bands(spark):
 
 
 def test_search_bounds_do_not_depend_on_the_time_zone(spark, monkeypatch):
-    row = {c: "x" for c in SEARCH_COLUMNS}
+    row = {c: "x" for c in PORTAL_COLUMNS}
     log = spark.createDataFrame([tuple(row.values())], list(row)).withColumn(
         "date_time", F.lit("2024-02-01 00:00:00").cast("timestamp_ntz"))
     monkeypatch.setenv("TZ", "Asia/Shanghai")

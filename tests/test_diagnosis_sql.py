@@ -23,6 +23,8 @@ CASES = [
     (diagnosis.cookie_conflicts_day, diagnosis_sql.COOKIE_CONFLICTS_DAY),
     (diagnosis.auth_errors_day, diagnosis_sql.AUTH_ERRORS_DAY),
     (diagnosis.radius_errors_day, diagnosis_sql.RADIUS_ERRORS_DAY),
+    (diagnosis.failure_shift_day, diagnosis_sql.FAILURE_SHIFT_DAY),
+    (diagnosis.controller_lookup_gaps, diagnosis_sql.CONTROLLER_LOOKUP_GAPS),
 ]
 
 

@@ -25,6 +25,8 @@ CASES = [
     (usage.terminal_usage_day, usage_sql.TERMINAL_USAGE_DAY),
     (usage.terminal_usage_month, usage_sql.TERMINAL_USAGE_MONTH),
     (usage.subscriptions_by_plan_day, usage_sql.SUBSCRIPTIONS_BY_PLAN_DAY),
+    (usage.plan_usage_month, usage_sql.PLAN_USAGE_MONTH),
+    (usage.peak_sessions_day, usage_sql.PEAK_SESSIONS_DAY),
 ]
 
 

@@ -8,7 +8,7 @@ multiplies rows inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
@@ -279,3 +279,20 @@ def controller_health(classified: DataFrame, radius_causes: DataFrame,
     failed = F.col("normal_attempts") - F.col("normal_successes")
     return out.withColumn("normal_failure_rate",
                           F.when(F.col("normal_attempts") > 0, failed / F.col("normal_attempts")))
+
+
+def failure_shift(outcomes: DataFrame, days: int = 7) -> DataFrame:
+    """Each failure's share of a province's normal logins per day, beside its share over the ``days`` before.
+
+    ``base_share`` divides the totals of the earlier days; it is null when none of them has logins.
+    """
+    failures = C.FAILURE_COLUMNS + ("other_errors",)
+    daily = outcomes.groupBy("odate", "prov_id").agg(
+        F.sum(F.col("failed_total") + F.col("other_errors") + F.col("success_total")).alias("attempts"),
+        *[F.sum(c).alias(c) for c in failures])
+    long = daily.select("odate", "prov_id", "attempts", F.inline(F.array(
+        *[F.struct(F.lit(c).alias("failure"), F.col(c).alias("failures")) for c in failures])))
+    before = Window.partitionBy("prov_id", "failure").orderBy(F.unix_date("odate")).rangeBetween(-days, -1)
+    return long.select("odate", "prov_id", "failure", "attempts", "failures",
+                       (F.col("failures") / F.col("attempts")).alias("share"),
+                       (F.sum("failures").over(before) / F.sum("attempts").over(before)).alias("base_share"))

@@ -28,29 +28,25 @@ def top_error_controllers(by_controller: DataFrame, radius_err: DataFrame, k: in
     return ranked.select("odate", "reason", "rank", "prov_id", "nas_ip", "err_num")
 
 
-SEARCH_COLUMNS = ("odate", "date_time", "user_name", "user_ip", "ac_ip", "op_type", "stype", "err_type",
-                  "detail_info", "user_agent")
-
-
 def _wall_clock(at: dt.datetime) -> Column:
     """The time as written, whatever zone the driver or the session is in."""
     return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def search_logs(portal: DataFrame, account: str, start: dt.datetime | None = None,
-                end: dt.datetime | None = None, page: int = 1, page_size: int = 50) -> DataFrame:
-    """One page of an account's portal events in ``[start, end)``, in time order."""
-    rows = portal.filter(F.col("user_name") == F.lit(account))
+def search_logs(log: DataFrame, account: str | None, start: dt.datetime | None = None,
+                end: dt.datetime | None = None, page: int = 1, page_size: int = 50,
+                time_col: str = "date_time") -> DataFrame:
+    """One page of an account's rows of a log in ``[start, end)``, by time and then by the other columns."""
+    rows = log.filter(F.col("user_name") == F.lit(account))
     if start is not None:
-        rows = rows.filter(F.col("date_time") >= _wall_clock(start))
+        rows = rows.filter(F.col(time_col) >= _wall_clock(start))
     if end is not None:
-        rows = rows.filter(F.col("date_time") < _wall_clock(end))
-    order = [F.col("date_time").asc_nulls_last()] + [F.col(c).asc_nulls_last()
-                                                    for c in SEARCH_COLUMNS if c != "date_time"]
+        rows = rows.filter(F.col(time_col) < _wall_clock(end))
+    order = [F.col(c).asc_nulls_last() for c in [time_col] + [c for c in log.columns if c != time_col]]
     first = (page - 1) * page_size
     window = rows.orderBy(*order).offset(first).limit(page_size)
     numbered = window.withColumn("row_num", F.row_number().over(Window.orderBy(*order)) + F.lit(first))
-    return numbered.select(F.col("row_num").cast("long"), *SEARCH_COLUMNS)
+    return numbered.select(F.col("row_num").cast("long"), *log.columns)
 
 
 def account_timeline(portal: DataFrame, radius: DataFrame, usage: DataFrame, provisioning: DataFrame,

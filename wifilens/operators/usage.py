@@ -345,6 +345,28 @@ def subscriptions_by_plan(subs: DataFrame, packages: DataFrame, provinces: DataF
                       F.coalesce(F.col("new_user_num"), F.lit(0)).cast("long").alias("new_user_num"))
 
 
+def plan_holders(subs: DataFrame, packages: DataFrame) -> DataFrame:
+    """``name, bms_node_id, user_suite_type`` of every plan holder, with the month (``since``) it first counts.
+
+    Names are trimmed; rows without a name or home province are left out.
+    """
+    status_ok = F.col("bms_subscription_status") == ACTIVE_STATUS
+    time_plans = subs.filter(F.col("bms_create_time").isNotNull()).select(
+        F.col("bms_user_name").alias("name"), "bms_node_id",
+        F.when(status_ok, _map_expr(F.col("bms_product_id"), TIME_PLAN_PRODUCTS)).otherwise(F.lit(0))
+        .alias("user_suite_type"), F.trunc("bms_create_time", "month").alias("since"))
+    # One row per name and province, and per name and plan, before they meet.
+    homes = (subs.filter(F.col("bms_product_id") != EXCLUDED_DATA_PRODUCT)
+             .select(F.col("bms_user_name").alias("name"), "bms_node_id").distinct())
+    bought = (packages.filter(F.col("time_stamp").isNotNull())
+              .groupBy(F.col("bms_user_name").alias("name"),
+                       _map_expr(F.col("package_name"), DATA_PLAN_PACKAGES).alias("user_suite_type"))
+              .agg(F.trunc(F.min("time_stamp"), "month").alias("since")))
+    rows = time_plans.unionByName(homes.join(bought, "name")).withColumn("name", F.trim("name"))
+    return (rows.filter((F.col("name") != "") & (F.col("bms_node_id") != 0))
+            .groupBy("name", "bms_node_id", "user_suite_type").agg(F.min("since").alias("since")))
+
+
 def provisioning_outcomes(provisioning: DataFrame) -> DataFrame:
     """Per day, business code, operation code and user status: transactions, accounts and deal time.
 

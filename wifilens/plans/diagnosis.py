@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions import classify as C
+from ..operators import attacks as A
+from ..operators import capacity as CP
 from ..operators import diagnosis as D
 from ..operators import funnel as FN
 from .inputs import Reports
@@ -77,3 +80,15 @@ def controller_health_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and controller: login load, attack share, failures by stage and sessions carried."""
     r = Reports(spark, data_dir)
     return D.controller_health(r.classified, D.radius_causes_by_controller(r.normal, r.radius), r.usage, r.controllers)
+
+
+def failure_shift_day(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Login failures whose share moved against the week before, per province: outbreaks stand out."""
+    return D.failure_shift(Reports(spark, data_dir).normal_outcomes, days)
+
+
+def controller_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Controllers whose traffic province reports drop or count twice, for want of exactly one live registration."""
+    r = Reports(spark, data_dir)
+    attempts = A.login_attempts(r.portal_prefiltered(C.LOGIN_ATTEMPT_OP))
+    return CP.controller_lookup_gaps(attempts, r.radius, r.usage, r.controllers)

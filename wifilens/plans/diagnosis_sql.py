@@ -4,7 +4,7 @@ Each constant is a complete query over the input tables registered as views
 under their own names; the test suite compares them with ``diagnosis.py``.
 """
 
-from .portal_sql import IPV4_RE, PORTAL_CTES
+from .portal_sql import IPV4_RE, NORMAL_OUTCOMES_DAY, OUTCOME_SQL, PORTAL_CTES
 
 # Split raw feed lines: escape tagging with private-use characters, split on
 # the delimiter, then restore escaped text and apply the null marker.
@@ -190,3 +190,38 @@ SELECT odate, prov_id, connected_num, blocked_num, bas_err_num FROM auth_err"""
 
 RADIUS_ERRORS_DAY = f"""{ALL_CTES}
 SELECT odate, prov_id, ac_ip, limit3, wrong_pwd, dns_not_found, eap_timeout FROM rad_err"""
+
+
+_FAILURES = [c for c, _ in OUTCOME_SQL[:-1]] + ["other_errors"]
+
+FAILURE_SHIFT_DAY = f"""WITH
+totals AS (
+  SELECT odate, prov_id, sum(failed_total + other_errors + success_total) AS attempts,
+         {", ".join(f"sum({c}) AS {c}" for c in _FAILURES)}
+  FROM ({NORMAL_OUTCOMES_DAY}) GROUP BY ALL
+),
+shares AS (UNPIVOT totals ON {", ".join(_FAILURES)} INTO NAME failure VALUE failures)
+SELECT a.odate, a.prov_id, a.failure, CAST(a.attempts AS BIGINT) AS attempts, CAST(a.failures AS BIGINT) AS failures,
+       a.failures / a.attempts AS share, sum(b.failures) / sum(b.attempts) AS base_share
+FROM shares a LEFT JOIN shares b ON b.prov_id = a.prov_id AND b.failure = a.failure
+ AND b.odate < a.odate AND b.odate >= a.odate - 7
+GROUP BY ALL"""
+
+CONTROLLER_LOOKUP_GAPS = f"""WITH {PORTAL_CTES}, {RADIUS_CTES},
+seen AS (
+  SELECT ac_ip, date_time AS moment, 'login' AS source, NULL AS node_id FROM attempts
+  UNION ALL SELECT nas_ip, date_time, 'radius', NULL FROM radius
+  UNION ALL SELECT trim(nas_ip), start_time, 'session', node_id FROM usage_records
+  WHERE node_id IS NOT NULL AND bms_node_id IS NOT NULL AND time_stamp IS NOT NULL
+),
+homes AS (
+  SELECT ac_ip, node_id FROM seen WHERE source = 'session' GROUP BY ac_ip, node_id
+  QUALIFY row_number() OVER (PARTITION BY ac_ip ORDER BY count(*) DESC, node_id) = 1
+)
+SELECT s.ac_ip, (SELECT count(*) FROM controllers c WHERE c.ac_ip = s.ac_ip AND c.state = 'live') AS live_entries,
+       (SELECT count(*) FROM controllers c WHERE c.ac_ip = s.ac_ip AND c.state = 'pending') AS pending_entries,
+       count(*) FILTER (WHERE source = 'login') AS login_attempts,
+       count(*) FILTER (WHERE source = 'radius') AS radius_requests, count(*) FILTER (WHERE source = 'session') AS sessions,
+       min(moment) AS first_seen, max(moment) AS last_seen, any_value(h.node_id) AS prov_id
+FROM seen s LEFT JOIN homes h ON h.ac_ip = s.ac_ip
+WHERE regexp_full_match(s.ac_ip, '{IPV4_RE}') GROUP BY s.ac_ip HAVING live_entries <> 1"""

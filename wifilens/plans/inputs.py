@@ -131,7 +131,7 @@ class Inputs:
         return self.table("raw_lines")
 
     def feed_fields(self, feed: str, keep_line: bool = False) -> DataFrame:
-        split = feeds.split_feed(self.raw_lines.filter(F.col("feed") == feed), feeds.FEEDS[feed])
+        split = feeds.split_feeds(self.raw_lines, {feed: feeds.FEEDS[feed]})
         split = split.filter(F.col("reason").isNull())
         cols = ["feed", "src_file", "line_no", "fields"] + (["line"] if keep_line else [])
         return split.select(*cols)

@@ -18,9 +18,9 @@ def top_error_controllers(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return R.top_error_controllers(r.challenge_by_controller, r.radius_errors, k)
 
 
-def most_active_account(portal: DataFrame) -> str | None:
-    """The account name with the most portal events (ties by name); one aggregate row reaches the driver."""
-    top = (portal.filter(F.col("user_name").isNotNull()).groupBy("user_name").agg(F.count("*").alias("n"))
+def most_active_account(log: DataFrame) -> str | None:
+    """The account name with the most rows in a log (ties by name); one aggregate row reaches the driver."""
+    top = (log.filter(F.col("user_name").isNotNull()).groupBy("user_name").agg(F.count("*").alias("n"))
            .orderBy(F.col("n").desc(), F.col("user_name")).limit(1).collect())
     return top[0]["user_name"] if top else None
 
@@ -34,6 +34,19 @@ def search_logs(spark: SparkSession, data_dir: str, account: str | None = None,
     return R.search_logs(r.portal, account, start, end, page, page_size)
 
 
+# Logs that can be searched by account beside the portal log, with the column that holds an event's time.
+SERVICE_LOG_TIMES = {"usage": "start_time", "radius": "date_time", "provisioning": "log_time"}
+
+
+def search_service_logs(spark: SparkSession, data_dir: str, log: str = "usage", account: str | None = None,
+                        start: dt.datetime | None = None, end: dt.datetime | None = None,
+                        page: int = 1, page_size: int = 50) -> DataFrame:
+    """One page of an account's sessions, RADIUS requests or provisioning records (default: the most active account)."""
+    rows = getattr(Reports(spark, data_dir), log)
+    account = account if account is not None else most_active_account(rows)
+    return R.search_logs(rows, account, start, end, page, page_size, SERVICE_LOG_TIMES[log])
+
+
 def account_timeline(spark: SparkSession, data_dir: str, account: str | None = None) -> DataFrame:
     """One account's merged history; the account defaults to the most active portal account."""
     r = Reports(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import capacity as CP
 from ..operators import usage as U
 from .inputs import Reports
 
@@ -93,3 +94,14 @@ def approx_active_users_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_usage_quantiles_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.approx_usage_quantiles(Reports(spark, data_dir).usage)
+
+
+def plan_usage_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plans are used or idle: subscribers, active users, online time and traffic per month and province."""
+    r = Reports(spark, data_dir)
+    return CP.plan_usage(r.subscriptions, r.packages, r.usage)
+
+
+def peak_sessions_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest number of sessions online at once per day, for each controller and province."""
+    return CP.peak_sessions(Reports(spark, data_dir).usage)

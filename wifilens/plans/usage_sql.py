@@ -240,3 +240,46 @@ br AS (
 SELECT days.d AS odate, pr.prov_id AS bms_node_id, CAST(br.plan AS INTEGER) AS user_suite_type,
        CAST(coalesce(br.user_num, 0) AS BIGINT) AS user_num, CAST(coalesce(br.new_user_num, 0) AS BIGINT) AS new_user_num
 FROM days CROSS JOIN provinces pr LEFT JOIN br ON br.d = days.d AND br.prov = pr.prov_id"""
+
+
+PLAN_USAGE_MONTH = f"""WITH {USAGE_CTES},
+months AS (SELECT DISTINCT month, CAST(month + INTERVAL 1 MONTH AS TIMESTAMP) AS c FROM uk),
+holders AS (
+  SELECT DISTINCT month, trim(name) AS name, bms_node_id, user_suite_type FROM (
+    SELECT m.month, s.bms_user_name AS name, s.bms_node_id,
+      CASE WHEN s.bms_subscription_status = 0 THEN CASE
+        WHEN s.bms_product_id = 22 THEN 1 WHEN s.bms_product_id = 81 THEN 2 WHEN s.bms_product_id = 82 THEN 3
+        WHEN s.bms_product_id = 83 THEN 4 WHEN s.bms_product_id IN (16, 19) THEN 5 WHEN s.bms_product_id IN (17, 20) THEN 6
+        WHEN s.bms_product_id IN (18, 21) THEN 7 WHEN s.bms_product_id = 84 THEN 8 WHEN s.bms_product_id IN (33, 40) THEN 12
+        WHEN s.bms_product_id IN (34, 41) THEN 13 WHEN s.bms_product_id IN (35, 42) THEN 14 ELSE 0 END ELSE 0 END AS user_suite_type
+    FROM months m JOIN subscriptions s ON s.bms_create_time < m.c
+    UNION ALL
+    SELECT m.month, s.bms_user_name, s.bms_node_id,
+      CASE p.package_name WHEN '10元自动认证套餐' THEN 9 WHEN '20元自动认证套餐' THEN 10 WHEN '包月1G' THEN 10
+                          WHEN '50元自动认证套餐' THEN 11 ELSE 0 END
+    FROM months m JOIN wlan_packages p ON p.time_stamp < m.c AND p.package_code IN ('00011', '00012', '00013')
+    JOIN subscriptions s ON s.bms_user_name = p.bms_user_name AND s.bms_product_id <> 32
+  ) WHERE trim(name) <> '' AND bms_node_id <> 0
+),
+online AS (SELECT month, user_name AS name, sum(wlan_time) AS t, sum(octets) AS o FROM uk GROUP BY ALL)
+SELECT h.month, h.bms_node_id, CAST(h.user_suite_type AS INTEGER) AS user_suite_type, count(*) AS subscribers,
+       count(o.name) AS active_users, CAST(coalesce(sum(o.t), 0) AS BIGINT) AS wlan_time,
+       CAST(coalesce(sum(o.o), 0) AS BIGINT) AS in_out_octets
+FROM holders h LEFT JOIN online o ON o.month = h.month AND o.name = h.name GROUP BY ALL"""
+
+# A session that is online at a moment began by then and has not ended; a peak is reached when one starts or at midnight.
+PEAK_SESSIONS_DAY = f"""WITH {USAGE_CTES},
+s AS (SELECT node_id, nas_ip, start_time, stop_time FROM (SELECT DISTINCT * FROM u) WHERE stop_time > start_time),
+places AS (SELECT *, nas_ip AS place FROM s UNION ALL SELECT *, NULL FROM s),
+days AS (SELECT DISTINCT CAST(start_time AS DATE) AS odate, node_id, place FROM places),
+moments AS (
+  SELECT DISTINCT CAST(start_time AS DATE) AS odate, node_id, place, start_time AS moment FROM places
+  UNION SELECT odate, node_id, place, CAST(odate AS TIMESTAMP) FROM days
+),
+online AS (
+  SELECT m.odate, m.node_id, m.place, m.moment, count(p.start_time) AS n
+  FROM moments m LEFT JOIN places p ON p.node_id = m.node_id AND p.place IS NOT DISTINCT FROM m.place
+   AND p.start_time <= m.moment AND p.stop_time > m.moment GROUP BY ALL
+)
+SELECT odate, node_id, place AS nas_ip, n AS peak_sessions, moment AS peak_at FROM online
+QUALIFY row_number() OVER (PARTITION BY odate, node_id, place ORDER BY n DESC, moment) = 1"""

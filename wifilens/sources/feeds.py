@@ -37,12 +37,17 @@ class FeedSpec:
     reject_limit: int
 
 
-# Layouts of the four line feeds: delimiter, escape, null marker, field count.
+# Layouts of the feeds: delimiter, escape, null marker, field count, fill missing fields, reject limit.
 FEEDS: dict[str, FeedSpec] = {
     "access": FeedSpec("access", "]", "@", "@", 2, False, 1_000_000_000),
     "radius": FeedSpec("radius", "[", "\\", " ", 3, False, 200_000_000),
     "cboss": FeedSpec("cboss", "{", "\\", "\\N", 21, True, 200_000_000),
     "cboss_do": FeedSpec("cboss_do", "{", "\\", "\\N", 20, True, 200_000_000),
+    "monitor": FeedSpec("monitor", " ", "\\", "--", 18, False, 200_000_000),
+    "usage": FeedSpec("usage", "|", "\\", " ", 59, False, 200_000_000),
+    "subscription": FeedSpec("subscription", "|", "\\", " ", 33, False, 200_000_000),
+    "package": FeedSpec("package", "|", "\\", " ", 8, False, 200_000_000),
+    "cookie": FeedSpec("cookie", "|", "\\", " ", 6, False, 200_000_000),
 }
 
 
@@ -72,38 +77,39 @@ def _unescape_fields(parts: Column, spec: FeedSpec) -> Column:
     return F.transform(parts, one)
 
 
-def split_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Lines of one feed with ``fields`` (array) and ``reason`` (null when accepted)."""
-    parts = _raw_parts(F.col("line"), spec)
-    n = F.size(F.col("_parts"))
-    count = F.lit(spec.field_count)
-    too_few = F.lit(False) if spec.pad_short else (n < count)
-    reason = (F.when(F.col("line").contains(REPLACEMENT_CHAR), F.lit("bad_encoding"))
-              .when((n > count) | too_few, F.lit("field_count")))
-    fields = _unescape_fields(F.col("_parts"), spec)
-    if spec.pad_short:
-        pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(count - n, F.lit(0)))
-        fields = F.concat(fields, pad)
-    return (lines.withColumn("_parts", parts)
-            .select("feed", "src_file", "line_no", "line",
-                    F.when(reason.isNull(), fields).alias("fields"),
-                    reason.alias("reason")))
-
+def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
+    """Lines of the given feeds with ``fields`` (array) and ``reason`` (null when accepted).
 
-def _split_all(raw_lines: DataFrame, specs: dict[str, FeedSpec]) -> DataFrame:
-    """Split every feed in one pass; the per-feed rules are chosen per row."""
-    out = None
-    for spec in specs.values():
-        part = split_feed(raw_lines.filter(F.col("feed") == spec.name), spec)
-        out = part if out is None else out.unionByName(part)
-    return out
+    One pass: each line is split by the rules of its own feed.
+    """
+    def by_feed(rule) -> Column:
+        return F.coalesce(*[F.when(F.col("feed") == spec.name, rule(spec)) for spec in specs.values()])
+
+    def reject(spec: FeedSpec) -> Column:
+        n = F.size(F.col("_parts"))
+        wrong = (n > spec.field_count) if spec.pad_short else (n != spec.field_count)
+        return (F.when(F.col("line").contains(REPLACEMENT_CHAR), F.lit("bad_encoding"))
+                .when(wrong, F.lit("field_count")))
+
+    def values(spec: FeedSpec) -> Column:
+        fields = _unescape_fields(F.col("_parts"), spec)
+        if not spec.pad_short:
+            return fields
+        missing = F.greatest(F.lit(spec.field_count) - F.size(F.col("_parts")), F.lit(0))
+        return F.concat(fields, F.array_repeat(F.lit(None).cast("string"), missing))
+
+    return (lines.filter(F.col("feed").isin(*specs))
+            .withColumn("_parts", by_feed(lambda spec: _raw_parts(F.col("line"), spec)))
+            .withColumn("reason", by_feed(reject))
+            .select("feed", "src_file", "line_no", "line",
+                    F.when(F.col("reason").isNull(), by_feed(values)).alias("fields"), "reason"))
 
 
 def read_feed_lines(raw_lines: DataFrame, feeds: list[str] | None = None,
                     specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
     """Accepted lines: ``feed, src_file, line_no, fields`` with the feed's field count."""
     chosen = {k: v for k, v in specs.items() if feeds is None or k in feeds}
-    return (_split_all(raw_lines, chosen).filter(F.col("reason").isNull())
+    return (split_feeds(raw_lines, chosen).filter(F.col("reason").isNull())
             .select("feed", "src_file", "line_no", "fields"))
 
 
@@ -111,7 +117,7 @@ def quarantine_feed_rejects(raw_lines: DataFrame, feeds: list[str] | None = None
                             specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
     """Rejected lines: ``feed, src_file, line_no, raw, reason``."""
     chosen = {k: v for k, v in specs.items() if feeds is None or k in feeds}
-    return (_split_all(raw_lines, chosen).filter(F.col("reason").isNotNull())
+    return (split_feeds(raw_lines, chosen).filter(F.col("reason").isNotNull())
             .select("feed", "src_file", "line_no", F.col("line").alias("raw"), "reason"))
 
 

@@ -1,31 +1,52 @@
 """Read raw log files (any Java charset, GBK included) into the raw line table layout.
 
-Each file is read as one binary value, decoded on the executor and split into
-numbered lines, so the driver never touches file contents.  Decoding before
-splitting matters: a GBK trail byte can equal a delimiter byte.  Undecodable
-bytes become U+FFFD, which sends the line to quarantine.
+Files are split over tasks at line ends, whatever their size, and each line is decoded on its executor before it is
+split into fields: a GBK trail byte can equal a delimiter byte, though never a line feed.  Undecodable bytes become
+U+FFFD, which sends the line to quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Settings that let Spark decode legacy charsets and replace bad bytes.
+# Settings under which an expression decodes legacy charsets and replaces bad bytes.
 CHARSET_CONF = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the expressions built inside; they keep them, the session does not."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    raw = spark.read.option("lineSep", "\n").text(path)
+    with _settings(spark, CHARSET_CONF):
+        text = F.decode(F.col("value").cast("binary"), encoding)
+        return raw.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("src_file"),
+                          F.regexp_replace(text, "\r$", "").alias("line"),
+                          F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_id"))
+
+
 def read_feed_files(spark: SparkSession, path: str, feed: str, encoding: str = "GBK") -> DataFrame:
-    """``feed, src_file, line_no, line`` for every line of the files under ``path`` (a glob)."""
-    if encoding.upper() not in ("UTF-8", "UTF8"):
-        for key, value in CHARSET_CONF.items():
-            spark.conf.set(key, value)
-    files = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), encoding)
-    lines = files.select(F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("src_file"),
-                         F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line"),
-                         F.size(F.split(text, r"\r?\n", -1)).alias("_n"))
-    # A final newline ends the last line; it does not start an empty one.
-    lines = lines.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")))
-    return lines.select(F.lit(feed).alias("feed"), "src_file", (F.col("pos") + 1).cast("long").alias("line_no"),
-                        "line")
+    """``feed, src_file, line_no, line`` for every line of the files under ``path`` (a glob).
+
+    Line numbers come from the line counts of each file's blocks, so a large file is numbered without gathering it.
+    """
+    lines = _lines(spark, path, encoding)
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+              .select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return lines.join(blocks, ["_file", "_block"]).select(
+        F.lit(feed).alias("feed"), "src_file", (F.col("_id") + F.col("_shift") + 1).alias("line_no"), "line")

@@ -67,7 +67,7 @@ def radius_batch_writer(store: str, quarantine: str, late_path: str) -> Callable
     spec = feeds.FEEDS["radius"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = feeds.split_feed(batch.withColumn("feed", F.lit("radius")), spec).persist()
+        split = feeds.split_feeds(batch.withColumn("feed", F.lit("radius")), {spec.name: spec}).persist()
         accepted = split.filter(F.col("reason").isNull())
         typed = loaders.load_radius_log(accepted, keep_source=True)
         sinks.write_part(typed, store, batch_id, "odate")
@@ -85,7 +85,7 @@ def access_batch_writer(pages: DataFrame, partials: str, quarantine: str,
     spec = feeds.FEEDS["access"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = feeds.split_feed(batch.withColumn("feed", F.lit("access")), spec).persist()
+        split = feeds.split_feeds(batch.withColumn("feed", F.lit("access")), {spec.name: spec}).persist()
         accepted = split.filter(F.col("reason").isNull())
         per_file = loaders.load_access_log(accepted, pages, keep=("src_file",)).persist()
         sinks.write_part(per_file, partials, batch_id)
