@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from wifilens.sources import sinks
 from wifilens.operators import maintenance as M
 from wifilens.plans import maintenance, portal, usage
 
@@ -63,3 +64,17 @@ def test_late_rows_are_earlier_days(spark):
     late = maintenance.late_portal_rows(spark, data_dir("sf0.01"))
     assert late.filter(F.col("odate") >= F.col("arrival_day")).count() == 0
     assert late.count() > 0
+
+
+def test_a_corrected_file_leaves_no_old_rows(spark, tmp_path):
+    def rows(*made):
+        return spark.createDataFrame([(f, dt.date(2024, 2, d), n) for f, d, n in made], "src_file string, odate date, n int")
+
+    path = str(tmp_path / "store")
+    first = rows(("a", 1, 1), ("a", 2, 2), ("b", 2, 3))
+    sinks.replace_files(first, path, first.select("src_file").distinct())
+    corrected = rows(("a", 1, 4))
+    stored = sinks.replace_files(corrected, path, corrected.select("src_file"))
+    assert {tuple(r) for r in stored.select("src_file", "n").collect()} == {("a", 4), ("b", 3)}
+    emptied = sinks.replace_files(rows(("a", 1, 1)).limit(0), path, corrected.select("src_file"))
+    assert [tuple(r) for r in emptied.select("src_file", "n").collect()] == [("b", 3)]

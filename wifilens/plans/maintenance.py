@@ -91,8 +91,9 @@ BATCH_COLUMNS = ["src_file"] + list(loaders.PORTAL_COLUMNS)
 
 
 def load_portal_batches(portal_log: DataFrame, path: str) -> None:
-    """Load portal files as intraday batches; each (day, file) slice is overwritten."""
-    sinks.write_batches(loaders.load_portal_log(portal_log, keep_source=True), path)
+    """Load portal files as intraday batches; a file loaded again replaces all of its rows."""
+    sinks.replace_files(loaders.load_portal_log(portal_log, keep_source=True), path,
+                        portal_log.select("src_file").distinct())
 
 
 def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Settings under which an expression decodes legacy charsets and replaces bad bytes.
 CHARSET_CONF = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
+# Where a file's name stands in its path.
+FILE_NAME = r"([^/]+)$"
+
 
 @contextmanager
 def _settings(spark: SparkSession, values: dict[str, str]):
@@ -29,22 +32,23 @@ def _settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, encoding: str, name_pattern: str) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").text(path)
     with _settings(spark, CHARSET_CONF):
         text = F.decode(F.col("value").cast("binary"), encoding)
-        return raw.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("src_file"),
+        return raw.select(F.regexp_extract(F.col("_metadata.file_path"), name_pattern, 1).alias("src_file"),
                           F.regexp_replace(text, "\r$", "").alias("line"),
                           F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
                           F.monotonically_increasing_id().alias("_id"))
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: str, encoding: str = "GBK") -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, feed: str, encoding: str = "GBK",
+                    name_pattern: str = FILE_NAME) -> DataFrame:
     """``feed, src_file, line_no, line`` for every line of the files under ``path`` (a glob).
 
     Line numbers come from the line counts of each file's blocks, so a large file is numbered without gathering it.
     """
-    lines = _lines(spark, path, encoding)
+    lines = _lines(spark, path, encoding, name_pattern)
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
               .select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))

@@ -183,7 +183,7 @@ USAGE_COLUMNS = ("odate", "start_time", "stop_time", "node_id", "bms_node_id", "
 USAGE_TEXT_COLUMNS = ("user_name", "nas_ip", "nas_identifier", "user_domain", "mac_addr")
 
 
-def load_usage(usage_records: DataFrame) -> DataFrame:
+def load_usage(usage_records: DataFrame, keep_source: bool = False) -> DataFrame:
     """Session records keyed by the day of ``time_stamp``.
 
     Rows need a controller, both provinces and a record time; missing online
@@ -199,7 +199,7 @@ def load_usage(usage_records: DataFrame) -> DataFrame:
             cols.append(F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c))
         else:
             cols.append(F.col(c))
-    return df.select(F.to_date("time_stamp").alias("odate"), *cols)
+    return df.select(*(["src_file"] if keep_source else []), F.to_date("time_stamp").alias("odate"), *cols)
 
 
 SUBSCRIPTION_COLUMNS = ("bms_subscription_id", "bms_user_name", "bms_product_id",

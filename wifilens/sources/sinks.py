@@ -7,7 +7,8 @@ slice it owns instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,25 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str = "src_file") -> None:
-    """Store intraday batches, overwriting each (odate, batch) slice the data covers.
+def replace_files(df: DataFrame, path: str, files: DataFrame, by: Sequence[str] = ("odate",)) -> DataFrame:
+    """Store the rows of source files, replacing all that the store holds of ``files`` (a ``src_file`` column).
 
-    Reloading a batch therefore replaces its rows, and a day's partition is
-    created when its first batch arrives.  Rows are first grouped by slice (a
-    slice is at most one source file's rows of one day), so each slice is
-    written as one file instead of one file per task.
+    Returns the stored table.
+
+    The table is partitioned by ``by`` and source file.  A slice that a file no longer has rows for is emptied.  Rows
+    are first grouped by slice, so each is written by few tasks; a large slice is split.
     """
-    (df.repartition("odate", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("odate", batch_col).parquet(path))
+    slices = [*by, "src_file"]
+    spark = df.sparkSession
+    (df.hint("rebalance", *slices).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*slices).parquet(path))
+    stored = spark.read.schema(df.schema).parquet(path)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("folder")
+    stale = (stored.select(*slices, folder).distinct().join(files, "src_file", "left_semi")
+             .join(df.select(*slices).distinct(), slices, "left_anti"))
+    for row in stale.select("folder").distinct().collect():
+        df.drop(*slices).limit(0).write.mode("overwrite").parquet(unquote(row["folder"]))
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_part(df: DataFrame, path: str, batch_id: int, *also_by: str) -> None:
