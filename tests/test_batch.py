@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from wifilens.plans import batch, portal
+from wifilens.plans import batch, portal, traffic
 
 from .conftest import data_dir
 
@@ -28,3 +30,39 @@ def test_monthly_run_builds_month_reports(spark):
     assert {"portal_traffic_month", "active_users_month", "terminal_usage_month", "hotspot_usage_month",
             "new_active_users_month", "page_stats_month", "online_ip_count_month", "roaming_flows_month",
             "attack_trend_month"} <= tables
+
+
+def test_days_gather_in_one_store(spark, tmp_path):
+    folder, store = data_dir("sf0.001"), str(tmp_path / "store")
+    days = [dt.date(2024, 2, 5), dt.date(2024, 2, 6)]
+    for day in days:
+        batch.daily_batch_run(spark, folder, day, store)
+    stored = batch.Store(spark, store).read("load_portal_log")
+    loaded = portal.load_portal_log(spark, folder).filter(F.col("odate").isin(days))
+    assert stored.count() == loaded.count() and stored.select(*loaded.columns).exceptAll(loaded).count() == 0
+
+    no_logs = tmp_path / "dimensions"
+    for name in ("provinces", "controllers"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{no_logs}/{name}.parquet")
+    batch.monthly_batch_run(spark, str(no_logs), days[0], store)
+    counted = spark.read.parquet(f"{store}/online_ip_count_month").agg(F.sum("user_ip_num")).first()[0]
+    online = traffic.online_ips_day(spark, folder).filter(F.col("odate").isin(days) & (F.col("prov_id") != -1))
+    assert counted == online.select("user_ip", "prov_id").distinct().count()
+
+
+def test_store_replaces_and_expires_days(spark, tmp_path):
+    days = [dt.date(2024, 2, d) for d in (5, 6, 7)]
+    rows = spark.createDataFrame([(day, 1) for day in days], "odate date, n int")
+    store = batch.Store(spark, str(tmp_path))
+    for day in [*days, days[1]]:
+        store.day("locate_access_hits", rows, day)
+    store.day("locate_access_hits", rows.limit(0), days[0])
+
+    def kept():
+        return sorted(r["odate"] for r in batch.Store(spark, str(tmp_path)).read("locate_access_hits").collect())
+
+    assert kept() == days[1:]
+    store.expire(dt.date(2024, 2, 8))
+    assert kept() == days[2:]
+    store.expire(dt.date(2024, 2, 7))
+    assert kept() == days[1:]

@@ -61,14 +61,20 @@ RETENTION_POLICIES: dict[str, RetentionPolicy] = {
 }
 
 
+def keep_from(policy: RetentionPolicy, run_day: dt.date) -> dt.date | None:
+    """The first day that a run on ``run_day`` keeps, or None where the policy does not apply that day."""
+    if policy.monthly and run_day.day != 1:
+        return None
+    return run_day - dt.timedelta(days=policy.days)
+
+
 def retention_plan(stored_days: DataFrame, run_day: dt.date,
                    policies: dict[str, RetentionPolicy] = RETENTION_POLICIES) -> DataFrame:
     """Decide for each stored ``(table_name, odate)`` whether a run on ``run_day`` keeps it."""
     kept = F.lit(True)
     for name, pol in policies.items():
-        applies = (not pol.monthly) or run_day.day == 1
-        if applies:
-            cutoff = run_day - dt.timedelta(days=pol.days)
+        cutoff = keep_from(pol, run_day)
+        if cutoff is not None:
             kept = F.when((F.col("table_name") == name) & (F.col("odate") < F.lit(cutoff)), F.lit(False)) \
                 .otherwise(kept)
     return stored_days.select("table_name", "odate", kept.alias("kept"))

@@ -10,6 +10,7 @@ lost executor only repeats the stage it was working on.  Retention runs last.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,69 +29,86 @@ from .inputs import Reports
 from .usage import report_days
 
 
-class _Store:
-    """Day-partitioned tables of one run, each written once per day and read back."""
+class Store:
+    """Day-partitioned tables in one folder, which runs add to and read back.
+
+    Retention is a filter on the day partitions: expired days are no longer read, and the folder's owner may remove
+    their files at any time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.names = spark, root, []
+        self.spark, self.root, self.written = spark, root.rstrip("/"), {}
+        self.first_days: dict[str, dt.date] = {}
+        if sinks.is_stored(spark, self.path("retention")):
+            self.first_days = {r["table_name"]: r["keep_from"] for r in spark.read.parquet(self.path("retention")).collect()}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def day(self, name: str, df: DataFrame, day: dt.date) -> DataFrame:
-        cols = df.columns
+        """Replace one day of a table and return that day's rows."""
         sinks.replace_days(df.filter(F.col("odate") == F.lit(day)), self.path(name), [day])
-        self.names.append(name)
-        return self.read(name, cols).filter(F.col("odate") == F.lit(day))
+        self.written[name] = df.schema
+        return (self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+                .filter(F.col("odate") == F.lit(day)))
 
     def days(self, name: str, df: DataFrame) -> DataFrame:
-        cols = df.columns
+        """Replace the days that ``df`` has rows for and return the table."""
         sinks.replace_days(df, self.path(name))
-        self.names.append(name)
-        return self.read(name, cols)
+        self.written[name] = df.schema
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def whole(self, name: str, df: DataFrame) -> DataFrame:
-        cols = df.columns
         sinks.replace_table(df, self.path(name))
-        return self.spark.read.parquet(self.path(name)).select(*cols)
+        return self.spark.read.parquet(self.path(name)).select(*df.columns)
 
-    def read(self, name: str, cols: list[str]) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).select(*cols)
+    def read(self, name: str) -> DataFrame:
+        """A table without its expired days."""
+        # A table without rows has no file to take a schema from.
+        reader = self.spark.read.schema(self.written[name]) if name in self.written else self.spark.read
+        df = reader.parquet(self.path(name))
+        return df.filter(F.col("odate") >= F.lit(self.first_days[name])) if name in self.first_days else df
 
     def summary(self) -> DataFrame:
-        out = None
-        for name in dict.fromkeys(self.names):
-            part = (self.spark.read.parquet(self.path(name)).groupBy("odate")
-                    .agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "odate", "rows"))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    def drop_days(self, name: str, days: list[dt.date]) -> None:
-        """Remove day partitions of a table this run wrote (retention)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for day in days:
-            p = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/odate={day.isoformat()}")
-            p.getFileSystem(conf).delete(p, True)
+        """Rows per day of the tables that this run wrote."""
+        return reduce(DataFrame.unionByName, [
+            self.read(name).groupBy("odate").agg(F.count("*").alias("rows"))
+            .select(F.lit(name).alias("table_name"), "odate", "rows") for name in self.written])
+
+    def expire(self, day: dt.date) -> None:
+        """Apply the retention policies as of ``day``; running an older day again brings its tables back."""
+        for name, policy in M.RETENTION_POLICIES.items():
+            first = M.keep_from(policy, day)
+            if first is not None:
+                self.first_days[name] = first
+            elif name in self.first_days and self.first_days[name] > day:
+                del self.first_days[name]
+        rows = self.spark.createDataFrame(list(self.first_days.items()), "table_name string, keep_from date")
+        sinks.replace_table(rows.coalesce(1), self.path("retention"))
 
 
 def _last_portal_day(r: Reports) -> dt.date:
     return r.table("portal_log").select(F.max(F.to_date("date_time"))).first()[0]
 
 
-def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = None,
+                    store: str | None = None) -> DataFrame:
     """Run every day job for ``day`` (default: the last day with portal activity).
 
-    Returns the stored tables with their row counts per day.
+    ``store`` is the folder that keeps the days of all runs; a day run again is replaced.  Without it the run gets a
+    folder of its own.  Returns the tables written with their row counts per day.
     """
     r = Reports(spark, data_dir)
     day = day or _last_portal_day(r)
-    st = _Store(spark, new_run_dir(spark, f"daily/{day.isoformat()}"))
+    st = Store(spark, store or new_run_dir(spark, f"daily/{day.isoformat()}"))
 
-    # Load every feed; each table keeps the rows of its own day.
-    rejects = feeds.quarantine_feed_rejects(r.raw_lines)
+    # Load every feed; each table keeps the rows of its own day.  Only lines that can matter to the day are parsed:
+    # rejects count for the day of their file, events for their own day, whatever file brought them.
+    arrived = Reports(spark, data_dir).use(raw_lines=r.raw_lines.filter(file_day(F.col("src_file")) == F.lit(day)))
+    r.use(raw_lines=r.raw_lines.filter(feeds.may_be_of(day)))
+    rejects = feeds.quarantine_feed_rejects(arrived.raw_lines)
     feeds.check_reject_limits(rejects)
-    rejects = rejects.unionByName(loaders.provisioning_rejects(r.provisioning_lines))
+    rejects = rejects.unionByName(loaders.provisioning_rejects(arrived.provisioning_lines))
     st.day("quarantine_feed_rejects", rejects.withColumn("odate", file_day(F.col("src_file"))), day)
     midnight = F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     until_midnight = r.portal.filter((F.col("date_time") >= F.lit(day.isoformat()).cast("timestamp_ntz"))
@@ -168,36 +186,41 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     st.day("subscriptions_by_plan_day",
            U.subscriptions_by_plan(r.subscriptions, r.packages, r.provinces, days), day)
 
-    # Retention last: drop this run's day partitions the policies no longer keep.
-    stored = None
-    for name in M.RETENTION_POLICIES:
-        if name in st.names:
-            part = spark.read.parquet(st.path(name)).select(F.lit(name).alias("table_name"), "odate").distinct()
-            stored = part if stored is None else stored.unionByName(part)
-    if stored is not None:
-        for row in M.retention_plan(stored, day).filter(~F.col("kept")).collect():
-            st.drop_days(row["table_name"], [row["odate"]])
+    st.expire(day)
     return st.summary()
 
 
-def monthly_batch_run(spark: SparkSession, data_dir: str, month: dt.date | None = None) -> DataFrame:
-    """Build the monthly reports of ``month`` (default: the month of the last portal day).
+def _store_month(r: Reports, st: Store, month: dt.date) -> None:
+    """Store the days that the monthly reports of ``month`` read, from the logs."""
+    in_month = F.trunc(F.col("odate"), "month") == F.lit(month)
+    r.use(portal=r.portal.filter(in_month), raw_lines=r.raw_lines.filter(feeds.may_be_of(month, month=True)))
+    r.use(online=st.days("online_ips_day", r.online), located=st.days("locate_access_hits", r.located.filter(in_month)))
+    st.days("visitor_flags_day", r.flags)
+    st.days("portal_traffic_day", r.traffic)
+    st.days("intro_visits_day", r.intro_day)
+    st.days("load_usage_day", r.usage.filter(
+        in_month | (F.trunc(F.col("odate"), "month") == F.lit(_previous_month(month)))))
+    st.days("successful_logins_day", r.successful)
+    st.days("login_classes", r.classified)
 
-    The daily state (visitor flags, online addresses, intro visits, traffic,
-    sessions and successful logins) is stored by day first; the monthly
-    reports read only that stored state.
+
+def monthly_batch_run(spark: SparkSession, data_dir: str, month: dt.date | None = None,
+                      store: str | None = None) -> DataFrame:
+    """Build the monthly reports of ``month`` (default: the month of the last portal day) from stored days.
+
+    ``store`` is the folder that the daily runs filled; no log is read then.  Without it the days are first built
+    from the logs, into a folder of this run.
     """
     r = Reports(spark, data_dir)
     month = (month or _last_portal_day(r)).replace(day=1)
     in_month = F.trunc(F.col("odate"), "month") == F.lit(month)
-    st = _Store(spark, new_run_dir(spark, f"monthly/{month.isoformat()}"))
-    online = st.days("online_ips_day", r.online.filter(in_month))
-    flags = st.days("visitor_flags_day", r.flags.filter(in_month))
-    traffic = st.days("portal_traffic_day", r.traffic.filter(in_month))
-    intro = st.days("intro_visits_day", r.intro_day.filter(in_month))
-    usage = st.days("load_usage_day", r.usage.filter(
-        in_month | (F.trunc(F.col("odate"), "month") == F.lit(_previous_month(month)))))
-    logins = st.days("successful_logins_day", r.successful.filter(in_month))
+    st = Store(spark, store or new_run_dir(spark, f"monthly/{month.isoformat()}"))
+    if store is None:
+        _store_month(r, st, month)
+    online, flags, traffic, intro, logins, classes = (
+        st.read(name).filter(in_month) for name in ("online_ips_day", "visitor_flags_day", "portal_traffic_day",
+                                                    "intro_visits_day", "successful_logins_day", "login_classes"))
+    usage = st.read("load_usage_day").filter(F.col("odate").between(_previous_month(month), F.last_day(F.lit(month))))
     month_usage = usage.filter(in_month)
     st.days("portal_traffic_month", W.portal_traffic_month(traffic, flags))
     intro_month = st.days("intro_visits_month", W.intro_visits_month(intro, online))
@@ -210,7 +233,7 @@ def monthly_batch_run(spark: SparkSession, data_dir: str, month: dt.date | None
     st.days("new_active_users_month", U.new_active_users(usage).filter(in_month))
     st.days("hotspot_usage_month", U.hotspot_usage(month_usage, r.provinces))
     st.days("usage_bands", U.usage_bands(month_usage))
-    st.days("attack_trend_month", A.attack_trend(r.classified.filter(in_month), r.controllers))
+    st.days("attack_trend_month", A.attack_trend(classes, r.controllers))
     return st.summary()
 
 

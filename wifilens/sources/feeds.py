@@ -9,6 +9,7 @@ Python runs per line.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass
 
@@ -121,6 +122,23 @@ def quarantine_feed_rejects(raw_lines: DataFrame, feeds: list[str] | None = None
             .select("feed", "src_file", "line_no", F.col("line").alias("raw"), "reason"))
 
 
+# How each feed's lines write the day of their event, and the month.
+DATE_TEXTS = {"access": ("dd/MMM/yyyy", "/MMM/yyyy"), "radius": ("yyyy/MM/dd", "yyyy/MM/"),
+              "cboss": ("yyyy/MM/dd", "yyyy/MM/"), "cboss_do": ("yyyy-MM-dd", "yyyy-MM-")}
+
+
+def may_be_of(day: dt.date, month: bool = False) -> Column:
+    """Whether a raw line can hold an event of the day (or its month), told before it is parsed.
+
+    Lines with escaped characters always pass, since an escape may stand inside the date.
+    """
+    def of_feed(feed: str) -> Column:
+        written = F.date_format(F.lit(day), DATE_TEXTS[feed][month])
+        return F.upper("line").contains(F.upper(written)) | F.col("line").contains(FEEDS[feed].escape)
+
+    return F.coalesce(*[F.when(F.col("feed") == feed, of_feed(feed)) for feed in DATE_TEXTS])
+
+
 class RejectLimitExceeded(RuntimeError):
     """A feed produced more rejected lines than its limit allows."""
 

@@ -71,6 +71,11 @@ def write_part(df: DataFrame, path: str, batch_id: int, *also_by: str) -> None:
     (writer.partitionBy(*also_by) if also_by else writer).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
