@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def _unescape_fields(parts: Column, spec: FeedSpec) -> Column:
 def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
     """Lines of the given feeds with ``fields`` (array) and ``reason`` (null when accepted).
 
-    One pass: each line is split by the rules of its own feed.
+    Each line is split by the rules of its own feed.
     """
     def by_feed(rule) -> Column:
         return F.coalesce(*[F.when(F.col("feed") == spec.name, rule(spec)) for spec in specs.values()])
@@ -106,19 +107,28 @@ def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFra
                     F.when(F.col("reason").isNull(), by_feed(values)).alias("fields"), "reason"))
 
 
+# Feeds that the raw line table holds.
+LINE_FEEDS = {name: FEEDS[name] for name in ("access", "radius", "cboss", "cboss_do")}
+
+
+def _split_each(lines: DataFrame, specs: dict[str, FeedSpec]) -> DataFrame:
+    """Split feed by feed, which keeps each compiled expression small."""
+    return reduce(DataFrame.unionByName, [split_feeds(lines, {name: spec}) for name, spec in specs.items()])
+
+
 def read_feed_lines(raw_lines: DataFrame, feeds: list[str] | None = None,
-                    specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
+                    specs: dict[str, FeedSpec] = LINE_FEEDS) -> DataFrame:
     """Accepted lines: ``feed, src_file, line_no, fields`` with the feed's field count."""
     chosen = {k: v for k, v in specs.items() if feeds is None or k in feeds}
-    return (split_feeds(raw_lines, chosen).filter(F.col("reason").isNull())
+    return (_split_each(raw_lines, chosen).filter(F.col("reason").isNull())
             .select("feed", "src_file", "line_no", "fields"))
 
 
 def quarantine_feed_rejects(raw_lines: DataFrame, feeds: list[str] | None = None,
-                            specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
+                            specs: dict[str, FeedSpec] = LINE_FEEDS) -> DataFrame:
     """Rejected lines: ``feed, src_file, line_no, raw, reason``."""
     chosen = {k: v for k, v in specs.items() if feeds is None or k in feeds}
-    return (split_feeds(raw_lines, chosen).filter(F.col("reason").isNotNull())
+    return (_split_each(raw_lines, chosen).filter(F.col("reason").isNotNull())
             .select("feed", "src_file", "line_no", F.col("line").alias("raw"), "reason"))
 
 
