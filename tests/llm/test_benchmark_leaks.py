@@ -44,6 +44,19 @@ def test_planted_items(spark):
     assert got == leaks
 
 
+def test_an_item_in_much_of_the_corpus(spark):
+    rng = random.Random(6)
+    lexicon = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(2000)]
+    words = lambda n: " ".join(rng.choice(lexicon) for _ in range(n))
+    item = words(40)
+    spread = f"{words(80)} {item} {words(80)}"
+    docs = [(i, f"{spread} {words(3)}" if i % 3 == 0 else words(200)) for i in range(300)]
+    items = [(1, item), *((i, words(40)) for i in range(2, 20))]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.row_id, r.item_id) for r in found.collect()) == [(i, 1) for i in range(0, 300, 3)]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words here")], "item_id int, text string")

@@ -23,7 +23,6 @@ from wifilens.llm.shingles import NO_WORD, word_hashes
 ITEMS = 1000            # items searched for at once; more are taken in further turns
 RANK = 96               # dimensions of the latent space, and again of the projection
 PASSAGE, STEP = 64, 32  # known words of a passage, and from one to the next
-COMMON = 0.1            # words in a larger share of documents carry no weight
 LATENT, WHOLE = 0.8, 0.4        # cosines from which a passage is a candidate; less for a piece that others outweigh
 COPIED, REWORDED, ANSWER = 0.9, 0.7, 0.6        # shares of words in common order
 _WORDS_AT_ONCE = 1 << 15
@@ -98,6 +97,24 @@ def _passage_starts(rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside % PASSAGE == 0)
 
 
+def _sums(table: np.ndarray, picked: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``np.add.reduceat(table[picked], starts, axis=0)``, but fast for wide rows: all groups take their next row at once."""
+    sizes = np.diff([*starts, len(picked)])
+    parts = -(-sizes // PASSAGE)
+    if parts.max() > 1:         # long groups are summed up in parts first
+        first = np.cumsum(parts) - parts
+        cuts = np.repeat(starts, parts) + PASSAGE * (np.arange(parts.sum()) - np.repeat(first, parts))
+        return _sums(_sums(table, picked, cuts), np.arange(len(cuts)), first)
+    order = np.argsort(-sizes, kind="stable")
+    begins, longer = starts[order], np.searchsorted(-sizes[order], -np.arange(1, sizes.max()))
+    sums = table[picked[begins]]
+    for i, n in enumerate(longer, 1):
+        sums[:n] += table[picked[begins[:n] + i]]
+    out = np.empty_like(sums)
+    out[order] = sums
+    return out
+
+
 def _spread(weights: np.ndarray, basis: np.ndarray):
     """Each task's share of (transposed matrix x matrix x basis), the matrix being all passages' TF-IDF."""
     weighted = (weights[:, None] * basis).astype(np.float32)
@@ -109,17 +126,13 @@ def _spread(weights: np.ndarray, basis: np.ndarray):
                 if not len(numbers):
                     continue
                 passage = np.repeat(np.arange(len(s := _passage_starts(rows))), np.diff([*s, len(rows)]))
-                told = np.flatnonzero(weights[numbers])
-                numbers, passage = numbers[told], passage[told]
-                if not len(told):
-                    continue
                 starts = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
                 length = np.sqrt(np.add.reduceat(weights[numbers] ** 2, starts))
-                sums = np.add.reduceat(weighted[numbers], starts, axis=0) / length[:, None] ** 2
+                sums = _sums(weighted, numbers, starts) / length[:, None] ** 2
                 order = np.argsort(numbers, kind="stable")
                 local = np.cumsum(np.concatenate(([False], passage[1:] != passage[:-1])))[order]
                 cuts = np.flatnonzero(np.concatenate(([True], np.diff(numbers[order]) != 0)))
-                total[numbers[order][cuts]] += np.add.reduceat(sums[local].astype(np.float32), cuts, axis=0)
+                total[numbers[order][cuts]] += _sums(sums.astype(np.float32), local, cuts)
         total *= weights[:, None].astype(np.float32)
         for at in range(0, len(total), 256):
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total[at:at + 256].tobytes()], pa.binary())],
@@ -189,6 +202,10 @@ def _search(queries: Queries, weights: np.ndarray, counts: np.ndarray, space: np
     own = np.array([(weights[piece] ** 2).sum() for _, piece, _, _ in queries.pieces])
     others = PASSAGE * (counts * weights ** 2).sum() / max(1.0, counts.sum())
     limits = np.minimum(WHOLE, 0.6 * np.sqrt(own / np.maximum(own + others, 1e-12))).astype(np.float32)
+    lengths = np.array([len(piece) for _, piece, _, _ in queries.pieces])
+    padded = np.zeros((len(lengths), PASSAGE), np.int64)        # 0 is no word and never present
+    padded[np.arange(PASSAGE) < lengths[:, None]] = np.concatenate([piece for _, piece, _, _ in queries.pieces])
+    rows_at_once = max(64, min(4096, (1 << 24) // len(weights)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,28 +218,31 @@ def _search(queries: Queries, weights: np.ndarray, counts: np.ndarray, space: np
                 begins, ends = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
                 # A passage is a block of STEP words and the next one of its document.
                 starts = np.flatnonzero((np.arange(len(rows)) - begins) % STEP == 0)
-                told = np.flatnonzero(weights[numbers])
-                cuts = np.searchsorted(told, starts)
-                full = np.flatnonzero(np.diff([*cuts, len(told)]))
                 blocks = np.zeros((len(starts) + 1, space.shape[1]), np.float32)
-                if len(full):
-                    blocks[full] = np.add.reduceat(weighted[numbers[told]], cuts[full], axis=0)
-                blocks[:-1] += np.where((starts + STEP < ends[starts])[:, None], blocks[1:], 0)
-                keep = blocks[:-1].any(axis=1)
-                starts, passages = starts[keep], blocks[:-1][keep]
+                blocks[:-1] = _sums(weighted, numbers, starts)
+                passages = blocks[:-1] + np.where((starts + STEP < ends[starts])[:, None], blocks[1:], 0)
                 stops = np.minimum(starts + PASSAGE, ends[starts])
-                for at in range(0, len(passages), 4096):
-                    some = passages[at:at + 4096]
+                lows, highs = np.maximum(begins[starts], starts - STEP), np.minimum(ends[starts], stops + STEP)
+                for at in range(0, len(passages), rows_at_once):
+                    some = passages[at:at + rows_at_once]
                     cosines = _unit(some) @ whole
                     near = np.nonzero((cosines >= limits) | (_unit(some[:, :rank]) @ latent >= LATENT))
-                    for i, j in zip(*near):
+                    # Words that are missing altogether can't stand in order; this spares most comparisons.
+                    low, sizes = lows[at:at + rows_at_once], (highs - lows)[at:at + rows_at_once]
+                    row = np.repeat(np.arange(len(some)), sizes)
+                    present = np.zeros((len(some), len(weights)), bool)
+                    present[row, numbers[np.arange(len(row)) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)]] = True
+                    shares = [present[i[:, None], padded[j]].sum(axis=1) / lengths[j] for i, j in zip(
+                        *(np.array_split(side, 1 + len(side) // _WORDS_AT_ONCE) for side in near))]
+                    likely = np.concatenate(shares) >= REWORDED
+                    for i, j in zip(near[0][likely], near[1][likely]):
                         start, stop = starts[at + i], stops[at + i]
                         _, piece, answer, ahead = queries.pieces[j]
-                        around = numbers[max(begins[start], start - STEP):min(ends[start], stop + STEP)]
+                        around = numbers[lows[at + i]:highs[at + i]]
                         share = closest(piece, around)
                         if share < REWORDED:
                             continue
-                        rest = numbers[max(begins[start], start - STEP):min(ends[start], stop + STEP + ahead)]
+                        rest = numbers[lows[at + i]:min(ends[start], stop + STEP + ahead)]
                         answered = closest(answer, rest) >= ANSWER
                         if share >= COPIED or answered:
                             key = (int(rows[start]), int(j))
@@ -259,8 +279,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         for row in words.select("words").mapInArrow(_document_counts(size), "word long, n long").groupBy("word").agg(
                 F.sum("n").alias("n")).collect():       # the words of ITEMS items at most
             counts[row.word] = row.n
-        # A word in few documents always has weight, however small the corpus.
-        weights = np.where(counts <= max(5, COMMON * documents), np.log((documents + 1) / (counts + 1)) + 1, 0.0)
+        # Every word has weight, however common: an item copied into much of the corpus makes its own words common.
+        weights = np.log((documents + 1) / (counts + 1)) + 1
         weights[0] = 0.0
         kind = pa.array([rows[0][0]]).type
         search = _search(queries, weights, counts, latent_space(words, weights), kind)
