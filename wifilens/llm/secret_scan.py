@@ -79,18 +79,24 @@ def _linked(scanned: DataFrame, scope: int) -> DataFrame:
     """Spans of identifiers and secrets within ``scope`` of each other, and of endpoints near such a secret."""
     parts = (scanned.where(F.size("parts") > 0).select("row_id", "digest", F.explode("parts").alias("p"))
              .select("row_id", "digest", "p.*").distinct())
-    cell = lambda column: F.floor(F.col(column) / scope)
+    cell = lambda column: F.floor(column / scope)
 
     def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs at most ``scope`` apart: the right side is listed in each cell it can be reached from."""
+        """Pairs at most ``scope`` apart, each once.
+
+        The left side is listed in each cell it covers, the right side in each it can be reached from; the first cell that
+        both are in counts.
+        """
         r = (right.select(F.col("row_id").alias("r_id"), F.col("digest").alias("r_digest"),
                           F.col("start").alias("r_start"), F.col("end").alias("r_end"), F.col("kind").alias("r_kind"))
-             .withColumn("r_cell", F.explode(F.sequence(
-                 F.floor((F.col("r_start") - scope) / scope) - 1, F.floor((F.col("r_end") + scope) / scope)))))
+             .withColumn("r_first", cell(F.col("r_start") - scope))
+             .withColumn("r_cell", F.explode(F.sequence("r_first", cell(F.col("r_end") + scope)))))
         gap = F.greatest(F.col("r_start") - F.col("end"), F.col("start") - F.col("r_end"))
-        return (left.withColumn("cell", cell("start"))
+        return (left.withColumn("first", cell(F.col("start")))
+                .withColumn("cell", F.explode(F.sequence("first", cell(F.col("end")))))
                 .join(r, F.col("row_id").eqNullSafe(F.col("r_id")) & (F.col("digest") == F.col("r_digest"))
-                      & (F.col("cell") == F.col("r_cell")) & (gap <= scope)))
+                      & (F.col("cell") == F.col("r_cell")) & (F.col("cell") == F.greatest("first", "r_first"))
+                      & (gap <= scope)))
 
     secrets = parts.where("kind = 'linked_secret'")
     pairs = near(secrets, parts.where("kind = 'linked_id'"))
