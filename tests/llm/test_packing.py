@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from wifilens.llm.packing import pack, pack_documents
+from wifilens.llm.packing import pack, pack_documents, packed_documents
 
 
 def plain_best_fit(sizes, sources, clusters, capacity, per_source):
@@ -52,5 +52,18 @@ def test_documents_come_back_whole(spark):
     assert bins[1] != bins[2]
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    text = words(100)
+    rows = [(i, f"{text} {words(1)}", f"s{i}") for i in range(12)] + [(i, words(100), f"s{i}") for i in range(12, 40)]
+    rows += [(None, f"{text} {words(1)}", "t"), (50, "?!", "t"), (51, "?!", "u"), (52, None, "u")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = packed_documents(spark, str(tmp_path)).collect()
+    assert len(out) == len(rows) - 1
+    for group in ({*range(12), None}, {50, 51}):
+        assert len({r.bin_id for r in out if r.doc_id in group}) == len(group)
+
+
 def test_no_rows(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

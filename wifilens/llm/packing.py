@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifilens.llm.common import store, table
+from wifilens.llm.near_duplicates import near_duplicates
 
 CAPACITY = 4096         # tokens of a sequence
 PER_SOURCE = 4
@@ -61,21 +62,21 @@ def _numbered(column: pa.ChunkedArray) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   cluster: Column | None = None, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+                   cluster: Column | None = None, tokens: Column | None = None, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
     """One row per piece: ``bin_id``, ``row_id``, ``piece``, ``start`` and ``tokens``.
 
     A document longer than a sequence is cut into full pieces and a rest.  Its duplicate cluster is that of
-    equal texts unless ``cluster`` says otherwise; pieces of one document differ and may meet.  Null sources are one source; a null or empty text takes
-    no room and has no piece.  Rows that repeat an id are packed each.
+    equal texts unless ``cluster`` says otherwise, and its size is estimated from the text unless ``tokens`` gives it.  Null
+    sources are one source; a null or empty text takes no room and has no piece.  Rows that repeat an id are packed each.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     groups = F.coalesce(cluster.cast("string"), F.lit("")) if cluster is not None else text
     items = docs.select(F.col(id_col).alias("row_id"), F.col(source_col).cast("string").alias("source"),
-                        F.xxhash64(groups).alias("cluster"), token_estimate(text).alias("total")).where("total > 0")
+                        F.xxhash64(groups).alias("cluster"),
+                        (tokens if tokens is not None else token_estimate(text)).alias("total")).where("total > 0")
     pieces = store(items.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("total") - 1) / capacity))))
                    .withColumn("start", F.col("piece") * capacity)
-                   .withColumn("tokens", F.least(F.lit(capacity), F.col("total") - F.col("start")))
-                   .withColumn("cluster", F.xxhash64("cluster", "piece")).drop("total"), "pieces")
+                   .withColumn("tokens", F.least(F.lit(capacity), F.col("total") - F.col("start"))).drop("total"), "pieces")
     count = max(1, -(-pieces.count() // _GROUP))
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -91,6 +92,18 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .groupBy("part").applyInArrow(pack_group, f"bin_id long, row_id {kind}, piece long, start long, tokens long"))
 
 
+def pack_near_copies_apart(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """As ``pack_documents``, but near-duplicates of each other are one cluster, as are equal texts without words."""
+    text = F.coalesce("text", F.lit(""))
+    # Rows without an id and rows that share one are told apart by their texts.
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", F.xxhash64(text)))
+    groups = (near_duplicates(keyed, "key").where("n_shingles > 0")
+              .select(F.col("row_id").alias("key"), "component_id").dropDuplicates(["key"]))
+    sizes = keyed.select("key", "doc_id", "source", token_estimate(text).alias("total"), F.xxhash64(text).alias("digest"))
+    return pack_documents(sizes.join(groups, "key", "left"), cluster=F.coalesce("component_id", "digest"),
+                          tokens=F.col("total"), capacity=capacity)
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequence of every piece of every document."""
-    return pack_documents(table(spark, sf_dir, "documents")).withColumnRenamed("row_id", "doc_id")
+    return pack_near_copies_apart(table(spark, sf_dir, "documents")).withColumnRenamed("row_id", "doc_id")
