@@ -30,6 +30,14 @@ def test_template_without_telling_names():
     assert main_text(plain("Rain"), parse_page(plain("Sun"))) == "News\n\nRain one\n\nRain two"
 
 
+@pytest.mark.parametrize("length", [5, 150, 400, 1500])
+def test_a_notice_above_the_menu_of_a_flat_page(length):
+    menu = "".join(f"<p>Topic {i}" for i in range(20))
+    flat = lambda name, top="": f"<body>{top}{menu}{''.join(f'<p>{name} {i}' for i in range(length))}<p>Made by us</body>"
+    text = main_text(flat("Rain", "<p>Closed today"), parse_page(flat("Sun")))
+    assert text.split("\n\n") == ["Closed today", *(f"Rain {i}" for i in range(length))]
+
+
 def test_pages_of_a_host(spark):
     rows = [(i, "http://a.example/x", page(f"<article><p>Text {i}</article>"), 1) for i in range(5)]
     rows += [(9, None, None, 1), (10, "nonsense", page("<article>q</article>"), 1), (10, "nonsense", page("<article>q</article>"), 1)]

@@ -18,7 +18,6 @@ _BLOCKS = set("""address article aside blockquote body button center dd details
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
 tr ul""".split())
 _SECTIONS = {"article", "body", "center", "div", "html", "main", "section", "table", "tbody", "td", "tr"}
-MOST_PAIRS = 40_000
 _EMPTY = {"hr", "br", "img", "meta", "link", "input", "area", "base", "col", "embed", "source", "track", "wbr"}
 _CLOSED_BY_NEXT = {"p": _BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"},
                    "th": {"td", "th", "tr"}, "tr": {"tr"}}
@@ -105,31 +104,48 @@ def _pair(a: Node, b: Node, depth: int) -> tuple[float, list[Node]]:
     return align(a, b, depth)
 
 
+def _line(node: Node) -> tuple[str, str]:
+    """Tag and text of a child that is a line of text; without text if it holds more."""
+    return node.tag, node.text or (node.children[0].text if len(node.children) == 1 else "")
+
+
+def _shared_children(a: Node, b: Node) -> tuple[list[Node], list[Node]]:
+    """Children of both that can repeat each other: lines that only one side has never do."""
+    ours, theirs = [_line(x) for x in a.children], [_line(y) for y in b.children]
+    left, right = set(ours), set(theirs)
+    return ([x for x, line in zip(a.children, ours) if not line[1] or line in right],
+            [y for y, line in zip(b.children, theirs) if not line[1] or line in left])
+
+
 def align(a: Node, b: Node, depth: int = 0) -> tuple[float, list[Node]]:
     """Simple tree matching: the size of the largest common tree and the texts of ``a`` that ``b`` repeats in place.
 
-    Children are matched in order, as in a longest common subsequence.  Lists with more than ``MOST_PAIRS`` pairs of
-    children are matched place by place from both ends, where templates are; elements nested deeper than 60 levels
-    count as different.
+    Children are matched in order, as in a longest common subsequence.  Equal lines at both ends are matched first, which
+    costs no better match and leaves little to compare on long pages.  Elements nested deeper than 60 levels count as
+    different.
     """
     if a.tag != b.tag or depth > 60:
         return 0.0, []
-    rows, columns = a.children, b.children
+    rows, columns = _shared_children(a, b)
+    most = min(len(rows), len(columns))
+    equal = lambda x, y: bool(_line(x)[1]) and _line(x) == _line(y)
+    head = next((i for i in range(most) if not equal(rows[i], columns[i])), most)
+    tail = next((i for i in range(most - head) if not equal(rows[-1 - i], columns[-1 - i])), most - head)
+    ends = [_pair(x, y, depth + 1) for x, y in [*zip(rows[:head], columns[:head]),
+                                                *zip(rows[len(rows) - tail:], columns[len(columns) - tail:])]]
+    score, same = 1.0 + sum(score for score, _ in ends), [leaf for _, found in ends for leaf in found]
+    rows, columns = rows[head:len(rows) - tail], columns[head:len(columns) - tail]
     if not rows or not columns:
-        return 1.0, []
-    if len(rows) * len(columns) > MOST_PAIRS:
-        half = min(len(rows), len(columns)) // 2
-        pairs = [_pair(x, y, depth + 1) for x, y in [*zip(rows[:half], columns[:half]), *zip(rows[-half:], columns[-half:])]]
-        return 1.0 + sum(score for score, _ in pairs), [leaf for _, same in pairs for leaf in same]
+        return score, same
     scores = [[_pair(x, y, depth + 1) for y in columns] for x in rows]
     best = [[0.0] * (len(columns) + 1)]
     for row in scores:
         above, now, left = best[-1], [0.0], 0.0
-        for j, (score, _) in enumerate(row):
-            left = max(above[j] + score, above[j + 1], left)
+        for j, (gain, _) in enumerate(row):
+            left = max(above[j] + gain, above[j + 1], left)
             now.append(left)
         best.append(now)
-    i, j, same = len(rows), len(columns), []
+    i, j = len(rows), len(columns)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -138,7 +154,7 @@ def align(a: Node, b: Node, depth: int = 0) -> tuple[float, list[Node]]:
         else:
             i, j = i - 1, j - 1
             same += scores[i][j][1]
-    return 1.0 + best[-1][-1], same
+    return score + best[-1][-1], same
 
 
 def content_slot(root: Node, same: set[int]) -> Node:
