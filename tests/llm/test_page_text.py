@@ -24,6 +24,24 @@ def test_elements_alone(html, text):
     assert main_text(html, None) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (page('<article><header class="entry-header"><h1>Title</h1></header><p>Text</article>'), "Title\n\nText"),
+    (page('<article><h1>Title</h1><h2 id="related-work">Related work</h2><p>Text</article>'), "Title\n\nRelated work\n\nText"),
+    (page('<div class="has-sidebar"><article><p>Text</article><div class="sidebar">More</div></div>'), "Text"),
+    (page('<div class="search-page"><article><p>Text</article></div>'), "Text"),
+    (page('<article><div class="has-sidebar"><p>Text</div></article>'), "Text"),
+    (page('<div class="social"><h1>Title</h1><p>A long text of its own</div>'), "Title\n\nA long text of its own"),
+])
+def test_names_never_exclude_the_article(html, text):
+    assert main_text(html, None) == text
+
+
+def test_a_named_section_stays_if_its_text_varies():
+    at = lambda text: page(f'<article><h1>{text}</h1><section id="search"><h2>Search</h2><p>{text} is found so</section>'
+                           f'<div class="share"><p>Tell your friends</div><div id="comments"><p>{text}? Nice!</div></article>')
+    assert main_text(at("Rain"), parse_page(at("Sun"))) == "Rain\n\nSearch\n\nRain is found so"
+
+
 def test_template_without_telling_names():
     plain = lambda text: (f"<body><div><p>Our site<p>All topics</div><div><h1>News</h1><p>{text} one<p>{text} two</div>"
                           f"<div><p>Made by us</div></body>")

@@ -21,15 +21,18 @@ def main_text(page: str, other: Node | None) -> str:
     """Blocks of the article, parted by an empty line; ``other`` is the tree of another page of the host, if any.
 
     The part of the tree where the pages differ is the slot for content.  If they don't differ, they are copies and say nothing
-    about their template; then the whole page counts as varying.
+    about their template; then the whole page counts as varying.  A name such as "related" or "search" on a section of the
+    article only excludes it if the other page repeats all of it.
     """
     tree = parse_page(page)
     same = {id(leaf) for leaf in align(tree, other)[1]} if other is not None else set()
     if all(leaf.around or id(leaf) in same for leaf in leaves(tree)):
         same = set()
+    sections = {id(leaf.named) for leaf in leaves(tree) if same and leaf.named and leaf.article and id(leaf) not in same}
     slot = content_slot(tree, same)
     inside = slot.tag not in ("html", "body")
-    return "\n\n".join(leaf.text for leaf in leaves(slot) if not leaf.around and (inside or id(leaf) not in same))
+    return "\n\n".join(leaf.text for leaf in leaves(slot)
+                       if (not leaf.around or id(leaf.named) in sections) and (inside or id(leaf) not in same))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

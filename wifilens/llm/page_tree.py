@@ -27,6 +27,11 @@ _AROUND_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|login|menu|"
     r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:[^a-z]|$)", re.I)
+# Of these, names of what others wrote: it differs from page to page as an article does, and still is none.
+_OTHERS = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|comments?|promo\w*|replies|sponsor\w*)(?:[^a-z]|$)", re.I)
+# Names such as has-sidebar tell how a page is laid out, not what the element holds.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|with|without|no)[-_][\w-]+", re.I)
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 @dataclass(slots=True)
@@ -36,6 +41,7 @@ class Node:
     tag: str
     around: bool = False            # belongs to a menu, footer, advert or the like
     article: bool = False           # inside an article or main element
+    named: Node | None = None       # the element around it that only a name marks so, unless others wrote it
     children: list[Node] = field(default_factory=list)
     text: str = ""
 
@@ -44,6 +50,7 @@ def parse_page(page: str) -> Node:
     """The tree of a page; unclosed and stray tags are mended as browsers do."""
     root = Node("html")
     stack, line, at = [root], [], 0
+    named: list[tuple[Node, bool]] = []
 
     def end_line() -> None:
         text = " ".join(unescape("".join(line)).split())
@@ -71,17 +78,50 @@ def parse_page(page: str) -> Node:
         top = stack[-1]
         article = top.article or tag in ("article", "main")
         names = " ".join(_ATTRIBUTE.findall(token["attributes"]))
-        around = (top.around or tag in _AROUND or (tag == "header" and not article)
-                  or (tag not in ("html", "body", "article", "main") and bool(names) and bool(_AROUND_NAMES.search(names))))
-        node = Node(tag, around, article)
+        node = Node(tag, top.around or tag in _AROUND or (tag == "header" and not article), article)
+        if (names and not node.around and tag not in ("html", "body", "article", "main", "header", *_HEADINGS)
+                and _AROUND_NAMES.search(names := _LAYOUT.sub(" ", names))):
+            named.append((node, bool(_OTHERS.search(names))))
         top.children.append(node)
         if tag not in _EMPTY:
             stack.append(node)
     line.append(page[at:])
     end_line()
+    if named:
+        _mark_named(root, named)
     return root
 
 
+def _mark_named(root: Node, named: list[tuple[Node, bool]]) -> None:
+    """Counts elements with telling names as surroundings, unless they hold the article.
+
+    That is the page's first article or main element, or else its main heading, if any, with most of the text.
+    """
+    order, rest = [], [root]
+    while rest:
+        order.append(node := rest.pop())
+        rest.extend(reversed(node.children))
+    body = next((n for n in order if n.tag in ("article", "main") and not n.around), None)
+    title = min((n for n in order if n.tag in _HEADINGS and not n.around), key=lambda n: n.tag, default=None)
+    total = sum(len(n.text) for n in order if not n.around)
+    for node, others in sorted(named, key=lambda n: not n[1]):
+        if node.around:
+            continue
+        inside, rest = [], [node]
+        while rest:
+            inside.append(n := rest.pop())
+            rest.extend(n.children)
+        if body is not None:
+            holds = any(n is body for n in inside)
+        else:
+            holds = ((title is None or any(n is title for n in inside))
+                     and 2 * sum(len(n.text) for n in inside if not n.around) > total)
+        if not holds:
+            for n in inside:
+                if not n.around:
+                    n.around, n.named = True, None if others else node
+
+
 def leaves(node: Node) -> list[Node]:
     """Pieces of text in page order."""
     out, rest = [], [node]
