@@ -39,8 +39,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select(F.col("row_id").alias("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # Rows without an id and rows that share one are told apart by their texts.
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    leaks = find_leaks(keyed, table(spark, sf_dir, "benchmark"), id_col="_row").select(F.col("row_id").alias("_row")).distinct()
+    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

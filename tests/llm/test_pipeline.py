@@ -34,6 +34,15 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == set(kept)
 
 
+def test_leaks_without_an_id_go(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"see {item} here"), (None, "clean"), (1, "clean"), (2, item), (3, None)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, docs.where("text is null or text = 'clean'").collect()))
+
+
 def test_empty_documents(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
