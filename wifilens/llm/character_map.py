@@ -101,8 +101,8 @@ class Normaliser:
         add(text[at:])
         return b"".join(parts), np.concatenate([*sources, [source]]).astype(np.int32)
 
-    def normalise(self, text: str) -> tuple[str, np.ndarray]:
-        """The normalised text; for each of its UTF-8 bytes, and for its end, the byte of the source where it comes from."""
+    def normalise(self, text: str) -> tuple[bytes, np.ndarray]:
+        """The normalised text in UTF-8; for each of its bytes, and for its end, the byte of the source where it comes from."""
         data, source = self._replace(text)
         if self.single_spaces:
             space = np.frombuffer(data, np.uint8) == 32
@@ -113,10 +113,10 @@ class Normaliser:
             end = source[kept[-1] + 1] if len(kept) else 0
             data, source = np.frombuffer(data, np.uint8)[kept].tobytes(), np.append(source[kept], end)
         if not data and (self.single_spaces or not text):
-            return "", np.zeros(1, np.int32)
+            return b"", np.zeros(1, np.int32)
         if self.leading_space:
             data, source = b" " + data, np.concatenate([source[:1] * self.single_spaces, source])
         if self.mark_spaces:
             width = np.where(np.frombuffer(data, np.uint8) == 32, len(SPACE.encode()), 1)
             data, source = data.replace(b" ", SPACE.encode()), np.repeat(source, np.append(width, 1))
-        return data.decode(), source
+        return data, source

@@ -2,15 +2,16 @@
 
 The text is normalised here, so that every byte keeps its origin; the model's library then cuts the normalised text into
 pieces, with its own normalising switched off.  In most models no piece holds a space mark behind another character, so
-long texts can be cut there and encoded block by block.
+texts are cut there, and frequent words are encoded once for many texts.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifilens.llm.character_map import SPACE, Normaliser, message_fields, settings
-from wifilens.llm.common import table
+from wifilens.llm.common import row_groups, table, utf8_view
 
 MODEL = "piece_bpe_32k.model"
-_BLOCK = 1 << 18            # characters encoded and ids decoded at once
+_TOGETHER = 1 << 23         # bytes of text encoded at once
+_KNOWN = 1 << 21            # ids of words remembered from one group of texts to the next
+_BLOCK = 1 << 16            # ids decoded at once
 _BYTE, _SYMBOL = 6, 4       # kinds of pieces
 # Normalizer settings (field 3) that leave the text as it is: no leading space, no joined spaces, no marks for spaces.
 _AS_IT_IS = bytes([3 << 3 | 2, 6, 3 << 3, 0, 4 << 3, 0, 5 << 3, 0])
@@ -47,36 +50,47 @@ class PieceCoder:
         self.is_byte = kinds == _BYTE
         self.lengths = np.where(self.is_byte, 1, [len(p[1]) for p in pieces])
         inner = re.compile(f"[^{SPACE}]{SPACE}")
+        self.known: dict[str, list[int]] = {}
         self.separable = not any(inner.search(p[1].decode()) for p in pieces)
 
-    def _blocks(self, text: str) -> Iterator[str]:
-        """The text in blocks that end before a space mark, where no piece can reach across."""
-        at = 0
-        while at < len(text):
-            end = at + _BLOCK
-            while self.separable and end < len(text) and not (text[end] == SPACE != text[end - 1]):
-                end = text.find(SPACE, end + 1)
-                end = len(text) if end < 0 else end
-            end = end if self.separable else len(text)
-            yield text[at:end]
-            at = end
+    def _words(self, data: bytes, bounds: np.ndarray) -> pa.DictionaryArray:
+        """The texts cut before each run of space marks, where no piece can reach across."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[bounds] = True
+        if self.separable:
+            raw, mark = np.frombuffer(data, np.uint8), SPACE.encode()
+            marks = np.flatnonzero((raw[:-2] == mark[0]) & (raw[1:-1] == mark[1]) & (raw[2:] == mark[2]))
+            cut[marks[np.diff(marks, prepend=-len(mark) - 1) != len(mark)]] = True
+        cuts = np.flatnonzero(cut).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and for each where its bytes start and end in the UTF-8 source.
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts, for each where its bytes start and end in its text's UTF-8 bytes, and the number of ids of each text.
 
         A leading space that the model adds has no bytes, and a character that normalises to several pieces belongs to the last.
         """
-        text, source = self.normaliser.normalise(text)
-        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for block in self._blocks(text):
-            ids.append(self.library.encode_as_numpy(block).astype(np.int32))
-            if (ids[-1] == self.library.unk_id()).any():
-                sizes.append(np.array([len(p.encode()) for p in self.library.encode(block, out_type=str)], np.int64))
-            else:
-                sizes.append(self.lengths[ids[-1]])
-        sizes = np.concatenate(sizes)
-        ends = np.cumsum(sizes)
-        return np.concatenate(ids), source[ends - sizes], source[ends]
+        normal = [self.normaliser.normalise(text) for text in texts]
+        bounds = np.cumsum([0, *(len(data) for data, _ in normal)])
+        words = self._words(b"".join(data for data, _ in normal), bounds)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
+        self.known.update(zip(new, self.library.encode(new, num_threads=1)))
+        found = [self.known[word] for word in distinct]
+        if sum(map(len, self.known.values())) > _KNOWN:
+            self.known.clear()
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
+        sizes, firsts = self.lengths[flat], np.cumsum(counts) - counts
+        for word in np.unique(np.repeat(np.arange(len(found)), counts)[flat == self.library.unk_id()]):
+            sizes[firsts[word]:firsts[word] + counts[word]] = [len(p.encode()) for p in self.library.encode(distinct[word], out_type=str)]
+        which = words.indices.to_numpy(zero_copy_only=False)
+        each = counts[which]
+        at = np.repeat(firsts[which] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        ends = np.cumsum(sizes[at])
+        tokens = np.diff(np.searchsorted(ends, bounds, "right"))
+        # Every text's source has one more entry than bytes, for its end.
+        row, source = np.repeat(np.arange(len(texts)), tokens), np.concatenate([s for _, s in normal])
+        return flat[at], source[ends - sizes[at] + row], source[ends + row], tokens
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids.  Long ones are decoded block by block; bytes of one character stay together."""
@@ -102,10 +116,13 @@ def coder(model: bytes) -> PieceCoder:
 def _encode(model) -> Callable:
     def encode(batches):
         for batch in batches:
-            for row in range(len(batch)):
-                ids, starts, ends = coder(model.value).encode(batch.column(1)[row].as_py())
+            _, bounds = utf8_view(batch.column(1))
+            for first, last in row_groups(bounds, _TOGETHER):
+                some = batch.slice(first, last - first)
+                *parts, tokens = coder(model.value).encode(some.column(1).to_pylist())
+                offsets = pa.array(np.cumsum([0, *tokens]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, 1), *(pa.array([x.astype(np.int32)]) for x in (ids, starts, ends))],
+                    [some.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(p.astype(np.int32))) for p in parts)],
                     ["row_id", "ids", "starts", "ends"])
     return encode
 
@@ -113,9 +130,9 @@ def _encode(model) -> Callable:
 def _decode(model) -> Callable:
     def decode(batches):
         for batch in batches:
-            texts = [coder(model.value).decode(np.array(ids.as_py() or [], np.int32)) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             ["row_id", "ids", "text"])
+            texts = [coder(model.value).decode(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32))
+                     for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row_id", "ids", "text"])
     return decode
 
 
