@@ -55,21 +55,21 @@ def controller_lookup(df: DataFrame, controllers: DataFrame, ip_col: str = "ac_i
                    F.col(ip_col) == F.col("_dim_ac_ip"), "inner").drop("_dim_ac_ip")
 
 
-def range_buckets(segments: DataFrame) -> DataFrame:
-    """Live IP ranges exploded into /16 blocks: ``bucket, ip_lo, ip_hi, prov_id``.
+def range_buckets(segments: DataFrame, *also: str) -> DataFrame:
+    """Live IP ranges exploded into /16 blocks: ``bucket, ip_lo, ip_hi, prov_id`` and the columns ``also``.
 
     A range of at most 262,144 addresses spans at most five blocks, so the
     bucket table stays within a small multiple of the range count.
     """
     rng = (live_rows(segments)
-           .select(F.col("prov_id"), ipv4_to_long(F.col("start_ip")).alias("ip_lo"),
+           .select(*also, F.col("prov_id"), ipv4_to_long(F.col("start_ip")).alias("ip_lo"),
                    ipv4_to_long(F.col("end_ip")).alias("ip_hi"))
            .filter(F.col("ip_lo").isNotNull() & F.col("ip_hi").isNotNull()
                    & (F.col("ip_lo") <= F.col("ip_hi"))))
     return rng.select(
         F.explode(F.sequence(F.shiftright("ip_lo", RANGE_BUCKET_BITS),
                              F.shiftright("ip_hi", RANGE_BUCKET_BITS))).alias("bucket"),
-        "ip_lo", "ip_hi", "prov_id")
+        "ip_lo", "ip_hi", "prov_id", *also)
 
 
 def ip_range_lookup(df: DataFrame, ip_col: str, segments: DataFrame, how: str = "inner",

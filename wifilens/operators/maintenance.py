@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .dims import LIVE, PENDING
+from ..functions.ip import ipv4_to_long
+from .dims import LIVE, PENDING, RANGE_BUCKET_BITS, range_buckets
 
 
 def promote_dimension_rows(dim: DataFrame, day: dt.date) -> DataFrame:
@@ -21,6 +22,31 @@ def promote_dimension_rows(dim: DataFrame, day: dt.date) -> DataFrame:
     return dim.withColumn("state", F.when(promote, F.lit(LIVE)).otherwise(F.col("state")))
 
 
+def dimension_versions(dim: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The dimension as it stands on each of ``days`` (``odate``), live and pending rows together."""
+    rows = dim.withColumn("odate", F.explode(F.array(*map(F.lit, days))))
+    due = (F.col("state") == PENDING) & (F.to_date("create_time") <= F.col("odate"))
+    return rows.withColumn("state", F.when(due, LIVE).otherwise(F.col("state")))
+
+
+def logins_by_version(attempts: DataFrame, segments: DataFrame, controllers: DataFrame) -> DataFrame:
+    """Login attempts per day and province, by controller and by address, with the dimensions of the attempt's own day.
+
+    Attempts are counted per address before they meet the dimensions, so a busy address is one row.
+    """
+    registered = controllers.filter(F.col("state") == LIVE).select("odate", "ac_ip", F.col("ac_prov_id").alias("prov_id"))
+    by_controller = (attempts.groupBy("odate", "ac_ip").agg(F.count("*").alias("by_controller"))
+                     .join(registered, ["odate", "ac_ip"]).withColumn("by_address", F.lit(0)))
+    number = ipv4_to_long(F.col("user_ip"))
+    by_address = (attempts.groupBy("odate", number.alias("ip")).agg(F.count("*").alias("by_address"))
+                  .withColumn("bucket", F.shiftright("ip", RANGE_BUCKET_BITS))
+                  .join(range_buckets(segments, "odate"), ["odate", "bucket"])
+                  .filter(F.col("ip").between(F.col("ip_lo"), F.col("ip_hi"))).withColumn("by_controller", F.lit(0)))
+    columns = ["odate", "prov_id", "by_controller", "by_address"]
+    return (by_controller.select(*columns).unionByName(by_address.select(*columns)).groupBy("odate", "prov_id")
+            .agg(F.sum("by_controller").alias("by_controller"), F.sum("by_address").alias("by_address")))
+
+
 def dimension_states(segments: DataFrame, controllers: DataFrame, day: dt.date) -> DataFrame:
     """``dimension, idx, state`` after promotion for both dimensions."""
     seg = promote_dimension_rows(segments, day).select(F.lit("ip_segments").alias("dimension"), "idx", "state")
