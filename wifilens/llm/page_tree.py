@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,6 +48,9 @@ class Node:
     named: Node | None = None       # the element around it that only a name marks so, unless others wrote it
     children: list[Node] = field(default_factory=list)
     text: str = ""
+    size: int = 0
+    shape: int = 0
+    mark: int = 0
 
 
 def parse_page(page: str) -> Node:
@@ -89,6 +96,7 @@ def parse_page(page: str) -> Node:
     end_line()
     if named:
         _mark_named(root, named)
+    _measure(root)
     return root
 
 
@@ -133,59 +141,93 @@ def leaves(node: Node) -> list[Node]:
     return out
 
 
-def _pair(a: Node, b: Node, depth: int) -> tuple[float, list[Node]]:
-    """Score of two children; most are lines of text of one kind, which need no table."""
-    if a.tag != b.tag:
-        return 0.0, []
-    if a.text or b.text:
-        return (1.0, [a]) if a.text == b.text else (0.5, [])
-    if len(a.children) == len(b.children) == 1 and a.children[0].text and b.children[0].text:
-        return (2.0, a.children) if a.children[0].text == b.children[0].text else (1.5, [])
-    return align(a, b, depth)
+def heading_texts(node: Node) -> set[int]:
+    """The texts in headings below an element."""
+    found, rest = set(), [node]
+    while rest:
+        node = rest.pop()
+        if node.tag in _HEADINGS:
+            found.update(id(leaf) for leaf in leaves(node))
+        rest.extend(node.children)
+    return found
 
 
-def _line(node: Node) -> tuple[str, str]:
-    """Tag and text of a child that is a line of text; without text if it holds more."""
-    return node.tag, node.text or (node.children[0].text if len(node.children) == 1 else "")
+def _measure(root: Node) -> None:
+    """Gives every element its size and two marks: of its tags, and of its tags and texts."""
+    order, rest = [], [root]
+    while rest:
+        order.append(node := rest.pop())
+        rest.extend(node.children)
+    for node in reversed(order):
+        node.size = 1 + sum(child.size for child in node.children)
+        node.shape = hash((node.tag, *(child.shape for child in node.children)))
+        node.mark = hash((node.tag, node.text, *(child.mark for child in node.children)))
 
 
 def _shared_children(a: Node, b: Node) -> tuple[list[Node], list[Node]]:
-    """Children of both that can repeat each other: lines that only one side has never do."""
-    ours, theirs = [_line(x) for x in a.children], [_line(y) for y in b.children]
-    left, right = set(ours), set(theirs)
-    return ([x for x, line in zip(a.children, ours) if not line[1] or line in right],
-            [y for y, line in zip(b.children, theirs) if not line[1] or line in left])
+    """Children of both that can repeat each other: single lines of text that only one side has never do."""
+    is_line = lambda n: bool(n.text) or (len(n.children) == 1 and bool(n.children[0].text))
+    ours, theirs = {n.mark for n in a.children}, {n.mark for n in b.children}
+    return ([n for n in a.children if n.mark in theirs or not is_line(n)],
+            [n for n in b.children if n.mark in ours or not is_line(n)])
 
 
-def align(a: Node, b: Node, depth: int = 0) -> tuple[float, list[Node]]:
-    """Simple tree matching: the size of the largest common tree and the texts of ``a`` that ``b`` repeats in place.
+def _anchors(rows: list[Node], columns: list[Node]) -> list[tuple[int, int]]:
+    """The longest row of equal elements in order, among those that each side has once."""
+    count = Counter(n.mark for n in rows), Counter(n.mark for n in columns)
+    place = {n.mark: j for j, n in enumerate(columns) if count[1][n.mark] == 1}
+    ends, chain, last = [], [], {}
+    for i, node in enumerate(rows):
+        j = place.get(node.mark) if count[0][node.mark] == 1 else None
+        if j is not None:
+            at = bisect_left(ends, j)
+            ends[at:at + 1] = [j]
+            chain[at:at + 1] = [i]
+            last[i] = (chain[at - 1] if at else None, j)
+    found, i = [], chain[-1] if chain else None
+    while i is not None:
+        found.append((i, last[i][1]))
+        i = last[i][0]
+    return found[::-1]
 
-    Children are matched in order, as in a longest common subsequence.  Equal lines at both ends are matched first, which
-    costs no better match and leaves little to compare on long pages.  Elements nested deeper than 60 levels count as
-    different.
-    """
-    if a.tag != b.tag or depth > 60:
-        return 0.0, []
+
+def _match_runs(rows: list[Node], columns: list[Node]) -> Iterator[tuple[Node, Node]]:
+    """Matches two runs of alike siblings: equal ones first, and place by place what lies between."""
+    score, same, i, j = 0, [], 0, 0
+    for x, y in [*_anchors(rows, columns), (len(rows), len(columns))]:
+        for left, right in zip(rows[i:x], columns[j:y]):
+            gain, found = yield left, right
+            score += gain
+            same += found
+        if x < len(rows):
+            score += rows[x].size
+            same += leaves(rows[x])
+        i, j = x + 1, y + 1
+    return score, same
+
+
+def _match(a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
+    """Yields pairs of children to be matched and returns the size of the common tree and its texts."""
+    if a.tag != b.tag:
+        return 0, []
+    if a.mark == b.mark:
+        return a.size, leaves(a)
     rows, columns = _shared_children(a, b)
     most = min(len(rows), len(columns))
-    equal = lambda x, y: bool(_line(x)[1]) and _line(x) == _line(y)
-    head = next((i for i in range(most) if not equal(rows[i], columns[i])), most)
-    tail = next((i for i in range(most - head) if not equal(rows[-1 - i], columns[-1 - i])), most - head)
-    ends = [_pair(x, y, depth + 1) for x, y in [*zip(rows[:head], columns[:head]),
-                                                *zip(rows[len(rows) - tail:], columns[len(columns) - tail:])]]
-    score, same = 1.0 + sum(score for score, _ in ends), [leaf for _, found in ends for leaf in found]
-    rows, columns = rows[head:len(rows) - tail], columns[head:len(columns) - tail]
-    if not rows or not columns:
-        return score, same
-    scores = [[_pair(x, y, depth + 1) for y in columns] for x in rows]
-    best = [[0.0] * (len(columns) + 1)]
-    for row in scores:
-        above, now, left = best[-1], [0.0], 0.0
-        for j, (gain, _) in enumerate(row):
-            left = max(above[j] + gain, above[j + 1], left)
-            now.append(left)
+    head = next((i for i in range(most) if rows[i].mark != columns[i].mark), most)
+    tail = next((i for i in range(most - head) if rows[-1 - i].mark != columns[-1 - i].mark), most - head)
+    equal = rows[:head] + rows[len(rows) - tail:]
+    score, same = 1 + sum(n.size for n in equal), [leaf for n in equal for leaf in leaves(n)]
+    left, right = ([list(run) for _, run in groupby(side[head:len(side) - tail], lambda n: (n.tag, n.shape))] for side in (rows, columns))
+    best, gains = [[0] * (len(right) + 1)], {}
+    for i, run in enumerate(left):
+        now = [0]
+        for j, other in enumerate(right):
+            if run[0].tag == other[0].tag:
+                gains[i, j] = yield from _match_runs(run, other)
+            now.append(max(best[-1][j] + gains.get((i, j), (0,))[0], best[-1][j + 1], now[-1]))
         best.append(now)
-    i, j = len(rows), len(columns)
+    i, j = len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -193,10 +235,29 @@ def align(a: Node, b: Node, depth: int = 0) -> tuple[float, list[Node]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            same += scores[i][j][1]
+            same += gains[i, j][1]
     return score + best[-1][-1], same
 
 
+def align(a: Node, b: Node) -> tuple[int, list[Node]]:
+    """Tree matching: the size of a large common tree and the texts of ``a`` that ``b`` repeats in place.
+
+    Children are matched in order, as in a longest common subsequence.  Siblings of one shape, such as the rows of a table,
+    are matched as one run, so that time grows with a page's length.  Elements may be nested to any depth.
+    """
+    waiting, result = [_match(a, b)], None
+    while waiting:
+        try:
+            pair = waiting[-1].send(result)
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+        else:
+            waiting.append(_match(*pair))
+            result = None
+    return result
+
+
 def content_slot(root: Node, same: set[int]) -> Node:
     """The element that holds what varies: from the top down, the one child with nearly all varying text.
 
