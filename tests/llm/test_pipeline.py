@@ -34,6 +34,23 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == set(kept)
 
 
+def test_input_columns_keep_their_values(spark, tmp_path):
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choice("etaoinshr") for _ in range(6)) for _ in range(40))
+    # Made-up credentials, planted for the test.
+    rows = [(i, text() + (' password = "abcdefgh1234"' if i % 3 else ""), "en", "s", 1) for i in range(30)]
+    names = ["score", "lang_pred", "_row", "_key", "_spans", "_gone", "__row"]
+    docs = spark.createDataFrame([(*r, *[f"{n}{r[0]}" for n in names]) for r in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(1, text())], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    before = {r["doc_id"]: r for r in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.count() == len(rows)
+        for r in kept.collect():
+            assert [r[n] for n in names] == [before[r["doc_id"]][n] for n in names]
+
+
 def test_leaks_without_an_id_go(spark, tmp_path):
     item = " ".join(f"word{i}" for i in range(30))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -118,17 +118,18 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return {lang: (v / np.linalg.norm(v)).astype(np.float32) for lang, v in sorted(sums.items()) if v.any()}
 
 
-def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (the cosine, 0 at least) to the rows, in place of columns of these names.
+def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text",
+                       outputs: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Adds the language and its score (the cosine, 0 at least) to the rows, as ``outputs`` and in place of columns of these names.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if nothing was learned.
     Ties go to the language that comes first in the alphabet.
     """
     names = sorted(prototypes)
     matrix = np.stack([prototypes[n] for n in names]) if names else np.zeros((0, DIMENSIONS), np.float32)
-    docs = docs.drop("lang_pred", "score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+    docs = docs.drop(*outputs)
+    schema = T.StructType([*docs.schema.fields, T.StructField(outputs[0], T.StringType()),
+                           T.StructField(outputs[1], T.DoubleType())])
     place = docs.columns.index(text_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
                 langs.append(names[best] if best >= 0 else UNKNOWN)
                 scores.append(min(1.0, max(0.0, float(cosines[best]))) if best >= 0 else 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()),
-                                              pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+                                              pa.array(scores, pa.float64())], [*batch.schema.names, *outputs])
 
     return docs.mapInArrow(predict, schema)
 

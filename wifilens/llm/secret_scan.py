@@ -9,13 +9,14 @@ interval join links those of one text that lie within ``SCOPE`` characters.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifilens.llm.common import count_kind, span_list, store, table
+from wifilens.llm.common import count_kind, new_names, span_list, store, table
 
 SCOPE = 200
 MASK = "[SECRET]"
@@ -49,15 +50,28 @@ def _parts(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int,
     keys = [("linked_id", start, end) for kind, start, end in base if kind == "access"]
     if not named and not keys:
         return []
-    taken = sorted((s, e) for _, s, e in base + named)
+    taken = _joined((s, e) for _, s, e in base + named)
     weak = [("linked_secret", *m.span()) for m in _WORD.finditer(text)
             if re.search("[0-9]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[a-z]", m[0])]
     weak = [w for w in weak if not _overlaps(taken, w[1], w[2])]
     return named + keys + weak + [("linked_endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
 
 
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(s < end and start < e for s, e in taken)
+    """Whether any of the joined spans shares a character with this one."""
+    at = bisect_left(taken, (end,)) - 1         # the last that starts before the end
+    return at >= 0 and taken[at][1] > start
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +144,11 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows and columns with each secret replaced by ``MASK``; other texts stay as they are."""
+    row, row_key, row_spans = new_names(docs, "_row", "_key", "_spans")
     spans = F.concat("base", F.filter("linked", lambda s: s["kind"] == "linked_secret"))
     found = (secret_spans(docs, id_col, text_col).select("row_id", "digest", spans.alias("spans"))
              .where(F.size("spans") > 0).dropDuplicates(["row_id", "digest"])
-             .select(F.struct("row_id", "digest").alias("_key"), F.col("spans").alias("_spans")))
+             .select(F.struct("row_id", "digest").alias(row_key), F.col("spans").alias(row_spans)))
     key = F.struct(F.col(id_col).alias("row_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("digest"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     text = F.col(text_col)
@@ -142,10 +157,10 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
                  F.lit(MASK)).alias("text"), s["end"].alias("at"))).otherwise(
         F.struct(done["text"].alias("text"), F.greatest(done["at"], s["end"]).alias("at")))
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    ordered = F.array_sort(F.transform(row_spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     end = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    masked = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate(ordered, start, step, end))
-    return (docs.withColumn("_row", key).join(found, F.col("_row").eqNullSafe(F.col("_key")), "left")
+    masked = F.when(F.col(row_spans).isNull(), text).otherwise(F.aggregate(ordered, start, step, end))
+    return (docs.withColumn(row, key).join(found, F.col(row).eqNullSafe(F.col(row_key)), "left")
             .withColumn(text_col, masked).select(*docs.columns))
 
 
