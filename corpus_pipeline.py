@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifilens.llm.benchmark_leaks import find_leaks
-from wifilens.llm.common import store, table
+from wifilens.llm.common import new_names, store, table
 from wifilens.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from wifilens.llm.near_duplicates import near_duplicates
 from wifilens.llm.packing import pack_documents
@@ -25,24 +25,27 @@ from wifilens.llm.secret_scan import redact_secrets
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is null, has no letter or resembles no language that the documents are labelled with."""
     columns = docs.columns
-    known = identify_languages(docs, learn_languages(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0))
+    lang, score = new_names(docs, "lang_pred", "score")
+    known = identify_languages(docs, learn_languages(docs), outputs=(lang, score)).where((F.col(lang) != UNKNOWN) & (F.col(score) > 0))
     return known.select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops near-duplicates of a document with a smaller id."""
+    """Drops near-duplicates of a document with a smaller id; rows that share an id and text stay or go together."""
+    (gone,) = new_names(docs, "_gone")
     dropped = (near_duplicates(docs).where(~F.col("kept"))
-               .select(F.struct("row_id", "digest").alias("_gone")).distinct())
+               .select(F.struct("row_id", "digest").alias(gone)).distinct())
     key = F.struct(F.col("doc_id").alias("row_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
-    return docs.join(dropped, key == F.col("_gone"), "left_anti")
+    return docs.join(dropped, key == F.col(gone), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     # Rows without an id and rows that share one are told apart by their texts.
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
-    leaks = find_leaks(keyed, table(spark, sf_dir, "benchmark"), id_col="_row").select(F.col("row_id").alias("_row")).distinct()
-    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
+    (row,) = new_names(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    leaks = find_leaks(keyed, table(spark, sf_dir, "benchmark"), id_col=row).select(F.col("row_id").alias(row)).distinct()
+    return keyed.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
