@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..session import new_run_dir
-from ..sources import sinks
+from ..sources import feeds, sinks
+from .account_index import LOG_TIMES, account_rows
 from .inputs import Reports
 
 
@@ -27,32 +28,45 @@ def most_active_account(log: DataFrame) -> str | None:
 
 def search_logs(spark: SparkSession, data_dir: str, account: str | None = None,
                 start: dt.datetime | None = None, end: dt.datetime | None = None,
-                page: int = 1, page_size: int = 50) -> DataFrame:
-    """One page of an account's portal events; the account defaults to the most active one."""
-    r = Reports(spark, data_dir)
-    account = account if account is not None else most_active_account(r.portal)
-    return R.search_logs(r.portal, account, start, end, page, page_size)
+                page: int = 1, page_size: int = 50, index: str | None = None) -> DataFrame:
+    """One page of an account's portal events; the account defaults to the most active one.
+
+    ``index`` is a folder filled by ``account_index.index_logs``; a given account is then looked up there.
+    """
+    return _search(spark, data_dir, "portal", account, start, end, page, page_size, index)
 
 
-# Logs that can be searched by account beside the portal log, with the column that holds an event's time.
-SERVICE_LOG_TIMES = {"usage": "start_time", "radius": "date_time", "provisioning": "log_time"}
+def _search(spark: SparkSession, data_dir: str, log: str, account: str | None, start: dt.datetime | None,
+            end: dt.datetime | None, page: int, page_size: int, index: str | None) -> DataFrame:
+    if index is not None and account is not None:
+        found = account_rows(spark, index, log, account.partition("@")[0] or account)
+        rows = found.select("odate", *(c for c in found.columns if c != "odate"))   # the partition column comes last
+    else:
+        rows = getattr(Reports(spark, data_dir), log)
+        account = account if account is not None else most_active_account(rows)
+    return R.search_logs(rows, account, start, end, page, page_size, LOG_TIMES[log])
 
 
 def search_service_logs(spark: SparkSession, data_dir: str, log: str = "usage", account: str | None = None,
                         start: dt.datetime | None = None, end: dt.datetime | None = None,
-                        page: int = 1, page_size: int = 50) -> DataFrame:
-    """One page of an account's sessions, RADIUS requests or provisioning records (default: the most active account)."""
-    rows = getattr(Reports(spark, data_dir), log)
-    account = account if account is not None else most_active_account(rows)
-    return R.search_logs(rows, account, start, end, page, page_size, SERVICE_LOG_TIMES[log])
+                        page: int = 1, page_size: int = 50, index: str | None = None) -> DataFrame:
+    """One page of an account's sessions, RADIUS requests or provisioning records, searched as in ``search_logs``."""
+    return _search(spark, data_dir, log, account, start, end, page, page_size, index)
+
 
+def account_timeline(spark: SparkSession, data_dir: str, account: str | None = None, index: str | None = None) -> DataFrame:
+    """One account's merged history; the account defaults to the most active portal account.
 
-def account_timeline(spark: SparkSession, data_dir: str, account: str | None = None) -> DataFrame:
-    """One account's merged history; the account defaults to the most active portal account."""
+    With an ``index`` as in ``search_logs`` a given account is looked up there.  Otherwise only raw lines that can name the account are parsed.
+    """
+    if index is not None and account is not None:
+        return R.account_timeline(*(account_rows(spark, index, log, account) for log in ("portal", "radius", "usage", "provisioning")), account)
     r = Reports(spark, data_dir)
     if account is None:
         from ..functions.classify import strip_realm
         account = most_active_account(r.portal.select(strip_realm(F.col("user_name")).alias("user_name")))
+    if account is not None:
+        r.use(raw_lines=r.raw_lines.filter(feeds.may_name(account)))
     return R.account_timeline(r.portal, r.radius, r.usage, r.provisioning, account)
 
 

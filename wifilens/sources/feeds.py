@@ -124,6 +124,12 @@ def read_feed_lines(raw_lines: DataFrame, feeds: list[str] | None = None,
             .select("feed", "src_file", "line_no", "fields"))
 
 
+def may_name(account: str) -> Column:
+    """Whether a RADIUS or provisioning line can hold the account's name; escapes and the request mark may split it."""
+    plain = F.replace(F.col("line"), F.lit("Access-Request:"), F.lit(""))
+    return plain.contains(account) | F.col("line").contains("\\")
+
+
 def quarantine_feed_rejects(raw_lines: DataFrame, feeds: list[str] | None = None,
                             specs: dict[str, FeedSpec] = LINE_FEEDS) -> DataFrame:
     """Rejected lines: ``feed, src_file, line_no, raw, reason``."""
