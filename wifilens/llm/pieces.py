@@ -23,8 +23,8 @@ from wifilens.llm.character_map import SPACE, Normaliser, message_fields, settin
 from wifilens.llm.common import row_groups, table, utf8_view
 
 MODEL = "piece_bpe_32k.model"
-_TOGETHER = 1 << 23         # bytes of text encoded at once
-_KNOWN = 1 << 21            # ids of words remembered from one group of texts to the next
+_TOGETHER = 1 << 20         # bytes of text encoded at once
+_KNOWN = 1 << 19            # ids of words remembered from one group of texts to the next
 _BLOCK = 1 << 16            # ids decoded at once
 _BYTE, _SYMBOL = 6, 4       # kinds of pieces
 # Normalizer settings (field 3) that leave the text as it is: no leading space, no joined spaces, no marks for spaces.
@@ -51,6 +51,7 @@ class PieceCoder:
         self.lengths = np.where(self.is_byte, 1, [len(p[1]) for p in pieces])
         inner = re.compile(f"[^{SPACE}]{SPACE}")
         self.known: dict[str, list[int]] = {}
+        self.held = 0
         self.separable = not any(inner.search(p[1].decode()) for p in pieces)
 
     def _words(self, data: bytes, bounds: np.ndarray) -> pa.DictionaryArray:
@@ -76,8 +77,10 @@ class PieceCoder:
         new = [word for word in distinct if word not in self.known]
         self.known.update(zip(new, self.library.encode(new, num_threads=1)))
         found = [self.known[word] for word in distinct]
-        if sum(map(len, self.known.values())) > _KNOWN:
+        self.held += sum(len(self.known[word]) for word in new)
+        if self.held > _KNOWN:
             self.known.clear()
+            self.held = 0
         counts = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
         sizes, firsts = self.lengths[flat], np.cumsum(counts) - counts
