@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def _row_count(df: DataFrame) -> int:
     return df.count()
 
 
+# Lookup tables made from a dimension, kept as long as its DataFrame.  That always reads the files it was made with, so
+# a size checked once stays right.
+_lookups: WeakKeyDictionary[DataFrame, dict[str, DataFrame]] = WeakKeyDictionary()
+
+
+def _lookup_table(dimension: DataFrame, kind: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The lookup table of one kind, whose size is checked for the first of a job's joins only."""
+    known = _lookups.setdefault(dimension, {})
+    if kind not in known:
+        known[kind] = build()
+    return known[kind]
+
+
 def live_rows(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("state") == LIVE)
 
@@ -50,7 +66,7 @@ def controller_lookup(df: DataFrame, controllers: DataFrame, ip_col: str = "ac_i
 
     Unknown controllers vanish and an address listed twice doubles its rows.
     """
-    dim = bounded_broadcast(live_controllers(controllers), "controllers")
+    dim = _lookup_table(controllers, "controllers", lambda: bounded_broadcast(live_controllers(controllers), "controllers"))
     return df.join(dim.withColumnRenamed("ac_ip", "_dim_ac_ip"),
                    F.col(ip_col) == F.col("_dim_ac_ip"), "inner").drop("_dim_ac_ip")
 
@@ -81,7 +97,8 @@ def ip_range_lookup(df: DataFrame, ip_col: str, segments: DataFrame, how: str =
     drops unlocated rows; ``how='left'`` keeps them once with ``miss_value``.
     Overlapping ranges multiply rows.
     """
-    buckets = bounded_broadcast(range_buckets(segments), max_rows=5 * DIMENSION_ROW_BOUNDS["ip_segments"])
+    buckets = _lookup_table(segments, "ranges", lambda: bounded_broadcast(
+        range_buckets(segments), max_rows=5 * DIMENSION_ROW_BOUNDS["ip_segments"]))
     ip_num = ipv4_to_long(F.col(ip_col))
     left = df.withColumn("_ip_num", ip_num).withColumn(
         "_bucket", F.shiftright(F.col("_ip_num"), RANGE_BUCKET_BITS))

@@ -1,16 +1,19 @@
 """Authentication funnels: the seven-step long form and the wide stage report.
 
-Every input is first reduced to one row per (odate, prov_id), so the funnel
-joins only small aggregates; pairwise sums are computed from counts and sums
-instead of materialising row pairs.
+All reports behind a funnel are first added up to one row per day and province
+(``province_counts``).  That table is small enough to keep for every day, and
+both funnels are computed from its rows alone, without a join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .diagnosis import CHALLENGE_REASONS, RADIUS_CAUSE_COLUMNS, days_served
+from ..functions import classify as C
+from .diagnosis import RADIUS_CAUSE_COLUMNS
 from .dims import controller_lookup
 
 KEYS = ["odate", "prov_id"]
@@ -25,85 +28,98 @@ def _sum_cols(cols) -> F.Column:
     return sum((F.col(c) for c in cols), F.lit(0).cast("long"))
 
 
-def _step(df: DataFrame, step: int, success, failed, network=None) -> DataFrame:
-    return df.select("odate", "prov_id", F.lit(step).alias("step"),
-                     success.cast("long").alias("success_num"), failed.cast("long").alias("failed_num"),
-                     (network if network is not None else F.lit(0)).cast("long").alias("network_failed_num"))
-
-
-def pushed_portals(portal: DataFrame, controllers: DataFrame) -> DataFrame:
-    """Portal rows of any type with an address, per day (closed midnight interval) and province."""
-    rows = portal.filter(F.col("user_ip").isNotNull()).select(
-        F.explode(days_served(F.col("date_time"))).alias("odate"), "ac_ip")
-    return controller_lookup(rows, controllers).groupBy(*KEYS).agg(F.count("*").alias("m"))
-
-
-def step_status(traffic: DataFrame, pushed: DataFrame, normal_out: DataFrame, attack_out: DataFrame,
-                challenge: DataFrame, auth: DataFrame, radius_err: DataFrame) -> DataFrame:
-    """The seven-step funnel in long form."""
-    s1 = _step(traffic, 1, F.col("success_num"), F.col("pv_num") - F.col("success_num"))
-    s2 = _step(traffic.join(pushed, KEYS, "inner"), 2, F.col("m"), F.col("success_num") - F.col("m"))
-    net = _sum_cols(NETWORK_COLUMNS)
-    a6 = normal_out.groupBy(*KEYS).agg(
-        F.count("*").alias("n6"), F.sum("success_total").alias("s6"),
-        F.sum("failed_total").alias("f6"), F.sum(net).alias("w6"))
-    a7 = attack_out.groupBy(*KEYS).agg(
-        F.count("*").alias("n7"), F.sum("success_total").alias("s7"),
-        F.sum("failed_total").alias("f7"), F.sum(net).alias("w7"))
-    both = a6.join(a7, KEYS, "inner")
-    s3 = _step(both, 3, F.col("n6") * F.col("s7") + F.col("n7") * F.col("s6"),
-               F.col("n6") * F.col("f7") + F.col("n7") * F.col("f6"),
-               F.col("n6") * F.col("w7") + F.col("n7") * F.col("w6"))
-    s4_base = a6.select(*KEYS, F.col("s6").alias("prev_success"), F.col("f6").alias("prev_failed"))
-    s4 = _step(s4_base, 4, F.col("prev_success"), F.col("prev_failed"))
-    cha = challenge.select(*KEYS, _sum_cols([c for c, _ in CHALLENGE_REASONS]).alias("f"))
-    s5_base = s4_base.join(cha, KEYS, "inner").select(
-        *KEYS, (F.col("prev_success") - F.col("f")).alias("success"), F.col("f"))
-    s5 = _step(s5_base, 5, F.col("success"), F.col("f"))
-    au = auth.select(*KEYS, (F.col("connected_num") + F.col("blocked_num") + F.col("bas_err_num")).alias("f"))
-    s6_base = (s5_base.select(*KEYS, F.col("success").alias("prev"))
-               .join(au, KEYS, "inner").select(*KEYS, (F.col("prev") - F.col("f")).alias("success"), "f"))
-    s6 = _step(s6_base, 6, F.col("success"), F.col("f"))
-    rd = radius_err.select(*KEYS, _sum_cols(RADIUS_CAUSE_COLUMNS).alias("f"))
-    s7_base = (s6_base.select(*KEYS, F.col("success").alias("prev"))
-               .join(rd, KEYS, "inner").select(*KEYS, (F.col("prev") - F.col("f")).alias("success"), "f"))
-    s7 = _step(s7_base, 7, F.col("success"), F.col("f"))
-    out = s1
-    for s in (s2, s3, s4, s5, s6, s7):
-        out = out.unionByName(s)
-    return out
-
-
-def auth_funnel(traffic: DataFrame, normal_out: DataFrame, attack_out: DataFrame,
-                challenge_by_ac: DataFrame, auth: DataFrame, radius_err: DataFrame) -> DataFrame:
-    """The wide funnel, one row per portal traffic row; a stage is 0 when a term is missing."""
-    total = F.col("other_errors") + F.col("failed_total") + F.col("success_total")
-    n = normal_out.groupBy(*KEYS).agg(F.sum(total).alias("N"),
-                                      F.sum(_sum_cols(PRE_CHALLENGE_COLUMNS)).alias("F"))
-    s = attack_out.groupBy(*KEYS).agg(F.sum(total).alias("S"))
-    e = challenge_by_ac.groupBy(*KEYS).agg(F.sum("err_num").alias("E"))
-    a = auth.groupBy(*KEYS).agg(F.sum(F.col("connected_num") + F.col("blocked_num")
-                                      + F.col("bas_err_num")).alias("A"))
-    r = radius_err.groupBy(*KEYS).agg(F.sum(_sum_cols(RADIUS_CAUSE_COLUMNS)).alias("R"))
-    df = traffic
-    for part in (n, s, e, a, r):
-        df = df.join(part, KEYS, "left")
-    N, S_, F_, E, A_, R = (F.col(c) for c in ("N", "S", "F", "E", "A", "R"))
-
-    def zero_if_missing(value, terms):
-        cond = None
-        for t in terms:
-            cond = t.isNull() if cond is None else cond | t.isNull()
-        return F.when(cond, F.lit(0)).otherwise(value).cast("long")
-
-    return df.select(
-        "odate", "prov_id",
-        F.col("pv_num").cast("long").alias("portal_index_request"),
-        F.col("success_num").cast("long").alias("ac_push_portal"),
-        zero_if_missing(S_ + N, [S_, N]).alias("all_login_request"),
-        zero_if_missing(N, [N]).alias("normal_login_request"),
-        zero_if_missing(N - F_, [N, F_]).alias("cha_request"),
-        zero_if_missing(N - F_ - E, [N, F_, E]).alias("auth_request"),
-        zero_if_missing(N - F_ - E - A_, [N, F_, E, A_]).alias("radius_request"),
-        zero_if_missing(N - F_ - E - A_ - R, [N, F_, E, A_, R]).alias("auth_success"))
-
+def portal_addresses(portal: DataFrame) -> DataFrame:
+    """Portal rows of any type per day, client address and controller.
+
+    ``at_midnight`` counts those in the day's first second, and ``attempted`` says whether one is a login attempt.
+    """
+    return (portal.filter(F.col("user_ip").isNotNull()).groupBy("odate", "user_ip", "ac_ip")
+            .agg(F.count("*").alias("num"),
+                 F.count_if(F.col("date_time") == F.col("odate").cast("timestamp_ntz")).alias("at_midnight"),
+                 F.coalesce(F.max(F.col("op_type") == C.LOGIN_ATTEMPT_OP), F.lit(False)).alias("attempted")))
+
+
+def pushed_portals(addresses: DataFrame, controllers: DataFrame) -> DataFrame:
+    """Portal rows with an address per day and province; rows at midnight also end the day before."""
+    served = F.array(F.struct(F.col("odate"), F.col("num")),
+                     F.struct(F.date_sub("odate", 1).alias("odate"), F.col("at_midnight").alias("num")))
+    rows = (addresses.select("ac_ip", F.inline(served)).filter(F.col("num") > 0)
+            .groupBy("odate", "ac_ip").agg(F.sum("num").alias("num")))
+    return controller_lookup(rows, controllers).groupBy(*KEYS).agg(F.sum("num").alias("pushed"))
+
+
+def province_counts(traffic: DataFrame, pushed: DataFrame, normal_out: DataFrame, attack_out: DataFrame,
+                    challenge_by_ac: DataFrame, auth: DataFrame, radius_err: DataFrame) -> DataFrame:
+    """What the funnels count, one row per day and province; null where a report has no rows.
+
+    ``radius_failed`` lists the failures of each controller, because the last step is reported per controller.
+    """
+    def outcomes(df: DataFrame, kind: str) -> DataFrame:
+        return df.select(
+            *KEYS, F.lit(1).alias(f"{kind}_rows"), F.col("success_total").alias(f"{kind}_ok"),
+            F.col("failed_total").alias(f"{kind}_failed"), _sum_cols(NETWORK_COLUMNS).alias(f"{kind}_network"),
+            _sum_cols(("other_errors", "failed_total", "success_total")).alias(f"{kind}_logins"),
+            _sum_cols(PRE_CHALLENGE_COLUMNS).alias(f"{kind}_before_challenge"))
+
+    parts = [
+        traffic.select(*KEYS, F.col("pv_num").alias("views"), F.col("success_num").alias("served")),
+        pushed.select(*KEYS, "pushed"),
+        outcomes(normal_out, "normal"),
+        outcomes(attack_out, "attack").drop("attack_before_challenge"),
+        challenge_by_ac.select(*KEYS, F.col("err_num").alias("challenge_failed")),
+        auth.select(*KEYS, _sum_cols(("connected_num", "blocked_num", "bas_err_num")).alias("auth_failed")),
+        radius_err.select(*KEYS, _sum_cols(RADIUS_CAUSE_COLUMNS).alias("radius_failed")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = [c for c in rows.columns if c not in (*KEYS, "radius_failed")]
+    return rows.groupBy(*KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in sums],
+                                   F.collect_list("radius_failed").alias("radius_failed"))
+
+
+def _in_known_province() -> F.Column:
+    """Reports are matched by day and province; rows without one match nothing."""
+    return F.col("odate").isNotNull() & F.col("prov_id").isNotNull()
+
+
+def step_status(counts: DataFrame) -> DataFrame:
+    """The seven-step funnel in long form, from ``province_counts``.
+
+    Step 3 adds up every pair of a normal and an attack outcome row, so each side counts once per row of the other.
+    """
+    def step(number: int, success: F.Column, failed: F.Column, network: F.Column | None = None) -> F.Column:
+        return F.struct(F.lit(number).alias("step"), success.cast("long").alias("success_num"),
+                        failed.cast("long").alias("failed_num"),
+                        (F.lit(0) if network is None else network).cast("long").alias("network_failed_num"))
+
+    def pairs(what: str) -> F.Column:
+        return F.col("normal_rows") * F.col(f"attack_{what}") + F.col("attack_rows") * F.col(f"normal_{what}")
+
+    served, pushed, challenge, auth = (F.col(c) for c in ("served", "pushed", "challenge_failed", "auth_failed"))
+    challenged = F.col("normal_ok") - challenge
+    authorised = challenged - auth
+    steps = F.array(step(1, served, F.col("views") - served), step(2, pushed, served - pushed),
+                    step(3, pairs("ok"), pairs("failed"), pairs("network")),
+                    step(4, F.col("normal_ok"), F.col("normal_failed")),
+                    step(5, challenged, challenge), step(6, authorised, auth))
+    per_controller = F.transform("radius_failed", lambda failed: step(7, authorised - failed, failed))
+    # A step without one of its reports has a null count.
+    return (counts.select(*KEYS, F.inline(F.concat(steps, per_controller)))
+            .filter(F.col("success_num").isNotNull() & F.col("failed_num").isNotNull()
+                    & (_in_known_province() | F.col("step").isin(1, 4))))
+
+
+def auth_funnel(counts: DataFrame) -> DataFrame:
+    """The wide funnel from ``province_counts``, one row per day and province with portal traffic; a stage is 0 when a term is missing."""
+    def known(name: str) -> F.Column:
+        return F.when(_in_known_province(), F.col(name))
+
+    radius = F.when(F.size("radius_failed") > 0, F.aggregate("radius_failed", F.lit(0).cast("long"), lambda a, b: a + b))
+    normal = known("normal_logins")
+    challenged = normal - F.col("normal_before_challenge")
+    authorised = challenged - F.col("challenge_failed")
+    asked = authorised - F.col("auth_failed")
+    stages = {"all_login_request": normal + F.col("attack_logins"), "normal_login_request": normal,
+              "cha_request": challenged, "auth_request": authorised, "radius_request": asked, "auth_success": asked - radius}
+    return counts.filter(F.col("served").isNotNull()).select(
+        *KEYS, F.col("views").alias("portal_index_request"), F.col("served").alias("ac_push_portal"),
+        *[F.coalesce(stage, F.lit(0)).cast("long").alias(name) for name, stage in stages.items()])

@@ -32,8 +32,12 @@ def locate_access_hits(hits: DataFrame, segments: DataFrame) -> DataFrame:
 
 def online_ips(portal: DataFrame, segments: DataFrame) -> DataFrame:
     """Distinct addresses per day with any login attempt; province of each containing range, else -1."""
-    ips = (portal.filter((F.col("op_type") == C.LOGIN_ATTEMPT_OP) & F.col("user_ip").isNotNull())
-           .select("odate", "user_ip").distinct())
+    return locate_addresses(portal.filter((F.col("op_type") == C.LOGIN_ATTEMPT_OP) & F.col("user_ip").isNotNull()), segments)
+
+
+def locate_addresses(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each day's distinct addresses with the province of each containing range, else -1."""
+    ips = rows.select("odate", "user_ip").distinct()
     return ip_range_lookup(ips, "user_ip", segments, "left").select("odate", "prov_id", "user_ip")
 
 

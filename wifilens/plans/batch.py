@@ -170,11 +170,12 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
     st.day("online_ip_count_day", W.online_ip_count_day(r.online), day)
 
     # Funnels.
-    st.day("step_status_day", FN.step_status(r.traffic, FN.pushed_portals(until_midnight, r.controllers),
-                                             r.normal_outcomes, r.attack_outcomes, r.challenge,
-                                             r.auth_errors, r.radius_errors), day)
-    st.day("auth_funnel_day", FN.auth_funnel(r.traffic, r.normal_outcomes, r.attack_outcomes,
-                                             r.challenge_by_controller, r.auth_errors, r.radius_errors), day)
+    pushed = FN.pushed_portals(FN.portal_addresses(until_midnight), r.controllers)
+    counts = st.day("province_counts_day", FN.province_counts(
+        r.traffic, pushed, r.normal_outcomes, r.attack_outcomes, r.challenge_by_controller, r.auth_errors,
+        r.radius_errors), day)
+    st.day("step_status_day", FN.step_status(counts), day)
+    st.day("auth_funnel_day", FN.auth_funnel(counts), day)
 
     # Usage and plans.
     active = st.day("active_users_day", U.active_users(r.usage, "day"), day)

@@ -9,6 +9,7 @@ from ..operators import attacks as A
 from ..operators import capacity as CP
 from ..operators import diagnosis as D
 from ..operators import funnel as FN
+from .batch import Store
 from .inputs import Reports
 
 
@@ -62,18 +63,21 @@ def radius_errors_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reports(spark, data_dir).radius_errors
 
 
-def step_status_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-step login funnel per day and province."""
-    r = Reports(spark, data_dir)
-    return FN.step_status(r.traffic, FN.pushed_portals(r.portal, r.controllers), r.normal_outcomes,
-                          r.attack_outcomes, r.challenge, r.auth_errors, r.radius_errors)
+def _province_counts(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return Store(spark, store).read("province_counts_day") if store else Reports(spark, data_dir).province_counts
 
 
-def auth_funnel_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide authentication funnel per day and province."""
-    r = Reports(spark, data_dir)
-    return FN.auth_funnel(r.traffic, r.normal_outcomes, r.attack_outcomes, r.challenge_by_controller,
-                          r.auth_errors, r.radius_errors)
+def step_status_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Seven-step login funnel per day and province.
+
+    With ``store``, the folder that the daily runs fill, the funnel comes from their stored counts and no log is read.
+    """
+    return FN.step_status(_province_counts(spark, data_dir, store))
+
+
+def auth_funnel_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Wide authentication funnel per day and province, from the logs or from the daily runs' ``store``."""
+    return FN.auth_funnel(_province_counts(spark, data_dir, store))
 
 
 def controller_health_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,9 @@ steps AS (
     ON p.odate = t.odate AND p.prov_id = t.prov_id
   UNION ALL
   SELECT a.odate, a.prov_id, 3, sum(a.success_total + n.success_total), sum(a.failed_total + n.failed_total),
-         sum(({_NET.replace('obs_failed', 'a.obs_failed').replace('obs_resp_expired', 'a.obs_resp_expired').replace('ac_bas_resp_expired', 'a.ac_bas_resp_expired').replace('auth_bas_err', 'a.auth_bas_err').replace('cha_bas_err', 'a.cha_bas_err')})
-             + ({_NET.replace('obs_failed', 'n.obs_failed').replace('obs_resp_expired', 'n.obs_resp_expired').replace('ac_bas_resp_expired', 'n.ac_bas_resp_expired').replace('auth_bas_err', 'n.auth_bas_err').replace('cha_bas_err', 'n.cha_bas_err')}))
-  FROM attack_outcomes a JOIN normal_out n ON a.odate = n.odate AND a.prov_id = n.prov_id GROUP BY a.odate, a.prov_id
+         sum(a.network + n.network)
+  FROM (SELECT *, {_NET} AS network FROM attack_outcomes) a JOIN (SELECT *, {_NET} AS network FROM normal_out) n
+    ON a.odate = n.odate AND a.prov_id = n.prov_id GROUP BY a.odate, a.prov_id
   UNION ALL SELECT odate, prov_id, 4, s, f, 0 FROM s4
   UNION ALL SELECT odate, prov_id, 5, s, f, 0 FROM s5
   UNION ALL SELECT odate, prov_id, 6, s, f, 0 FROM s6

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,11 @@ class Inputs:
             self.__dict__[name] = df
         return self
 
+    def store_together(self, *names: str) -> None:
+        """Build stages that store their rows at the same time, so that one's last tasks don't leave the cluster idle."""
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(lambda name: getattr(self, name)), names))
+
     # dimensions
     @cached_property
     def controllers(self) -> DataFrame:
@@ -78,8 +84,8 @@ class Inputs:
     def portal(self) -> DataFrame:
         return loaders.load_portal_log(self.table("portal_log"))
 
-    def portal_prefiltered(self, op_type: str) -> DataFrame:
-        """Loaded portal rows of one operation type, with a raw-text filter the scan can push.
+    def portal_prefiltered(self, op_type: str | None = None) -> DataFrame:
+        """Loaded portal rows, those of one operation type with a raw-text filter the scan can push.
 
         A cleaned value equal to ``op_type`` implies the raw value contains it,
         so the containment test on the stored column drops other rows before
@@ -87,8 +93,8 @@ class Inputs:
         """
         if "portal" in self.__dict__:
             return self.portal
-        raw = self.table("portal_log").filter(F.col("op_type").contains(op_type))
-        return loaders.load_portal_log(raw)
+        raw = self.table("portal_log")
+        return loaders.load_portal_log(raw.filter(F.col("op_type").contains(op_type)) if op_type else raw)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -223,6 +229,22 @@ class Reports(Inputs):
         from ..operators import traffic as W
         return W.online_ips(self.portal, self.segments)
 
+    @cached_property
+    def portal_addresses(self) -> DataFrame:
+        # Stored once: the addresses online and the pages pushed both come from it.
+        from ..operators import funnel as FN
+        return FN.portal_addresses(self.portal_prefiltered()).checkpoint(eager=True)
+
+    @cached_property
+    def province_counts(self) -> DataFrame:
+        """The table behind both funnels."""
+        from ..operators import funnel as FN
+        from ..operators import traffic as W
+        self.store_together("classified", "portal_addresses", "radius", "access_hits")
+        self.use(online=W.locate_addresses(self.portal_addresses.filter("attempted"), self.segments))
+        return FN.province_counts(self.traffic, FN.pushed_portals(self.portal_addresses, self.controllers), self.normal_outcomes,
+                                  self.attack_outcomes, self.challenge_by_controller, self.auth_errors, self.radius_errors)
+
     @cached_property
     def visitors(self) -> DataFrame:
         from ..operators import traffic as W
