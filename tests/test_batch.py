@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from wifilens.plans import batch, portal, traffic
+from wifilens.plans import batch, diagnosis, portal, traffic
 
 from .conftest import data_dir
 
@@ -49,6 +49,10 @@ def test_days_gather_in_one_store(spark, tmp_path):
     online = traffic.online_ips_day(spark, folder).filter(F.col("odate").isin(days) & (F.col("prov_id") != -1))
     assert counted == online.select("user_ip", "prov_id").distinct().count()
 
+    funnel = diagnosis.auth_funnel_day(spark, str(no_logs), store)
+    assert funnel.count() > 0 and sorted(funnel.collect()) == sorted(
+        batch.Store(spark, store).read("auth_funnel_day").select(*funnel.columns).collect())
+
 
 def test_store_replaces_and_expires_days(spark, tmp_path):
     days = [dt.date(2024, 2, d) for d in (5, 6, 7)]
