@@ -110,21 +110,22 @@ def days_served(ts: F.Column) -> F.Column:
 
 
 def status_failures(normal: DataFrame, subscriptions: DataFrame, controllers: DataFrame) -> DataFrame:
-    """Status-error logins matched to subscriptions created that day, by lock status."""
+    """Pairs of a status-error login and a subscription of the same name created that day, by lock status."""
     logins = (normal.filter(F.col("detail_info") == F.lit(C.MSG_WRONG_STATUS))
-              .select("odate", C.strip_realm(F.col("user_name")).alias("name"), "ac_ip"))
+              .groupBy("odate", C.strip_realm(F.col("user_name")).alias("name"), "ac_ip").agg(F.count("*").alias("logins")))
     subs = (subscriptions.filter(F.col("bms_subscription_status").isin(
                 STATUS_DEFAULT_LOCK, STATUS_FLOW_LOCK, STATUS_CANCEL_LOCK)
                 & F.col("bms_create_time").isNotNull())
             .select(F.explode(days_served(F.col("bms_create_time"))).alias("odate"),
                     F.col("bms_user_name").alias("name"), "bms_node_id",
-                    F.col("bms_subscription_status").alias("status")))
+                    F.col("bms_subscription_status").alias("status"))
+            .groupBy("odate", "name", "bms_node_id", "status").agg(F.count("*").alias("subs")))
     pairs = logins.join(subs, ["odate", "name"], "inner")
     triples = controller_lookup(pairs, controllers).filter(F.col("prov_id") == F.col("bms_node_id"))
-    return triples.groupBy("odate", "prov_id").agg(
-        F.count_if(F.col("status") == STATUS_DEFAULT_LOCK).alias("default_lock_num"),
-        F.count_if(F.col("status") == STATUS_FLOW_LOCK).alias("flow_lock_num"),
-        F.count_if(F.col("status") == STATUS_CANCEL_LOCK).alias("cancel_lock_num"))
+    locks = {"default_lock_num": STATUS_DEFAULT_LOCK, "flow_lock_num": STATUS_FLOW_LOCK, "cancel_lock_num": STATUS_CANCEL_LOCK}
+    return triples.groupBy("odate", "prov_id").agg(*[
+        F.sum(F.when(F.col("status") == status, F.col("logins") * F.col("subs")).otherwise(0)).cast("long").alias(name)
+        for name, status in locks.items()])
 
 
 _CHALLENGE_MESSAGES = (C.MSG_CHA_CONNECTED, C.MSG_CHA_REJECTED, C.MSG_CHA_BLOCKED, C.MSG_CHA_BAS_ERR,
