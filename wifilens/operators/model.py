@@ -1,10 +1,8 @@
 """A learned score for automated login attacks per client address and day.
 
-The threshold tiers label addresses that clearly attack; a logistic regression
-over behavioural features learns what separates them from the rest, so
-addresses that behave like attackers but stay under the fixed thresholds get a
-high score.  Features are per-(day, address) aggregates computed by Spark, and
-training and scoring run in Spark ML on the executors.
+The threshold tiers label addresses that attack by sheer volume.  A logistic regression learns from them how attackers
+behave, not how much they do: no feature depends on the number of attempts, so an address that behaves like them but
+stays under the thresholds gets a high score.
 """
 
 from __future__ import annotations
@@ -19,36 +17,36 @@ from pyspark.sql import functions as F
 from ..functions import classify as C
 from .attacks import CLASS_ACCOUNT, CLASS_FIXED_PARAM, CLASS_IP
 
-FEATURES = ("log_attempts", "log_names", "log_controllers", "log_agents", "wrong_pwd_rate",
-            "success_rate", "failure_rate", "log_peak_minute", "names_per_attempt")
+SHARES = ("wrong_pwd_share", "success_share", "error_share")
+REPEATS = ("same_name", "same_agent")
+FEATURES = SHARES + REPEATS
 
 
 def address_features(classified: DataFrame) -> DataFrame:
-    """Per (odate, user_ip): behaviour features and the tier label (1 if any tier took it)."""
+    """Per (odate, user_ip): behaviour features and the tier label (1 if any tier took it).
+
+    ``same_name`` and ``same_agent`` are the shares of an address's pairs of attempts that agree in account name and
+    browser.  Unlike counts of distinct values they don't change with the number of attempts.  Rates per minute are left
+    out: they would let the model find the labelled addresses by their volume again.
+    A single attempt has no pairs, and its shares are 0; missing names and browsers each count as one value.
+    """
+    keys = ["odate", "user_ip"]
     rows = classified.filter(F.col("user_ip").isNotNull())
-    minute = F.date_trunc("minute", F.col("date_time"))
-    per_minute = (rows.groupBy("odate", "user_ip", minute.alias("m")).agg(F.count("*").alias("k"))
-                  .groupBy("odate", "user_ip").agg(F.max("k").alias("peak_minute")))
-    attacker = F.col("login_class").isin(CLASS_FIXED_PARAM, CLASS_IP, CLASS_ACCOUNT)
-    base = rows.groupBy("odate", "user_ip").agg(
-        F.count("*").alias("attempts"),
-        F.count_distinct("user_name").alias("names"),
-        F.count_distinct("ac_ip").alias("controllers"),
-        F.count_distinct("user_agent").alias("agents"),
-        F.avg((F.col("detail_info") == F.lit(C.MSG_WRONG_PASSWORD)).cast("double")).alias("wrong_pwd_rate"),
-        F.avg((F.col("detail_info") == F.lit(C.MSG_SUCCESS)).cast("double")).alias("success_rate"),
-        F.avg(F.col("err_type").isNotNull().cast("double")).alias("failure_rate"),
-        F.max(attacker.cast("int")).alias("label"))
-    df = base.join(per_minute, ["odate", "user_ip"], "left")
-    return df.select(
-        "odate", "user_ip", "attempts", "names", "label",
-        F.log1p("attempts").alias("log_attempts"), F.log1p("names").alias("log_names"),
-        F.log1p("controllers").alias("log_controllers"), F.log1p("agents").alias("log_agents"),
-        F.coalesce("wrong_pwd_rate", F.lit(0.0)).alias("wrong_pwd_rate"),
-        F.coalesce("success_rate", F.lit(0.0)).alias("success_rate"),
-        F.coalesce("failure_rate", F.lit(0.0)).alias("failure_rate"),
-        F.log1p(F.coalesce("peak_minute", F.lit(0))).alias("log_peak_minute"),
-        (F.col("names") / F.col("attempts")).alias("names_per_attempt"))
+    detail = F.col("detail_info")
+    values = {"same_name": F.col("user_name"), "same_agent": F.col("user_agent")}
+    counted = (rows.select(*keys, F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()])))
+               .groupBy(*keys, "kind", "value").agg(F.count("*").cast("double").alias("n")))
+    same = counted.groupBy(*keys).agg(*[
+        F.sum(F.when(F.col("kind") == k, F.col("n") * (F.col("n") - 1)).otherwise(0.0)).alias(k) for k in REPEATS])
+    base = rows.groupBy(*keys).agg(
+        F.count("*").alias("attempts"), F.count_distinct("user_name").alias("names"),
+        F.max(F.col("login_class").isin(CLASS_FIXED_PARAM, CLASS_IP, CLASS_ACCOUNT).cast("int")).alias("label"),
+        F.count_if(detail == F.lit(C.MSG_WRONG_PASSWORD)).alias("wrong_pwd_share"),
+        F.count_if(detail == F.lit(C.MSG_SUCCESS)).alias("success_share"), F.count("err_type").alias("error_share"))
+    pairs = F.greatest(F.col("attempts") * (F.col("attempts") - 1.0), F.lit(1.0))
+    return base.join(same, keys).select(
+        *keys, "attempts", "names", "label", *[(F.col(c) / F.col("attempts")).alias(c) for c in SHARES],
+        *[(F.col(c) / pairs).alias(c) for c in REPEATS])
 
 
 def fit_attack_model(features: DataFrame, reg: float = 0.01) -> PipelineModel:
