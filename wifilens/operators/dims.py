@@ -17,7 +17,7 @@ PENDING = "pending"
 RANGE_BUCKET_BITS = 16
 # Ceiling for broadcasting a derived key set (rows).  Above it the join is a
 # shuffle join and AQE splits skewed partitions.
-KEY_SET_BROADCAST_ROWS = 2_000_000
+KEY_SET_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, dimension: str | None = None,

@@ -51,11 +51,11 @@ SCHEMAS: dict[str, T.StructType] = {
 # bounds below are generous ceilings used before any of them is broadcast.
 DIMENSION_ROW_BOUNDS: dict[str, int] = {
     "provinces": 10_000,
-    "ip_segments": 2_000_000,
-    "controllers": 2_000_000,
+    "ip_segments": 100_000,
+    "controllers": 500_000,
     "portal_pages": 10_000,
     "carrier_prefixes": 100_000,
-    "report_grants": 2_000_000,
+    "report_grants": 500_000,
 }
 
 
