@@ -86,3 +86,13 @@ def test_order_parts_and_replays_do_not_matter(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/store")
     batch_rows = portal.load_portal_log(spark, data_dir("sf0.001"))
     assert _bag(stored, batch_rows.columns) == _bag(batch_rows)
+
+
+def test_many_small_files_take_few_batches(spark, tmp_path):
+    rows = spark.range(60).select(F.col("id").alias("line_no"), F.lit("made up for the test").alias("line"),
+                                  F.concat(F.lit("f"), F.col("id")).alias("src_file"))
+    ingest.land_files(rows, f"{tmp_path}/landing")
+    sizes = []
+    stream = ingest.file_stream(spark, f"{tmp_path}/landing", ingest.LINE_STREAM_SCHEMA)
+    ingest.run_available(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert sizes == [60]

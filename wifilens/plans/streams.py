@@ -4,6 +4,9 @@ Each job lands the source files in a drop folder in two waves, runs the stream
 until the available files are committed, then runs it again after the second
 wave; the second run resumes from the checkpoint, as after a stop.  The stored
 result is read back once both runs are done.
+
+Micro-batches are cut by size; ``files_per_trigger`` cuts them by number of files, and 1 takes files one by one.
+Results do not depend on it.
 """
 
 from __future__ import annotations
@@ -18,10 +21,6 @@ from ..streaming import ingest as S
 from ..streaming import live as L
 from .inputs import Reports
 
-# Files per micro-batch.  Results do not depend on it; 1 mirrors files arriving
-# one by one, larger values amortise the fixed cost of a micro-batch.
-FILES_PER_TRIGGER = 32
-
 
 def _waves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into the earlier and later half of their source files (by file name).
@@ -38,7 +37,7 @@ def _waves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _run_in_waves(spark: SparkSession, rows: DataFrame, schema, writer, run_dir: str,
-                  files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+                  files_per_trigger: int | None = None) -> None:
     landing, checkpoint = f"{run_dir}/landing", f"{run_dir}/checkpoint"
     for wave in _waves(rows):
         S.land_files(wave, landing)
@@ -47,7 +46,7 @@ def _run_in_waves(spark: SparkSession, rows: DataFrame, schema, writer, run_dir:
 
 
 def stream_portal_ingest(spark: SparkSession, data_dir: str,
-                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Portal files ingested as a stream into the day-partitioned portal table."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_portal")
@@ -62,7 +61,7 @@ def _feed_rows(r: Reports, feed: str) -> DataFrame:
 
 
 def stream_radius_ingest(spark: SparkSession, data_dir: str,
-                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """RADIUS files ingested as a stream; rejects go to the quarantine table."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_radius")
@@ -74,7 +73,7 @@ def stream_radius_ingest(spark: SparkSession, data_dir: str,
 
 
 def stream_access_ingest(spark: SparkSession, data_dir: str,
-                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Access files ingested as a stream into daily page-hit counts."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_access")
@@ -87,7 +86,7 @@ def stream_access_ingest(spark: SparkSession, data_dir: str,
 
 
 def stream_login_outcomes_hourly(spark: SparkSession, data_dir: str,
-                                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                                 files_per_trigger: int | None = None) -> DataFrame:
     """Hourly attempts, successes and wrong passwords per province, kept current as files arrive."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_hourly")
@@ -98,7 +97,7 @@ def stream_login_outcomes_hourly(spark: SparkSession, data_dir: str,
 
 
 def stream_tier1_pairs(spark: SparkSession, data_dir: str, threshold: int = L.FIXED_PARAM_THRESHOLD,
-                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Tier-1 attack pairs flagged as portal files arrive."""
     r = Reports(spark, data_dir)
     run_dir = new_run_dir(spark, "stream_tier1")

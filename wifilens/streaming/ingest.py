@@ -20,6 +20,9 @@ from ..sources import feeds, loaders, sinks
 from ..functions.text import file_day
 from ..sources.tables import SCHEMAS
 
+# Bytes of files that one micro-batch takes.  A backlog of many small files then needs few batches, each with its
+# fixed cost, and a batch stays no larger than an ordinary job's input.
+BATCH_SIZE = 1 << 30
 
 
 def land_files(rows: DataFrame, landing: str, file_col: str = "src_file") -> None:
@@ -31,10 +34,10 @@ def land_files(rows: DataFrame, landing: str, file_col: str = "src_file") -> Non
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the landing folder, ``files_per_trigger`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+                files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the landing folder, ``BATCH_SIZE`` bytes or ``files_per_trigger`` files per micro-batch."""
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing)
 
 
 def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
