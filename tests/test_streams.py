@@ -96,3 +96,18 @@ def test_many_small_files_take_few_batches(spark, tmp_path):
     stream = ingest.file_stream(spark, f"{tmp_path}/landing", ingest.LINE_STREAM_SCHEMA)
     ingest.run_available(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
     assert sizes == [60]
+
+
+def test_pairs_read_only_the_days_of_their_batch(spark, tmp_path):
+    """A stored day that a batch has no rows for is left alone: here it can't even be read."""
+    rows = Inputs(spark, data_dir("sf0.001")).table("portal_log").persist()
+    first, second = [r[0] for r in rows.filter("date_time is not null").select(F.to_date("date_time").alias("d"))
+                     .distinct().orderBy("d").limit(2).collect()]
+    write = live.pair_writer(f"{tmp_path}/pairs", f"{tmp_path}/emitted", 3)
+    write(rows.filter(F.to_date("date_time") == first), 0)
+    for part in (tmp_path / "pairs" / "batch_id=0" / f"odate={first}").glob("part-*"):
+        part.write_bytes(b"deliberately broken for the test")
+    write(rows.filter(F.to_date("date_time") == second), 1)
+    want = live.crossed_pairs(live.pair_times(rows.filter(F.to_date("date_time") == second)), 3)
+    assert _bag(spark.read.parquet(f"{tmp_path}/emitted/batch_id=1"), want.columns) == _bag(want)
+    rows.unpersist()

@@ -63,7 +63,12 @@ def pair_times(portal_rows: DataFrame) -> DataFrame:
 
 
 def crossed_pairs(times: DataFrame, threshold: int = FIXED_PARAM_THRESHOLD) -> DataFrame:
-    """Pairs with more than ``threshold`` attempts, and when the first attempt beyond it came."""
+    """Pairs with more than ``threshold`` attempts, and when the first attempt beyond it came.
+
+    Attempts are put in order for these pairs only, which are few.
+    """
+    many = times.groupBy(*PAIR_KEYS).agg(F.sum("n").alias("n")).filter(F.col("n") > threshold).select(*PAIR_KEYS)
+    times = times.join(many, PAIR_KEYS, "left_semi")
     seconds = times.groupBy(*PAIR_KEYS, "date_time").agg(F.sum("n").alias("n"))
     so_far = F.sum("n").over(Window.partitionBy(*PAIR_KEYS).orderBy("date_time"))
     return (seconds.withColumn("so_far", so_far).groupBy(*PAIR_KEYS)
@@ -72,14 +77,19 @@ def crossed_pairs(times: DataFrame, threshold: int = FIXED_PARAM_THRESHOLD) -> D
 
 
 def pair_writer(parts: str, emitted: str, threshold: int = FIXED_PARAM_THRESHOLD) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: stores what a batch adds, then emits its pairs that are past the threshold as they stand now."""
+    """foreachBatch sink: stores what a batch adds, then emits its pairs that are past the threshold as they stand now.
+
+    Only the days that the batch has rows for are read back, so its cost doesn't grow with the days stored before.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sinks.write_part(pair_times(batch), parts, batch_id, "odate")
         fields = [*PAIR_TIME_SCHEMA.fields, _BATCH, PAIR_OUTPUT_SCHEMA["odate"]]
         stored = spark.read.schema(T.StructType(fields)).parquet(parts)
-        touched = stored.filter(F.col("batch_id") == batch_id).select(*PAIR_KEYS).distinct()
-        sinks.write_part(crossed_pairs(stored.join(touched, PAIR_KEYS, "left_semi"), threshold), emitted, batch_id)
+        added = stored.filter(F.col("batch_id") == batch_id).select(*PAIR_KEYS)
+        days = [row["odate"] for row in added.select("odate").distinct().collect()]
+        crossed = crossed_pairs(stored.filter(F.col("odate").isin(days)), threshold)
+        sinks.write_part(added.distinct().join(crossed, PAIR_KEYS).select(*PAIR_OUTPUT_SCHEMA.names), emitted, batch_id)
     return write
 
 
