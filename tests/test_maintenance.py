@@ -78,3 +78,17 @@ def test_a_corrected_file_leaves_no_old_rows(spark, tmp_path):
     assert {tuple(r) for r in stored.select("src_file", "n").collect()} == {("a", 4), ("b", 3)}
     emptied = sinks.replace_files(rows(("a", 1, 1)).limit(0), path, corrected.select("src_file"))
     assert [tuple(r) for r in emptied.select("src_file", "n").collect()] == [("b", 3)]
+
+
+def test_loading_new_files_computes_their_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    made = spark.createDataFrame([("a", dt.date(2024, 2, 1), 1), ("b", dt.date(2024, 2, 2), 2)], "src_file string, odate date, n int")
+    rows = made.mapInPandas(count, made.schema)
+    stored = sinks.replace_files(rows, str(tmp_path / "store"), made.select("src_file"))
+    assert stored.count() == 2 and computed.value == 2

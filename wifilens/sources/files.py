@@ -52,5 +52,6 @@ def read_feed_files(spark: SparkSession, path: str, feed: str, encoding: str = "
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
               .select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
-    return lines.join(blocks, ["_file", "_block"]).select(
+    # One row for each block of a file, so lines stay where they are read.
+    return lines.join(F.broadcast(blocks), ["_file", "_block"]).select(
         F.lit(feed).alias("feed"), "src_file", (F.col("_id") + F.col("_shift") + 1).alias("line_no"), "line")

@@ -13,6 +13,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def _day_folder(path: str, day: dt.date) -> str:
     return f"{path.rstrip('/')}/odate={day.isoformat()}"
@@ -49,14 +51,19 @@ def replace_files(df: DataFrame, path: str, files: DataFrame, by: Sequence[str]
     """
     slices = [*by, "src_file"]
     spark = df.sparkSession
+    part = F.col("_metadata.file_path").alias("part")
+    before = None
+    if is_stored(spark, path):
+        ensure_checkpoint_dir(spark)
+        before = (spark.read.schema(df.schema).parquet(path).select("src_file", part).distinct()
+                  .join(files, "src_file", "left_semi").select("part").checkpoint(eager=True))
     (df.hint("rebalance", *slices).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*slices).parquet(path))
-    stored = spark.read.schema(df.schema).parquet(path)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("folder")
-    stale = (stored.select(*slices, folder).distinct().join(files, "src_file", "left_semi")
-             .join(df.select(*slices).distinct(), slices, "left_anti"))
-    for row in stale.select("folder").distinct().collect():
-        df.drop(*slices).limit(0).write.mode("overwrite").parquet(unquote(row["folder"]))
+    if before is not None:
+        # A slice with new rows has new parts only, so parts that are still there belong to slices without any.
+        left = spark.read.schema(df.schema).parquet(path).select(part).distinct().join(before, "part", "left_semi")
+        for row in left.select(F.regexp_extract("part", "^(.*)/[^/]*$", 1).alias("folder")).distinct().collect():
+            df.drop(*slices).limit(0).write.mode("overwrite").parquet(unquote(row["folder"]))
     return spark.read.schema(df.schema).parquet(path)
 
 
