@@ -30,6 +30,17 @@ def test_no_python_in_report_plans(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
+def _expanded(df):
+    """What the plan copies for each grouping of a report."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Expand " in line]
+
+
+def test_daily_groupings_copy_no_accounts(spark):
+    expanded = _expanded(usage.active_users_day(spark, data_dir("sf0.001")))
+    assert expanded and not any("user_name" in line for line in expanded)
+
+
 def test_attempt_filter_reaches_the_scan(spark):
     plan = _plan(Reports(spark, data_dir("sf0.001")).portal_prefiltered("webauth_logon"))
     assert "StringContains(op_type,webauth_logon)" in plan

@@ -1,14 +1,14 @@
 """Session usage: active users, terminals, new users, hotspots, plans and usage summaries.
 
 Distinct counts are always recomputed at the grain of the report (a month is
-never summed from its days).  Before the grouping-set expansion the sessions
-are reduced to one row per user and key combination, so the expansion works on
-far fewer rows than the raw sessions.
+never summed from its days).  Sessions are first reduced to one row per user and
+key combination, then to sums per key combination; only these few rows are
+expanded into the groupings of a report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
@@ -47,6 +47,30 @@ def session_facts(usage: DataFrame) -> DataFrame:
         "user_name", "wlan_time", (F.col("input_octets") + F.col("output_octets")).alias("octets"))
 
 
+# Keys within which accounts are counted once: each chain gives the groupings by its first keys.  The last key only orders.
+# An account has one type, so a grouping by type as well counts the same rows.
+ACCOUNT_CHAINS = (("node_id", "acip", "login_type"), ("bms_node_id", "node_id", "acip"), ("login_type", "node_id", "acip"))
+
+
+def _mark_first_rows(fine: DataFrame) -> tuple[DataFrame, dict[frozenset[str], str]]:
+    """Mark one row for each named account and key combination, so that sums of marks count distinct accounts.
+
+    Returns the marked rows and the column of marks for each set of keys.  All marks of an account are set in one task,
+    on sorted rows, without a copy of the rows for each grouping.
+    """
+    account, marks = ["odate", "user_name"], {}
+    rows = fine.repartition(*account)
+    for chain in ACCOUNT_CHAINS:
+        for n in range(len(chain)):
+            keys = frozenset(chain[:n])
+            if keys in marks:
+                continue
+            marks[keys] = "_".join(["_first", *chain[:n]])
+            first = F.row_number().over(Window.partitionBy(*account, *chain[:n]).orderBy(*chain[n:])) == 1
+            rows = rows.withColumn(marks[keys], (first & F.col("user_name").isNotNull()).cast("long"))
+    return rows, marks
+
+
 def active_users(usage: DataFrame, period: str = "day") -> DataFrame:
     """Distinct active accounts in nine groupings plus volume totals (stat_type 99)."""
     facts = session_facts(usage)
@@ -55,23 +79,24 @@ def active_users(usage: DataFrame, period: str = "day") -> DataFrame:
     fine = facts.groupBy("odate", *U1_KEYS, "user_name").agg(
         F.sum("wlan_time").alias("wlan_time"), F.sum("octets").alias("octets"),
         F.count("user_name").alias("uses"))
+    marked, marks = _mark_first_rows(fine)
+    sums = [F.sum(c).alias(c) for c in ("wlan_time", "octets", "uses", *marks.values())]
     sets = [["odate", *keys] for keys in ACTIVE_USER_SETS.values()]
-    grouped = fine.groupingSets(sets, "odate", *U1_KEYS).agg(
-        F.count_distinct("user_name").alias("_distinct"),
-        F.sum("wlan_time").alias("_wlan"), F.sum("octets").alias("_octets"),
-        F.sum("uses").alias("_uses"), F.grouping_id().alias("_gid"))
+    grouped = (marked.groupBy("odate", *U1_KEYS).agg(*sums)
+               .groupingSets(sets, "odate", *U1_KEYS).agg(*sums, F.grouping_id().alias("_gid")))
     all_keys = ("odate",) + U1_KEYS
-    stat = None
+    stat = users = F
     for code, keys in ACTIVE_USER_SETS.items():
         cond = F.col("_gid") == _grouping_id(("odate",) + keys, all_keys)
-        stat = F.when(cond, F.lit(code)) if stat is None else stat.when(cond, F.lit(code))
+        stat = stat.when(cond, F.lit(code))
+        if code != VOLUME_STAT_TYPE:
+            users = users.when(cond, F.col(marks[frozenset(keys) - {"user_type"}]))
     is_volume = F.col("stat_type") == VOLUME_STAT_TYPE
     return (grouped.withColumn("stat_type", stat)
-            .select("odate", "stat_type", *U1_KEYS,
-                    F.when(~is_volume, F.col("_distinct")).cast("long").alias("active_user"),
-                    F.when(is_volume, F.col("_wlan")).cast("long").alias("wlan_time"),
-                    F.when(is_volume, F.col("_octets")).cast("long").alias("in_out_octets"),
-                    F.when(is_volume, F.col("_uses")).cast("long").alias("use_num")))
+            .select("odate", "stat_type", *U1_KEYS, users.alias("active_user"),
+                    F.when(is_volume, F.col("wlan_time")).cast("long").alias("wlan_time"),
+                    F.when(is_volume, F.col("octets")).cast("long").alias("in_out_octets"),
+                    F.when(is_volume, F.col("uses")).cast("long").alias("use_num")))
 
 
 def pair_sessions_with_logins(usage: DataFrame, logins: DataFrame, period: str = "day",
