@@ -41,6 +41,11 @@ def test_daily_groupings_copy_no_accounts(spark):
     assert expanded and not any("user_name" in line for line in expanded)
 
 
+def test_monthly_groupings_copy_no_accounts(spark):
+    expanded = _expanded(usage.active_users_month(spark, data_dir("sf0.001")))
+    assert expanded and not any("user_name" in line for line in expanded)
+
+
 def test_attempt_filter_reaches_the_scan(spark):
     plan = _plan(Reports(spark, data_dir("sf0.001")).portal_prefiltered("webauth_logon"))
     assert "StringContains(op_type,webauth_logon)" in plan
