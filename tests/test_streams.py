@@ -11,6 +11,7 @@ from wifilens.operators.attacks import login_attempts
 from wifilens.operators.dims import controller_lookup
 from wifilens.plans import diagnosis, portal, streams, traffic
 from wifilens.plans.inputs import Inputs
+from wifilens.sources import loaders, sinks
 from wifilens.streaming import ingest, live
 
 from .conftest import data_dir
@@ -33,6 +34,20 @@ def test_radius_stream_equals_batch(spark):
     assert _bag(got) == _bag(diagnosis.load_radius_log(spark, folder), got.columns)
 
 
+def test_waves_leave_rows_where_they_are_read(spark):
+    for wave in streams._waves(Inputs(spark, data_dir("sf0.001")).table("portal_log")):
+        plan = wave._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_stored_part_is_read_back(spark, tmp_path):
+    """Late days come from the stored rows, also when a batch leaves none."""
+    rows = Inputs(spark, data_dir("sf0.001")).table("portal_log")
+    typed = loaders.load_portal_log(rows, keep_source=True)
+    assert _bag(sinks.write_part(typed, str(tmp_path), 0, "odate"), typed.columns) == _bag(typed)
+    assert sinks.write_part(typed.limit(0), str(tmp_path), 1, "odate").count() == 0
+
+
 def test_access_stream_equals_batch(spark):
     folder = data_dir("sf0.001")
     got = streams.stream_access_ingest(spark, folder)

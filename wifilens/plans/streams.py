@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dims import bounded_broadcast
 from ..operators.ranking import global_row_number
 from ..session import new_run_dir
 from ..sources import loaders, sinks
@@ -21,6 +22,9 @@ from ..streaming import ingest as S
 from ..streaming import live as L
 from .inputs import Reports
 
+# File names that are broadcast; a longer list is joined by shuffling.
+FILE_BROADCAST_ROWS = 100_000
+
 
 def _waves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into the earlier and later half of their source files (by file name).
@@ -31,7 +35,9 @@ def _waves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = rows.select("src_file").distinct()
     numbered = global_row_number(files, [F.col("src_file")], "_k")
     n = numbered.count()
-    first = numbered.filter((F.col("_k") - 1) * 2 < max(n - 1, 1)).select("src_file")
+    # The rows stay where they are read unless there are very many file names.
+    first = bounded_broadcast(numbered.filter((F.col("_k") - 1) * 2 < max(n - 1, 1)).select("src_file"),
+                              max_rows=FILE_BROADCAST_ROWS)
     return (rows.join(first, "src_file", "left_semi"),
             rows.join(first, "src_file", "left_anti"))
 

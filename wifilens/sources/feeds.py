@@ -13,6 +13,7 @@ import datetime as dt
 import re
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +59,18 @@ def _marked(text: str, escape: str) -> str:
     return re.sub(re.escape(escape) + r"([\s\S])", lambda m: _ESC_MARK + m.group(1), text)
 
 
+def _is_plain(line: Column, spec: FeedSpec) -> Column:
+    """Whether a line can be split as it is: nothing is escaped and no mark stands in it.  Nearly all lines are plain."""
+    return ~reduce(or_, [line.contains(text) for text in (spec.escape, *[own for own, _ in _SPELLED])])
+
+
 def _raw_parts(line: Column, spec: FeedSpec) -> Column:
+    plain = F.split(line, re.escape(spec.delimiter), -1)
     for own, spelled in _SPELLED:
         line = F.replace(line, F.lit(own), F.lit(spelled))
     tagged = F.regexp_replace(line, re.escape(spec.escape) + r"([\s\S])", _ESC_MARK + "$1")
     protected = F.replace(tagged, F.lit(_ESC_MARK + spec.delimiter), F.lit(_DELIM_MARK))
-    return F.split(protected, re.escape(spec.delimiter), -1)
+    return F.when(F.col("_plain"), plain).otherwise(F.split(protected, re.escape(spec.delimiter), -1))
 
 
 def _unescape_fields(parts: Column, spec: FeedSpec) -> Column:
@@ -74,7 +81,7 @@ def _unescape_fields(parts: Column, spec: FeedSpec) -> Column:
                          F.lit(_ESC_MARK), F.lit(""))
         for own, spelled in reversed(_SPELLED):
             text = F.replace(text, F.lit(spelled), F.lit(own))
-        return F.when(x == F.lit(null_form), F.lit(None).cast("string")).otherwise(text)
+        return F.when(x == F.lit(null_form), F.lit(None).cast("string")).when(F.col("_plain"), x).otherwise(text)
 
     return F.transform(parts, one)
 
@@ -101,6 +108,7 @@ def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFra
         return F.concat(fields, F.array_repeat(F.lit(None).cast("string"), missing))
 
     return (lines.filter(F.col("feed").isin(*specs))
+            .withColumn("_plain", by_feed(lambda spec: _is_plain(F.col("line"), spec)))
             .withColumn("_parts", by_feed(lambda spec: _raw_parts(F.col("line"), spec)))
             .withColumn("reason", by_feed(reject))
             .select("feed", "src_file", "line_no", "line",

@@ -67,15 +67,18 @@ def replace_files(df: DataFrame, path: str, files: DataFrame, by: Sequence[str]
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_part(df: DataFrame, path: str, batch_id: int, *also_by: str) -> None:
+def write_part(df: DataFrame, path: str, batch_id: int, *also_by: str) -> DataFrame:
     """Store what one micro-batch adds under its id; replaying the batch replaces exactly that part.
 
+    Returns the stored part, so that later steps need not work out its rows again.
+
     A part without rows is an empty folder, so that a replay leaves nothing behind.  Large parts are written by
     several tasks, small ones by one.
     """
     out = df.hint("rebalance", *also_by) if also_by else df.hint("rebalance")
-    writer = out.write.mode("overwrite")
-    (writer.partitionBy(*also_by) if also_by else writer).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    writer, part = out.write.mode("overwrite"), f"{path.rstrip('/')}/batch_id={batch_id}"
+    (writer.partitionBy(*also_by) if also_by else writer).parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:

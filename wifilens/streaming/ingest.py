@@ -58,10 +58,8 @@ def record_late_days(rows: DataFrame, late_path: str, batch_id: int) -> None:
 def portal_batch_writer(store: str, late_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink storing typed portal rows by batch and day."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = loaders.load_portal_log(batch, keep_source=True).persist()
-        sinks.write_part(typed, store, batch_id, "odate")
-        record_late_days(typed, late_path, batch_id)
-        typed.unpersist()
+        typed = loaders.load_portal_log(batch, keep_source=True)
+        record_late_days(sinks.write_part(typed, store, batch_id, "odate"), late_path, batch_id)
     return write
 
 
@@ -73,8 +71,7 @@ def radius_batch_writer(store: str, quarantine: str, late_path: str) -> Callable
         split = feeds.split_feeds(batch.withColumn("feed", F.lit("radius")), {spec.name: spec}).persist()
         accepted = split.filter(F.col("reason").isNull())
         typed = loaders.load_radius_log(accepted, keep_source=True)
-        sinks.write_part(typed, store, batch_id, "odate")
-        record_late_days(typed, late_path, batch_id)
+        record_late_days(sinks.write_part(typed, store, batch_id, "odate"), late_path, batch_id)
         rejects = split.filter(F.col("reason").isNotNull()).select(
             "feed", "src_file", "line_no", F.col("line").alias("raw"), "reason")
         sinks.write_part(rejects, quarantine, batch_id)
