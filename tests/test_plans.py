@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wifilens.operators.dims import ip_range_lookup
+from wifilens.operators.usage import active_users
 from wifilens.plans import portal, traffic, usage
 from wifilens.plans.inputs import Reports
 
@@ -30,19 +31,22 @@ def test_no_python_in_report_plans(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def _expanded(df):
-    """What the plan copies for each grouping of a report."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
+def _expanded(spark, period):
+    """What the plan copies for each grouping of the active users."""
+    usage_rows = spark.range(3).selectExpr(
+        "date'2024-02-01' AS odate", "1 AS node_id", "2 AS bms_node_id", "'10.0.0.1' AS nas_ip", "string(id) AS user_name",
+        "'WEB' AS user_domain", "1 AS authen_type", "1L AS wlan_time", "1L AS input_octets", "1L AS output_octets")
+    plan = active_users(usage_rows, period)._jdf.queryExecution().optimizedPlan().toString()
     return [line for line in plan.splitlines() if "Expand " in line]
 
 
 def test_daily_groupings_copy_no_accounts(spark):
-    expanded = _expanded(usage.active_users_day(spark, data_dir("sf0.001")))
+    expanded = _expanded(spark, "day")
     assert expanded and not any("user_name" in line for line in expanded)
 
 
 def test_monthly_groupings_copy_no_accounts(spark):
-    expanded = _expanded(usage.active_users_month(spark, data_dir("sf0.001")))
+    expanded = _expanded(spark, "month")
     assert expanded and not any("user_name" in line for line in expanded)
 
 

@@ -11,7 +11,7 @@ from wifilens.operators.attacks import login_attempts
 from wifilens.operators.dims import controller_lookup
 from wifilens.plans import diagnosis, portal, streams, traffic
 from wifilens.plans.inputs import Inputs
-from wifilens.sources import loaders, sinks
+from wifilens.sources import sinks
 from wifilens.streaming import ingest, live
 
 from .conftest import data_dir
@@ -34,18 +34,32 @@ def test_radius_stream_equals_batch(spark):
     assert _bag(got) == _bag(diagnosis.load_radius_log(spark, folder), got.columns)
 
 
+def _stored_rows(spark):
+    """Rows made up for the test: two files, one of which brings rows of the day before, one of them twice."""
+    return spark.createDataFrame(
+        [("a_20240201.log", "2024-02-01", 1), ("b_20240202.log", "2024-02-01", 2), ("b_20240202.log", "2024-02-01", 2),
+         ("b_20240202.log", "2024-02-02", 3)], "src_file string, odate string, n int").withColumn("odate", F.to_date("odate"))
+
+
 def test_waves_leave_rows_where_they_are_read(spark):
-    for wave in streams._waves(Inputs(spark, data_dir("sf0.001")).table("portal_log")):
+    for wave in streams._waves(_stored_rows(spark)):
         plan = wave._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_a_stored_part_is_read_back(spark, tmp_path):
-    """Late days come from the stored rows, also when a batch leaves none."""
-    rows = Inputs(spark, data_dir("sf0.001")).table("portal_log")
-    typed = loaders.load_portal_log(rows, keep_source=True)
-    assert _bag(sinks.write_part(typed, str(tmp_path), 0, "odate"), typed.columns) == _bag(typed)
-    assert sinks.write_part(typed.limit(0), str(tmp_path), 1, "odate").count() == 0
+    rows = _stored_rows(spark)
+    assert _bag(sinks.write_part(rows, str(tmp_path), 0, "odate"), rows.columns) == _bag(rows)
+    assert sinks.write_part(rows.limit(0), str(tmp_path), 1, "odate").count() == 0
+
+
+def test_late_days_are_told_per_file(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(sinks, "write_part", lambda df, *_: written.append(df))
+    ingest.record_late_days(_stored_rows(spark), str(tmp_path), 0)
+    assert [(r["src_file"], str(r["odate"])) for r in written[0].collect()] == [("b_20240202.log", "2024-02-01")]
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_extract") < plan.index("Aggregate")      # the file's name is parsed after the grouping
 
 
 def test_access_stream_equals_batch(spark):

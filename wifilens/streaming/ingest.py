@@ -50,9 +50,10 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
 
 def record_late_days(rows: DataFrame, late_path: str, batch_id: int) -> None:
     """Store (src_file, odate) for rows that arrived in a file of a later day."""
-    late = (rows.select("src_file", "odate").filter(F.col("odate") < file_day(F.col("src_file")))
-            .distinct())
-    sinks.write_part(late, late_path, batch_id)
+    # The count keeps the comparison behind the grouping: file names are parsed for each file and day, not for each row.
+    is_late = F.when(F.col("_rows") > 0, F.col("odate") < file_day(F.col("src_file")))
+    late = rows.groupBy("src_file", "odate").agg(F.count("*").alias("_rows")).filter(is_late)
+    sinks.write_part(late.drop("_rows"), late_path, batch_id)
 
 
 def portal_batch_writer(store: str, late_path: str) -> Callable[[DataFrame, int], None]:
