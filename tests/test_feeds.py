@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wifilens.sources import feeds
+from wifilens.sources.layouts import typed_rows
+from wifilens.sources.loaders import load_usage
 
 
 def _lines(spark, rows):
@@ -45,3 +48,21 @@ def test_reject_limit(spark):
     assert feeds.check_reject_limits(rejects) == {"radius": 3}
     with pytest.raises(feeds.RejectLimitExceeded):
         feeds.check_reject_limits(rejects, limits={"radius": 2})
+
+
+def test_filters_on_parsed_columns_split_no_line_again(spark):
+    # Session lines made up for the test: a good one, one with a bad number and one that is cut off.
+    good = ["x"] * 59
+    for at, text in {3: "2024-02-01 08:00:00", 4: "2024-02-01 09:00:00", 14: "2024-02-01 09:00:00", 15: "1", 17: "1", 23: "2",
+                     28: "60", 29: "10", 30: "20", 56: "1"}.items():
+        good[at - 1] = text
+    bad = ["many" if i == 14 else text for i, text in enumerate(good)]
+    lines = spark.createDataFrame([("usage", "a.txt", n, "|".join(parts)) for n, parts in enumerate([good, bad, good[:9]], 1)],
+                                  "feed string, src_file string, line_no long, line string")
+    rows = typed_rows(feeds.split_feeds(lines, {"usage": feeds.FEEDS["usage"]}), "usage")
+    assert {r["line_no"]: r["reason"] for r in rows.collect()} == {1: None, 2: "bad_value", 3: "field_count"}
+    loaded = load_usage(rows.filter(F.col("reason").isNull()))
+    assert [(r["node_id"], r["wlan_time"]) for r in loaded.collect()] == [(1, 60)]
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("split(" in line or "gettimestamp(" in line for line in filters)

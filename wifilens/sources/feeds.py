@@ -111,8 +111,9 @@ def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFra
             .withColumn("_plain", by_feed(lambda spec: _is_plain(F.col("line"), spec)))
             .withColumn("_parts", by_feed(lambda spec: _raw_parts(F.col("line"), spec)))
             .withColumn("reason", by_feed(reject))
-            .select("feed", "src_file", "line_no", "line",
-                    F.when(F.col("reason").isNull(), by_feed(values)).alias("fields"), "reason"))
+            # A generated row is worked out once; later filters on plain columns would split the line again for every field.
+            .select("feed", "src_file", "line_no", "line", F.inline(F.array(F.struct(
+                F.when(F.col("reason").isNull(), by_feed(values)).alias("fields"), F.col("reason").alias("reason"))))))
 
 
 # Feeds that the raw line table holds.

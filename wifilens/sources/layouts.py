@@ -52,8 +52,9 @@ def typed_rows(split: DataFrame, feed: str) -> DataFrame:
     """Split lines with the columns of the feed's table; a value that fails to type makes ``reason`` ``bad_value``."""
     table, positions = LAYOUTS[feed]
     kinds = {c.name: c.dataType for c in SCHEMAS[table] if c.name in positions}
-    typed = split.select("feed", "src_file", "line_no", "line", "reason",
-                         *[_typed(_value(positions[c]), kind).alias(c) for c, kind in kinds.items()],
-                         reduce(or_, [empty_to_null(_value(positions[c])).isNotNull() & _typed(_value(positions[c]), kind).isNull()
-                                      for c, kind in kinds.items() if not isinstance(kind, T.StringType)]).alias("_bad"))
-    return typed.withColumn("reason", F.when(F.col("_bad"), F.lit("bad_value")).otherwise(F.col("reason"))).drop("_bad")
+    # Generated, so that the filters on these columns don't parse the fields again.
+    typed = split.select("feed", "src_file", "line_no", "line", "reason", "fields", F.inline(F.array(F.struct(
+        *[_typed(_value(positions[c]), kind).alias(c) for c, kind in kinds.items()]))))
+    bad = reduce(or_, [empty_to_null(_value(positions[c])).isNotNull() & F.col(c).isNull()
+                       for c, kind in kinds.items() if not isinstance(kind, T.StringType)])
+    return typed.withColumn("reason", F.when(bad, F.lit("bad_value")).otherwise(F.col("reason"))).drop("fields")
