@@ -70,3 +70,22 @@ def test_store_replaces_and_expires_days(spark, tmp_path):
     assert kept() == days[2:]
     store.expire(dt.date(2024, 2, 7))
     assert kept() == days[1:]
+
+
+def test_the_lines_of_a_day_are_searched_for_once(spark):
+    # Log lines made up for the test: on time, late, early and of another day.
+    rows = [("cboss", "cboss_20240202.log", 1, "2024/02/02 08:00:00 {a"), ("cboss", "cboss_20240203.log", 1, "2024/02/02 23:59:59 {b"),
+            ("cboss", "cboss_20240202.log", 2, "2024/02/01 08:00:00 {c"), ("cboss", "cboss_20240201.log", 1, "2024/02/01 08:00:00 {d")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted),
+                                  "feed string, src_file string, line_no long, line string")
+    arrived, own = batch._lines_of(lines, dt.date(2024, 2, 2))
+    for _ in range(2):
+        assert {r["line"][-1] for r in arrived.collect()} == {"a", "c"}
+        assert {r["line"][-1] for r in own.collect()} == {"a", "b"}
+    assert read.value == len(rows)

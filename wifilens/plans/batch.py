@@ -91,6 +91,17 @@ def _last_portal_day(r: Reports) -> dt.date:
     return r.table("portal_log").select(F.max(F.to_date("date_time"))).first()[0]
 
 
+def _lines_of(raw_lines: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The lines that arrived on ``day``, and those that can hold its events.
+
+    Both are stored together, so that the feeds don't each search the whole log.
+    """
+    arrived, own = file_day(F.col("src_file")) == F.lit(day), feeds.may_be_of(day)
+    lines = (raw_lines.select("*", arrived.alias("_arrived"), own.alias("_own"))
+             .filter(F.col("_arrived") | F.col("_own")).checkpoint(eager=True))
+    return lines.filter("_arrived").select(raw_lines.columns), lines.filter("_own").select(raw_lines.columns)
+
+
 def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = None,
                     store: str | None = None) -> DataFrame:
     """Run every day job for ``day`` (default: the last day with portal activity).
@@ -104,8 +115,9 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
 
     # Load every feed; each table keeps the rows of its own day.  Only lines that can matter to the day are parsed:
     # rejects count for the day of their file, events for their own day, whatever file brought them.
-    arrived = Reports(spark, data_dir).use(raw_lines=r.raw_lines.filter(file_day(F.col("src_file")) == F.lit(day)))
-    r.use(raw_lines=r.raw_lines.filter(feeds.may_be_of(day)))
+    arrived_lines, own_lines = _lines_of(r.raw_lines, day)
+    arrived = Reports(spark, data_dir).use(raw_lines=arrived_lines)
+    r.use(raw_lines=own_lines)
     rejects = feeds.quarantine_feed_rejects(arrived.raw_lines)
     feeds.check_reject_limits(rejects)
     rejects = rejects.unionByName(loaders.provisioning_rejects(arrived.provisioning_lines))
