@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,14 @@ def test_every_period_has_every_province(spark):
                                  "d string").select(F.to_date("d").alias("odate"))
     assert U.periods_by_province(days, provinces).count() == 6
     assert U.periods_by_province(days.limit(0), provinces).count() == 0
+
+
+def test_more_sessions_take_more_tasks(spark, monkeypatch):
+    from wifilens.operators import usage as U
+    keys = ", ".join(f"{k} {'string' if k == 'acip' else 'int'}" for k in U.U1_KEYS)
+    rows = [(dt.date(2024, 2, 1), 1, 1, "172.16.1.1", 1, 1, f"user{i}") for i in range(200)]
+    fine = spark.createDataFrame(rows, f"odate date, {keys}, user_name string")
+    monkeypatch.setattr(U, "SESSIONS_PER_TASK", 10)
+    marked, marks = U._mark_first_rows(fine, len(rows))
+    assert marked.rdd.getNumPartitions() == 20
+    assert marked.agg(F.sum(marks[frozenset()])).first()[0] == len(rows)

@@ -8,6 +8,8 @@ expanded into the groupings of a report.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,16 +52,19 @@ def session_facts(usage: DataFrame) -> DataFrame:
 # Keys within which accounts are counted once: each chain gives the groupings by its first keys.  The last key only orders.
 # An account has one type, so a grouping by type as well counts the same rows.
 ACCOUNT_CHAINS = (("node_id", "acip", "login_type"), ("bms_node_id", "node_id", "acip"), ("login_type", "node_id", "acip"))
+# Sessions whose accounts one task sorts: more sessions take more tasks, not more memory in each.
+SESSIONS_PER_TASK = 250_000
 
 
-def _mark_first_rows(fine: DataFrame) -> tuple[DataFrame, dict[frozenset[str], str]]:
+def _mark_first_rows(fine: DataFrame, sessions: int) -> tuple[DataFrame, dict[frozenset[str], str]]:
     """Mark one row for each named account and key combination, so that sums of marks count distinct accounts.
 
     Returns the marked rows and the column of marks for each set of keys.  All marks of an account are set in one task,
-    on sorted rows, without a copy of the rows for each grouping.
+    on sorted rows, without a copy of the rows for each grouping.  ``sessions`` is the number of sessions behind ``fine``.
     """
     account, marks = ["odate", "user_name"], {}
-    rows = fine.repartition(*account)
+    tasks = max(fine.sparkSession.sparkContext.defaultParallelism, math.ceil(sessions / SESSIONS_PER_TASK))
+    rows = fine.repartition(tasks, *account)
     for chain in ACCOUNT_CHAINS:
         for n in range(len(chain)):
             keys = frozenset(chain[:n])
@@ -79,7 +84,7 @@ def active_users(usage: DataFrame, period: str = "day") -> DataFrame:
     fine = facts.groupBy("odate", *U1_KEYS, "user_name").agg(
         F.sum("wlan_time").alias("wlan_time"), F.sum("octets").alias("octets"),
         F.count("user_name").alias("uses"))
-    marked, marks = _mark_first_rows(fine)
+    marked, marks = _mark_first_rows(fine, usage.count())
     sums = [F.sum(c).alias(c) for c in ("wlan_time", "octets", "uses", *marks.values())]
     sets = [["odate", *keys] for keys in ACTIVE_USER_SETS.values()]
     grouped = (marked.groupBy("odate", *U1_KEYS).agg(*sums)
