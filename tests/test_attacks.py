@@ -42,6 +42,21 @@ def test_cascade_with_small_thresholds(spark):
     assert tier == {("10.0.0.1", 4)}
 
 
+def test_attackers_are_searched_for_once(spark):
+    # Account names and addresses are made up for the test.
+    rows = [("a", "10.0.0.1", "172.16.0.1", OK)] * 4 + [("u1", "10.0.0.3", "172.16.0.1", WRONG)] * 2
+    attempts, read = _attempts(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    counting = spark.createDataFrame(spark.sparkContext.parallelize(attempts.collect(), 2).map(counted), attempts.schema)
+    classes = [r["login_class"] for r in A.classify_attempts(counting, 3, 2, 1).collect()]
+    assert sorted(classes) == ["account"] * 2 + ["fixed_param"] * 4
+    assert read.value == 4 * len(rows)      # once for each tier, once to mark them
+
+
 def test_classes_add_up(spark):
     inputs = Inputs(spark, data_dir("sf0.01"))
     total = A.login_attempts(inputs.portal).count()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ip import ipv4_to_long
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import DIMENSION_ROW_BOUNDS
 
 LIVE = "live"
@@ -111,5 +112,9 @@ def ip_range_lookup(df: DataFrame, ip_col: str, segments: DataFrame, how: str =
 
 
 def broadcast_key_set(keys: DataFrame, max_rows: int = KEY_SET_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a derived key set (for semi/anti joins) only when it is small enough."""
-    return bounded_broadcast(keys, max_rows=max_rows)
+    """Broadcast a derived key set only when it is small enough.
+
+    The keys are stored first: counting them and each later join would otherwise search the rows behind them again.
+    """
+    ensure_checkpoint_dir(keys.sparkSession)
+    return bounded_broadcast(keys.checkpoint(eager=True), max_rows=max_rows)

@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import classify as C
 from ..functions.text import file_day
 from ..operators import attacks as A
 from ..operators import diagnosis as D
@@ -206,15 +208,23 @@ def daily_batch_run(spark: SparkSession, data_dir: str, day: dt.date | None = No
 def _store_month(r: Reports, st: Store, month: dt.date) -> None:
     """Store the days that the monthly reports of ``month`` read, from the logs."""
     in_month = F.trunc(F.col("odate"), "month") == F.lit(month)
-    r.use(portal=r.portal.filter(in_month), raw_lines=r.raw_lines.filter(feeds.may_be_of(month, month=True)))
-    r.use(online=st.days("online_ips_day", r.online), located=st.days("locate_access_hits", r.located.filter(in_month)))
+    r.use(raw_lines=r.raw_lines.filter(feeds.may_be_of(month, month=True)))
+    # The month's login attempts are all that these days need of the portal log, which is read and cleaned once.
+    attempts = (r.portal_prefiltered(C.LOGIN_ATTEMPT_OP).filter(in_month & (F.col("op_type") == C.LOGIN_ATTEMPT_OP))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        r.use(online=st.days("online_ips_day", W.online_ips(attempts, r.segments)))
+        classes = st.days("login_classes", A.classify_attempts(A.login_attempts(attempts)))
+    finally:
+        attempts.unpersist()
+    st.days("successful_logins_day", A.successful_logins(classes))
+    r.use(located=st.days("locate_access_hits", r.located.filter(in_month)))
+    r.store_shared("visitors")
     st.days("visitor_flags_day", r.flags)
     st.days("portal_traffic_day", r.traffic)
     st.days("intro_visits_day", r.intro_day)
     st.days("load_usage_day", r.usage.filter(
         in_month | (F.trunc(F.col("odate"), "month") == F.lit(_previous_month(month)))))
-    st.days("successful_logins_day", r.successful)
-    st.days("login_classes", r.classified)
 
 
 def monthly_batch_run(spark: SparkSession, data_dir: str, month: dt.date | None = None,
