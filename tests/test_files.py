@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from wifilens.plans import files
 from wifilens.sources import feeds
 from wifilens.sources.files import read_feed_files
 
@@ -31,3 +34,46 @@ def test_gbk_round_trip(spark):
     assert rejects == {2: "bad_encoding"}
     accepted = feeds.read_feed_lines(df).filter("line_no = 1 and src_file = 'cboss_20240201.c00.log'").first()
     assert accepted["fields"][14] == "用户状态异常} "
+
+
+def portal_line(n, time="08:00:00"):
+    """A portal log line made up for the test."""
+    return f"2024-02-01 {time} -- login -- user{n} 10.0.0.{n % 200} 10.9.9.9 web -- ok -- -- agent -- -- -- --"
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all rows that are stored by file."""
+    plans, replace = [], files.sinks.replace_files
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(df, *args)
+
+    monkeypatch.setattr(files.sinks, "replace_files", noted)
+    return plans
+
+
+def test_portal_lines_are_split_once(spark, tmp_path, written):
+    """Accepted and rejected lines come from the same held rows, and rejected ones keep their numbers in a file of many blocks."""
+    lines = [portal_line(n) for n in range(1, 401)]
+    # Damaged on purpose: a field too few, a time that is none, an empty line, bytes that are no text.
+    lines[6], lines[249], lines[250], lines[399] = "2024-02-01 08:00:00 --", portal_line(250, "late"), "", portal_line(400) + "\udcff"
+    source, store, size = tmp_path / "in", str(tmp_path / "store"), "spark.sql.files.maxPartitionBytes"
+    source.mkdir()
+    (source / "monitor_a.log").write_bytes("\r\n".join(lines).encode("utf-8", "surrogateescape"))
+    (source / "monitor_b.log").write_text(f"{portal_line(1)}\n{portal_line(1)}\nshort\n")
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        for _ in range(2):                                  # loading again changes nothing
+            loaded = files.load_portal_files(spark, f"{source}/*.log", store, "UTF-8")
+            names = [r["user_name"] for r in loaded.collect()]
+            assert sorted(names) == sorted([f"user{n}" for n in range(1, 401) if n not in (7, 250, 251, 400)] + ["user1"] * 2)
+            rejects = spark.read.parquet(f"{store}/rejected_lines/monitor").select("src_file", "line_no", "reason").collect()
+            assert {tuple(r) for r in rejects} == {
+                ("monitor_a.log", 7, "field_count"), ("monitor_a.log", 250, "bad_value"), ("monitor_a.log", 251, "field_count"),
+                ("monitor_a.log", 400, "bad_encoding"), ("monitor_b.log", 3, "field_count")}
+    finally:
+        spark.conf.set(size, before)
+    assert len(written) == 4 and all("InMemoryTableScan" in plan for plan in written)

Read and split portal log files once when loading them

Symptom: load_portal_files went through its text files four times: to count lines and to split them, once for the rejected and once for the accepted lines.
Evidence: on 10 times the sf0.1 tables it read 12.09 million rows in 4 text scans, and 2 of its 3 dearest stages split and typed the same lines.
Fix: lines are split and typed in one pass, and the rows are held on the executors' disks until both outputs are stored; line numbers are worked out from the held rows, for rejected lines only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2129 -> 1617 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 6.10 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10158 -> 6486 s, shuffle 15.91 -> 15.90 GB, spill 0.00 -> 0.00 GB, read 73.90 -> 36.63 GB, longest task 58 -> 55 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1706 -> 1568 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 6.04 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..sources import feeds, loaders, sinks
-from ..sources.files import FILE_NAME, read_feed_files
+from ..sources.files import FILE_NAME, PLACE, file_blocks, number_lines, read_feed_files
 from ..sources.layouts import typed_rows
 
 
@@ -20,6 +25,29 @@ def _load(spark: SparkSession, path: str, feed: str, store: str, encoding: str,
     return rows.filter(F.col("reason").isNull()), files
 
 
+@contextmanager
+def _split_once(spark: SparkSession, path: str, feed: str, store: str, encoding: str,
+                name_pattern: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The accepted rows and the names of all files; rejected lines are stored beside the tables.
+
+    Files are read and their lines split and typed once.  The rows are held on the executors' disks until the caller has
+    stored the accepted ones.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = read_feed_files(spark, path, feed, encoding, name_pattern, numbered=False)
+    rows = typed_rows(feeds.split_feeds(lines, {feed: feeds.FEEDS[feed]}, PLACE), feed, PLACE)
+    rejected = F.col("reason").isNotNull()
+    rows = rows.withColumn("line", F.when(rejected, F.col("line"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        blocks = file_blocks(rows).checkpoint()       # counted first, in the pass that fills the held rows
+        files = blocks.select("src_file").distinct()
+        rejects = number_lines(rows.filter(rejected), blocks).select("feed", "src_file", "line_no", F.col("line").alias("raw"), "reason")
+        feeds.check_reject_limits(sinks.replace_files(rejects, f"{store}/rejected_lines/{feed}", files, []))
+        yield rows.filter(~rejected), files
+    finally:
+        rows.unpersist()
+
+
 def load_portal_files(spark: SparkSession, path: str, store: str, encoding: str = "GBK",
                       name_pattern: str = FILE_NAME) -> DataFrame:
     """Load portal log files (a glob) into the store's day table and return the table.
@@ -27,9 +55,9 @@ def load_portal_files(spark: SparkSession, path: str, store: str, encoding: str
     Loading a file again replaces all of its rows, on days it no longer has rows for as well.  Lines with broken
     encoding, a wrong number of fields or values that fail to type go to ``rejected_lines``.
     """
-    rows, files = _load(spark, path, "monitor", store, encoding, name_pattern)
-    loaded = loaders.load_portal_log(rows, keep_source=True)
-    return sinks.replace_files(loaded, f"{store}/load_portal_log", files).select(*loaders.PORTAL_COLUMNS)
+    with _split_once(spark, path, "monitor", store, encoding, name_pattern) as (rows, files):
+        loaded = loaders.load_portal_log(rows, keep_source=True)
+        return sinks.replace_files(loaded, f"{store}/load_portal_log", files).select(*loaders.PORTAL_COLUMNS)
 
 
 # Encodings of the billing system's dumps.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -86,10 +87,10 @@ def _unescape_fields(parts: Column, spec: FeedSpec) -> Column:
     return F.transform(parts, one)
 
 
-def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
+def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS, place: Sequence[str] = ("line_no",)) -> DataFrame:
     """Lines of the given feeds with ``fields`` (array) and ``reason`` (null when accepted).
 
-    Each line is split by the rules of its own feed.
+    Each line is split by the rules of its own feed.  ``place`` are the columns that say where it stands in its file.
     """
     def by_feed(rule) -> Column:
         return F.coalesce(*[F.when(F.col("feed") == spec.name, rule(spec)) for spec in specs.values()])
@@ -112,7 +113,7 @@ def split_feeds(lines: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFra
             .withColumn("_parts", by_feed(lambda spec: _raw_parts(F.col("line"), spec)))
             .withColumn("reason", by_feed(reject))
             # A generated row is worked out once; later filters on plain columns would split the line again for every field.
-            .select("feed", "src_file", "line_no", "line", F.inline(F.array(F.struct(
+            .select("feed", "src_file", *place, "line", F.inline(F.array(F.struct(
                 F.when(F.col("reason").isNull(), by_feed(values)).alias("fields"), F.col("reason").alias("reason"))))))
 
 

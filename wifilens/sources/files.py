@@ -32,6 +32,10 @@ def _settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+# Where a line was read: its file, the file's block and a number that grows within the block.
+PLACE = ("_file", "_block", "_id")
+
+
 def _lines(spark: SparkSession, path: str, encoding: str, name_pattern: str) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").text(path)
     with _settings(spark, CHARSET_CONF):
@@ -43,15 +47,30 @@ def _lines(spark: SparkSession, path: str, encoding: str, name_pattern: str) ->
 
 
 def read_feed_files(spark: SparkSession, path: str, feed: str, encoding: str = "GBK",
-                    name_pattern: str = FILE_NAME) -> DataFrame:
+                    name_pattern: str = FILE_NAME, numbered: bool = True) -> DataFrame:
     """``feed, src_file, line_no, line`` for every line of the files under ``path`` (a glob).
 
-    Line numbers come from the line counts of each file's blocks, so a large file is numbered without gathering it.
+    Numbering reads the files once more.  A job that holds what it makes of the lines can do without: lines that aren't
+    ``numbered`` have their ``PLACE`` instead, which gives their numbers later.
+    """
+    lines = _lines(spark, path, encoding, name_pattern).withColumn("feed", F.lit(feed))
+    if not numbered:
+        return lines
+    return number_lines(lines, file_blocks(lines)).select("feed", "src_file", "line_no", "line")
+
+
+def file_blocks(lines: DataFrame) -> DataFrame:
+    """One row for each block of a file, with its first line's ``_id`` and its number of lines."""
+    return lines.groupBy("src_file", "_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+
+
+def number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Lines with their ``line_no`` instead of their place.
+
+    It comes from the line counts of each file's blocks, so a large file is numbered without gathering it.
     """
-    lines = _lines(spark, path, encoding, name_pattern)
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
-              .select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
+    shifts = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     # One row for each block of a file, so lines stay where they are read.
-    return lines.join(F.broadcast(blocks), ["_file", "_block"]).select(
-        F.lit(feed).alias("feed"), "src_file", (F.col("_id") + F.col("_shift") + 1).alias("line_no"), "line")
+    return (lines.join(F.broadcast(shifts), ["_file", "_block"])
+            .withColumn("line_no", F.col("_id") + F.col("_shift") + 1).drop(*PLACE, "_shift"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -48,12 +49,12 @@ def _typed(text: Column, kind: T.DataType) -> Column:
     return parse_ntz(F.translate(text, "/", "-"), TIME_FORMAT) if isinstance(kind, T.TimestampNTZType) else text.try_cast(kind)
 
 
-def typed_rows(split: DataFrame, feed: str) -> DataFrame:
+def typed_rows(split: DataFrame, feed: str, place: Sequence[str] = ("line_no",)) -> DataFrame:
     """Split lines with the columns of the feed's table; a value that fails to type makes ``reason`` ``bad_value``."""
     table, positions = LAYOUTS[feed]
     kinds = {c.name: c.dataType for c in SCHEMAS[table] if c.name in positions}
     # Generated, so that the filters on these columns don't parse the fields again.
-    typed = split.select("feed", "src_file", "line_no", "line", "reason", "fields", F.inline(F.array(F.struct(
+    typed = split.select("feed", "src_file", *place, "line", "reason", "fields", F.inline(F.array(F.struct(
         *[_typed(_value(positions[c]), kind).alias(c) for c, kind in kinds.items()]))))
     bad = reduce(or_, [empty_to_null(_value(positions[c])).isNotNull() & F.col(c).isNull()
                        for c, kind in kinds.items() if not isinstance(kind, T.StringType)])
