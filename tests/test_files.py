@@ -77,3 +77,37 @@ def test_portal_lines_are_split_once(spark, tmp_path, written):
     finally:
         spark.conf.set(size, before)
     assert len(written) == 4 and all("InMemoryTableScan" in plan for plan in written)
+
+
+def billing_line(fields, **values):
+    """A line made up for the test, with the given values at their places (f1 is the first)."""
+    return "|".join(values.get(f"f{i}", " ") for i in range(1, fields + 1))
+
+
+def test_billing_lines_are_split_once(spark, tmp_path, written, monkeypatch):
+    dumps, replace = [], files.sinks.replace_table
+
+    def noted(df, path):
+        dumps.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(df, path)
+
+    monkeypatch.setattr(files.sinks, "replace_table", noted)
+    time = "2024-02-01 08:00:00"
+    session = {"f3": time, "f14": time, "f15": "1", "f19": "user", "f23": "2", "f26": "10.9.9.9"}
+    texts = {"usage": [billing_line(59, **session)] * 2 + [billing_line(59, **session | {"f15": "x"}), "", billing_line(59, **session | {"f26": " "})],
+             "subscription": [billing_line(33, f1="1", f6="user"), billing_line(33)],
+             "package": [billing_line(8, f1="user", f2="00011"), billing_line(8, f1="user"), billing_line(7)],
+             "cookie": [billing_line(6, f1="user"), billing_line(6, f4="many")]}
+    for feed, lines in texts.items():
+        (tmp_path / f"{feed}.txt").write_text("\n".join(lines) + "\n")
+    store = str(tmp_path / "store")
+    for _ in range(2):                                      # loading again changes nothing
+        loaded = files.load_billing_files(spark, {feed: f"{tmp_path}/{feed}.txt" for feed in texts}, store)
+        assert [(r["user_name"], r["node_id"], r["wlan_time"]) for r in loaded.collect()] == [("user", 1, 0)] * 2
+        assert [spark.read.parquet(f"{store}/{table}").count() for table in ("load_subscriptions", "load_packages", "load_cookies")] == [2, 1, 1]
+        rejects = {feed: spark.read.parquet(f"{store}/rejected_lines/{feed}").select("line_no", "reason").collect()
+                   for feed in ("usage", "package", "cookie")}
+        assert {feed: {tuple(r) for r in rows} for feed, rows in rejects.items()} == {
+            "usage": {(3, "bad_value"), (4, "field_count")}, "package": {(3, "field_count")}, "cookie": {(2, "bad_value")}}
+    assert len(written) == 10 and len(dumps) == 6
+    assert all("InMemoryTableScan" in plan for plan in written + dumps)

Read and split the billing dumps once when loading them

Symptom: load_billing_files went through each of its four dumps four times, and split and typed every line for the rejected and again for the accepted lines.
Evidence: on 10 times the sf0.1 tables it read 5.03 million rows in 16 text scans; the two dearest stages (33 of 65 task seconds) split and typed the same session lines.
Fix: each dump is read, split and typed in one pass, as for the portal log, and its rows are held on the executors' disks until both outputs are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 841 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 4.30 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3743 -> 3362 s, shuffle 9.66 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 48.75 -> 26.00 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 777 -> 913 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 4.27 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -15,16 +15,6 @@ from ..sources.files import FILE_NAME, PLACE, file_blocks, number_lines, read_fe
 from ..sources.layouts import typed_rows
 
 
-def _load(spark: SparkSession, path: str, feed: str, store: str, encoding: str, name_pattern: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows and the names of all files; rejected lines are stored beside the tables."""
-    lines = read_feed_files(spark, path, feed, encoding, name_pattern)
-    rows = typed_rows(feeds.split_feeds(lines, {feed: feeds.FEEDS[feed]}), feed)
-    files = lines.select("src_file").distinct()
-    rejects = rows.filter(F.col("reason").isNotNull()).select("feed", "src_file", "line_no", F.col("line").alias("raw"), "reason")
-    feeds.check_reject_limits(sinks.replace_files(rejects, f"{store}/rejected_lines/{feed}", files, []))
-    return rows.filter(F.col("reason").isNull()), files
-
-
 @contextmanager
 def _split_once(spark: SparkSession, path: str, feed: str, store: str, encoding: str,
                 name_pattern: str) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -75,8 +65,8 @@ def load_billing_files(spark: SparkSession, paths: dict[str, str], store: str, e
     """
     encodings = BILLING_ENCODINGS | (encodings or {})
     for feed, (table, load) in BILLING_DUMPS.items():
-        rows, _ = _load(spark, paths[feed], feed, store, encodings[feed], name_pattern)
-        sinks.replace_table(load(rows), f"{store}/{table}")
-    rows, files = _load(spark, paths["usage"], "usage", store, encodings["usage"], name_pattern)
-    loaded = loaders.load_usage(rows, keep_source=True)
-    return sinks.replace_files(loaded, f"{store}/load_usage_day", files).select(*loaders.USAGE_COLUMNS)
+        with _split_once(spark, paths[feed], feed, store, encodings[feed], name_pattern) as (rows, _):
+            sinks.replace_table(load(rows), f"{store}/{table}")
+    with _split_once(spark, paths["usage"], "usage", store, encodings["usage"], name_pattern) as (rows, files):
+        loaded = loaders.load_usage(rows, keep_source=True)
+        return sinks.replace_files(loaded, f"{store}/load_usage_day", files).select(*loaders.USAGE_COLUMNS)
