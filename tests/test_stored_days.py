@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from wifilens.functions.classify import LOGIN_ATTEMPT_OP
 from wifilens.operators import maintenance as M
 from wifilens.operators import stored_days as SD
 from wifilens.plans import portal, replay
@@ -45,6 +46,33 @@ def test_replay_restates_touched_days_only(spark, tmp_path):
     assert set(PartStore(spark, store).parts) == set(again.parts)
 
 
+def test_days_are_restated_from_one_read_of_the_log(spark, tmp_path):
+    # Accounts and addresses are made up for the test; some are missing, and one attempt comes twice.
+    day, later, read = dt.date(2024, 2, 1), dt.date(2024, 2, 2), spark.sparkContext.accumulator(0)
+    rows = [(day, "u1", "10.0.0.1", "10.9.9.9", LOGIN_ATTEMPT_OP)] * 2 + [
+        (day, None, None, "10.9.9.9", LOGIN_ATTEMPT_OP), (day, "u2", "10.0.0.2", None, LOGIN_ATTEMPT_OP),
+        (day, "u3", "10.0.0.3", "10.9.9.9", "other"), (day, "u3", "10.0.0.3", "10.9.9.9", None),
+        (later, None, "10.5.0.1", "10.9.9.9", LOGIN_ATTEMPT_OP)]
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    log = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted),
+                                "odate date, user_name string, user_ip string, ac_ip string, op_type string")
+    segments = spark.createDataFrame([(5, "10.0.0.0", "10.0.0.9", "live")], "prov_id int, start_ip string, end_ip string, state string")
+    store = PartStore(spark, str(tmp_path))
+    new, old = replay.restate_days(store, segments, {day, later}, log.withColumn("detail_info", F.lit(None).cast("string")))
+    assert read.value == len(rows)
+    store.publish(new, old)
+    classes = store.read("login_classes").select("odate", "user_name", "user_ip", "login_class")
+    assert sorted(map(tuple, classes.collect()), key=str) == sorted(
+        [(day, "u1", "10.0.0.1", "normal")] * 2 + [(day, None, None, "normal"), (later, None, "10.5.0.1", "normal")], key=str)
+    assert {tuple(r) for r in store.read("online_ips_day").select("odate", "prov_id", "user_ip").collect()} == {
+        (day, 5, "10.0.0.1"), (day, 5, "10.0.0.2"), (later, -1, "10.5.0.1")}
+    assert old == [] and store.read("online_ips_day").count() == 3
+
+
 FILES = [("a", dt.date(2024, 2, 1), 1), ("a", dt.date(2024, 2, 2), 2), ("b", dt.date(2024, 2, 1), 3), ("b", dt.date(2024, 2, 1), 3),
          ("c", dt.date(2024, 2, 1), 4)]
 SCHEMA = "src_file string, odate date, n int"

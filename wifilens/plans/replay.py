@@ -26,12 +26,13 @@ DAYS_AT_ONCE = 31
 
 def restate_days(store: PartStore, segments: DataFrame, days: Collection[dt.date], portal: DataFrame) -> tuple[list, list]:
     """Build the login classes and online addresses of ``days`` again; returns the new parts and those they replace."""
-    attempts = A.login_attempts(portal).persist(StorageLevel.MEMORY_AND_DISK)
+    # Online addresses also count attempts without a valid controller address, which have no login class.
+    attempts = portal.filter(F.col("op_type") == LOGIN_ATTEMPT_OP).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new = store.write("login_classes", A.classify_attempts(attempts))
+        new = store.write("login_classes", A.classify_attempts(A.login_attempts(attempts)))
+        new += store.write("online_ips_day", W.online_ips(attempts, segments))
     finally:
         attempts.unpersist()
-    new += store.write("online_ips_day", W.online_ips(portal, segments))
     return new, store.days("login_classes", days) + store.days("online_ips_day", days)
 
 
